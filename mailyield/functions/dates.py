@@ -9,7 +9,7 @@ from mailyield.functions import ColumnOrName, as_column
 
 
 def moment(value: date | datetime | None) -> Column:
-    """A literal timestamp without time zone. Comparisons with it are pushed into file scans."""
+    """A literal timestamp without time zone."""
     return F.lit(value and value.isoformat()).cast("timestamp_ntz")
 
 
@@ -36,3 +36,8 @@ def year_month(timestamp: ColumnOrName) -> dict[str, Column]:
 def date_label(timestamp: ColumnOrName) -> Column:
     """The date as reports print it: ``MM-DD-YY``."""
     return F.date_format(timestamp, "MM-dd-yy")
+
+
+def dates_between(first: date, last: date) -> list[date]:
+    """Every date from ``first`` through ``last``."""
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]

@@ -16,7 +16,7 @@ from mailyield.operators.trailing import recent_sends
 from mailyield.settings import YEAR_DAYS
 from mailyield.sources.readers import Source, load
 from mailyield.sources.schemas import SENDS
-from mailyield.sources.scratch import checkpoint
+from mailyield.sources.scratch import materialize
 
 Dimensions = Mapping[str, Sequence[str]]
 
@@ -61,7 +61,7 @@ def fit_factors(
             achieved = F.greatest(F.sum(amount), F.lit(0))
             expected = F.sum(F.col(volume) * F.col("rate"))
             factor = ((achieved + prior) / (expected + prior)).alias(f"{dimension}_factor")
-            factors[dimension] = checkpoint(rated.groupBy(*keys).agg(factor))
+            factors[dimension] = materialize(rated.groupBy(*keys).agg(factor))
     return FactorModel(base, dimensions, factors)
 
 
@@ -69,7 +69,7 @@ def fit_click_factors(sends: DataFrame, passes: int) -> DataFrame:
     """Each offer's and each list's factor on the click rate, with its number of sends."""
     dimensions = {"offer": ["offer_id"], "list": ["dp_pub"]}
     usable = sends.where("delivered > 0 AND clicks >= 0")
-    cells = checkpoint(totals(usable, ["dp_pub", "offer_id"], ["drops", "delivered", "clicks"]))
+    cells = materialize(totals(usable, ["dp_pub", "offer_id"], ["drops", "delivered", "clicks"]))
     base = cells.agg(F.sum("clicks") / F.sum("delivered")).first()[0] or 0.0
     model = fit_factors(cells, dimensions, "clicks", "delivered", base=base, prior=1, passes=passes)
     return union_all(

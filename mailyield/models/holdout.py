@@ -1,4 +1,4 @@
-"""Holding the newest sends back, so that a model can be judged on sends that it has not seen."""
+"""Holding the newest sends back, so that a model can be tested on sends that it has not seen."""
 
 from datetime import datetime, timedelta
 

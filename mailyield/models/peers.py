@@ -9,7 +9,7 @@ from mailyield.operators.joins import join_lookup
 from mailyield.operators.totals import totals
 from mailyield.sources.readers import Source, load
 from mailyield.sources.schemas import SENDS
-from mailyield.sources.scratch import checkpoint
+from mailyield.sources.scratch import materialize
 
 # The commonest verticals get a coordinate each. Any others are hashed onto further coordinates, so
 # every send counts and a vector stays short however many spellings the log holds.
@@ -37,16 +37,11 @@ def cluster_lists(shares: DataFrame, groups: int) -> DataFrame:
     width = len(names) + (SHARED_COORDINATES if len(names) == OWN_COORDINATES else 0)
     own = F.nullifzero(F.array_position(F.lit(names), F.col("vertical")))
     shared = F.pmod(F.xxhash64("vertical"), F.lit(SHARED_COORDINATES)) + OWN_COORDINATES + 1
-    vector = F.transform(
-        F.sequence(F.lit(1), F.lit(width)),
-        lambda coordinate: F.zeroifnull(F.try_element_at("profile", coordinate.cast("long"))),
-    )
-    profiles = checkpoint(
-        shares.groupBy("dp_pub", F.coalesce(own, shared).alias("coordinate"))
-        .agg(F.sum("share").alias("share"))
+    entries = ", ".join(f"sum(if(coordinate = {n + 1}, share, 0))" for n in range(width))
+    profiles = materialize(
+        shares.withColumn("coordinate", F.coalesce(own, shared))
         .groupBy("dp_pub")
-        .agg(F.map_from_entries(F.collect_list(F.struct("coordinate", "share"))).alias("profile"))
-        .select("dp_pub", array_to_vector(vector).alias("features"))
+        .agg(array_to_vector(F.expr(f"array({entries})")).alias("features"))
     )
     model = KMeans(k=groups, seed=SEED, maxIter=40, tol=1e-3, predictionCol="peer_group")
     return model.fit(profiles).transform(profiles).drop("features")
@@ -61,7 +56,7 @@ def measure_distances(shares: DataFrame, assignments: DataFrame) -> DataFrame:
     members = join_lookup(shares, assignments, ["dp_pub"], "inner")
     sizes = assignments.groupBy("peer_group").count()
     summed = members.groupBy("peer_group", "vertical").agg(F.sum("share").alias("summed"))
-    means = checkpoint(
+    means = materialize(
         join_lookup(summed, sizes, ["peer_group"]).selectExpr(
             "peer_group", "vertical", "summed / count AS mean"
         )
@@ -85,5 +80,5 @@ def measure_distances(shares: DataFrame, assignments: DataFrame) -> DataFrame:
 
 def list_peer_groups(spark: SparkSession, source: Source, *, groups: int = 6) -> DataFrame:
     """Cluster the lists by the mix of verticals they mail, to give each peers to compare with."""
-    shares = checkpoint(vertical_shares(load(spark, source, SENDS)))
+    shares = materialize(vertical_shares(load(spark, source, SENDS)))
     return measure_distances(shares, cluster_lists(shares, groups))

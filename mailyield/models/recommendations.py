@@ -23,7 +23,7 @@ from mailyield.operators.trailing import within
 from mailyield.settings import NONE_LABEL
 from mailyield.sources.readers import Source, load
 from mailyield.sources.schemas import SENDS
-from mailyield.sources.scratch import checkpoint
+from mailyield.sources.scratch import materialize
 
 ACTIVE_DAYS = 30
 COMMON_POOL_WEIGHT = 0.05
@@ -46,14 +46,16 @@ def describe_offers(history: DataFrame, mailed: DataFrame) -> DataFrame:
 def rank_running_offers(offers: DataFrame) -> DataFrame:
     """Per pool, the running offers with their ``rank`` and their ``appeal``, a share of it."""
     tie_break = F.pmod(F.xxhash64("offer_id"), F.lit(2**32)) / 2**32
-    pooled = _in_pools(offers.where("audience > 0")).withColumn("order", tie_break + F.col("audience"))
+    running = offers.where("audience > 0").withColumn("order", tie_break + F.col("audience"))
+    pooled = _in_pools(running)
     sizes = pooled.groupBy("pool").agg(F.sum("audience").alias("pool_audience"))
-    ranked = join_lookup(rank_in_group(pooled, ["pool"], "order"), sizes, ["pool"], nulls_match=True)
+    ranked = rank_in_group(pooled, ["pool"], "order")
+    ranked = join_lookup(ranked, sizes, ["pool"], nulls_match=True)
     return ranked.selectExpr("pool", "rank", "offer_id", "audience / pool_audience AS appeal")
 
 
 def list_tastes(mailed: DataFrame, offers: DataFrame) -> DataFrame:
-    """Per active list and pool, its ``taste`` for it and how many running offers it has ``tried``."""
+    """Per active list and pool, its ``taste`` for it and the running offers it has ``tried``."""
     lists = (
         mailed.groupBy("dp_pub")
         .agg(F.sum("drops").alias("list_drops"), F.bool_or("is_recent").alias("is_active"))
@@ -70,19 +72,20 @@ def list_tastes(mailed: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def recommend_offers(sends: DataFrame, cut: datetime | None, count: int) -> DataFrame:
-    """Each active list's best untried running offers, judged by the sends before ``cut``."""
+    """Each active list's best untried running offers, going by the sends before ``cut``."""
     history = having(sends, *_PAIR).where(F.col("send_ts") < moment(cut))
-    mailed = checkpoint(
+    mailed = materialize(
         history.groupBy(*_PAIR).agg(
             F.count("*").alias("drops"), F.bool_or(within(cut, ACTIVE_DAYS)).alias("is_recent")
         )
     )
-    offers = checkpoint(describe_offers(history, mailed))
+    offers = materialize(describe_offers(history, mailed))
     wanted = list_tastes(mailed, offers).withColumn(
         "rank", F.explode(F.sequence(F.lit(1), F.col("tried") + count))
     )
+    ranked = rank_running_offers(offers)
     candidates = (
-        join_lookup(wanted, rank_running_offers(offers), ["pool", "rank"], "inner", nulls_match=True)
+        join_lookup(wanted, ranked, ["pool", "rank"], "inner", nulls_match=True)
         .groupBy(*_PAIR)
         .agg(F.max(F.col("taste") * F.col("appeal")).alias("score"))
         .join(mailed, _PAIR, "left_anti")

@@ -19,7 +19,7 @@ from mailyield.operators.trailing import newest_send, upcoming
 from mailyield.settings import DEFAULT_AS_OF
 from mailyield.sources.readers import Source, load, load_all
 from mailyield.sources.schemas import ACCOUNTS, OFFERS, PLAN_IDENTITY, PLANNED_SENDS, SENDS
-from mailyield.sources.scratch import checkpoint
+from mailyield.sources.scratch import materialize
 
 HALF_LIFE_DAYS = 30
 # Every key starts out with this many sends' worth of average results.
@@ -36,7 +36,7 @@ def weighted_cells(sends: DataFrame, now: datetime | None) -> DataFrame:
     """Per list and creative, the plain totals and the ``weighted_`` ones as seen from ``now``."""
     weight = F.pow(0.5, F.date_diff(moment(now), "send_ts") / HALF_LIFE_DAYS)
     values = {name: F.col(name).cast("double") for name in ("drops", "revenue", "delivered")}
-    return checkpoint(
+    return materialize(
         with_drops(sends)
         .groupBy("dp_pub", *CREATIVE)
         .agg(

@@ -6,6 +6,7 @@ for a logistic regression.
 """
 
 from datetime import datetime, time, timedelta
+from itertools import chain
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -20,7 +21,7 @@ from mailyield.operators.trailing import trailing_window
 from mailyield.settings import REVIEW_RULES, LossRules
 from mailyield.sources.readers import Source, load
 from mailyield.sources.schemas import SENDS
-from mailyield.sources.scratch import checkpoint
+from mailyield.sources.scratch import materialize
 
 # The look-backs that describe an offer, in days. It is running if it has a send in the longest.
 LOOK_BACKS = (7, 14, 30)
@@ -40,15 +41,17 @@ def offer_examples(
     relevant = trailing_window(sends, cut, past_windows * window_days + RUNNING_DAYS)
     daily = totals(relevant.withColumn("day", from_cut), ["offer_id", "day"], LOSS_MEASURES)
 
-    windows_back = F.col("windows_back")
-    day = F.col("day") + windows_back * window_days
-    before = [sums(LOSS_MEASURES, day.between(-days, -1), f"{{}}_{days}") for days in LOOK_BACKS]
+    viewed = (
+        daily.repartition("offer_id")
+        .withColumn("windows_back", F.explode(F.sequence(F.lit(0), F.lit(past_windows))))
+        .withColumn("day", F.col("day") + F.col("windows_back") * window_days)
+        .where(f"day >= -{RUNNING_DAYS} AND (day < {window_days} OR windows_back = 0)")
+    )
+    before = [sums(LOSS_MEASURES, f"day BETWEEN -{n} AND -1", f"{{}}_{n}") for n in LOOK_BACKS]
     prior_drops = F.col(f"drops_{RUNNING_DAYS}")
     return (
-        daily.withColumn("windows_back", F.explode(F.lit(list(range(past_windows + 1)))))
-        .where((day >= -RUNNING_DAYS) & ((day < window_days) | (windows_back == 0)))
-        .groupBy("offer_id", "windows_back")
-        .agg(*sums(LOSS_MEASURES, day >= 0), *(column for each in before for column in each))
+        viewed.groupBy("offer_id", "windows_back")
+        .agg(*sums(LOSS_MEASURES, "day >= 0"), *chain(*before))
         .where(prior_drops > 0)
         .withColumn("window_days", F.lit(window_days))
         .select(
@@ -75,9 +78,9 @@ def _features(days: int) -> list[Column]:
 def score_risk(examples: DataFrame) -> DataFrame:
     """Learn from the earlier moments, and give the offers running at the cut their ``risk``.
 
-    If the past holds only one outcome there is nothing to tell apart, and all get its smoothed rate.
+    If the past holds only one outcome, all get its smoothed rate.
     """
-    examples = checkpoint(examples).withColumns(
+    examples = materialize(examples).withColumns(
         {"features": array_to_vector(F.col("features")), "label": F.col("lost").cast("double")}
     )
     past, current = examples.where("windows_back > 0"), examples.where("windows_back = 0")

@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailyield.functions.rates import cto, ctr, ecpm, per_hundred
 from mailyield.functions.text import is_dkim
-from mailyield.operators.totals import AMOUNTS, RATE_MEASURES, having, sums, totals, with_drops
+from mailyield.operators.totals import AMOUNTS, RATE_MEASURES, sums, totals, with_drops
 from mailyield.operators.trailing import trailing_window
 from mailyield.settings import YEAR_DAYS
 
-SEGMENTS = ("dkim", "non_dkim")
+SEGMENTS = {"dkim": "is_dkim", "non_dkim": "NOT is_dkim"}
 
 
 def vertical_ctr(sends: DataFrame) -> DataFrame:
@@ -32,25 +33,20 @@ def offer_year_baseline(
     )
 
 
-def segment_totals(
-    sends: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[str] = (),
-    *,
-    keep_null_keys: bool = False,
-) -> DataFrame:
-    """Per key, the measures and each segment's ``<segment>_drops``, ``_revenue`` and so on.
+def segment_totals(sends: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Per key, null or not, the measures and each segment's part of the ``RATE_MEASURES``.
 
     One pass serves the whole group and both segments.
     """
-    if not keep_null_keys:
-        sends = having(sends, *keys)
     marked = with_drops(sends).withColumn("is_dkim", is_dkim())
-    return marked.groupBy(*keys).agg(
-        *sums(measures),
-        *sums(RATE_MEASURES, F.col("is_dkim"), "dkim_{}"),
-        *sums(RATE_MEASURES, ~F.col("is_dkim"), "non_dkim_{}"),
-    )
+    parts = [sums(RATE_MEASURES, test, segment + "_{}") for segment, test in SEGMENTS.items()]
+    return marked.groupBy(*keys).agg(*sums(measures), *chain(*parts))
+
+
+def segment_sums() -> list[Column]:
+    """The aggregates that roll the segments' parts in ``segment_totals`` up to coarser keys."""
+    parts = [f"{segment}_{measure}" for segment in SEGMENTS for measure in RATE_MEASURES]
+    return [F.sum(name).alias(name) for name in parts]
 
 
 def segment_rates(name: str = "{segment}_{rate}") -> list[Column]:

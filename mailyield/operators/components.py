@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailyield.operators.joins import join_lookup
-from mailyield.sources.scratch import checkpoint
+from mailyield.sources.scratch import materialize
 
 
 def join_components(rows: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
@@ -30,9 +30,9 @@ def join_components(rows: DataFrame, node: str, edges: DataFrame, name: str) ->
 
 def _roots(edges: DataFrame) -> DataFrame:
     """Links from every node that is not its component's smallest to the one that is."""
-    links = checkpoint(_shorten_in_tasks(_links(edges)))
+    links = materialize(_shorten_in_tasks(_links(edges)))
     while not _is_settled(links):
-        links = checkpoint(_shorten_in_tasks(_small_star(_large_star(links))))
+        links = materialize(_shorten_in_tasks(_small_star(_large_star(links))))
     return links.distinct()
 
 

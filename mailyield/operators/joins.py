@@ -53,6 +53,6 @@ def join_stream_lookup(
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The frames stacked by column name, repeats kept; a column that one lacks is null there."""
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
+    """The frames stacked by column name, repeats kept. ``pad`` fills missing columns with null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=pad), frames)

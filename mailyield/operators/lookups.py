@@ -14,6 +14,7 @@ from mailyield.functions.dates import moment
 from mailyield.functions.text import campaign_prefix, dataset_key, id_to_text
 from mailyield.operators.joins import join_lookup
 from mailyield.operators.totals import having
+from mailyield.operators.trailing import sends_since
 from mailyield.sources.schemas import OFFERS
 
 # Status values, which must match exactly.
@@ -87,5 +88,5 @@ def override_affiliates(sends: DataFrame, overrides: DataFrame) -> DataFrame:
 
 def affiliate_sends(sends: DataFrame, overrides: DataFrame, since: date) -> DataFrame:
     """The sends from a date on that have an affiliate once the overrides are applied."""
-    kept = sends.where(F.col("send_ts") >= moment(since))
+    kept = sends_since(sends, moment(since))
     return having(override_affiliates(kept, overrides), "affiliate_id")

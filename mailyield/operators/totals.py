@@ -31,13 +31,13 @@ def as_measure(value: Column | str, measure: str) -> Column:
     return F.coalesce(value, F.lit(0)).cast(MEASURE_TYPES[measure])
 
 
-def total(measure: str, where: Column | None = None) -> Column:
-    """An aggregate: the measure summed over the group, or over those rows that meet ``where``."""
-    value = measure if where is None else F.when(where, F.col(measure))
-    return as_measure(F.sum(value), measure)
+def total(measure: str, where: str | None = None) -> Column:
+    """An aggregate: the measure summed over the group, or over its rows that meet an SQL test."""
+    value = f"if({where}, {measure}, NULL)" if where else measure
+    return F.expr(f"CAST(coalesce(sum({value}), 0) AS {MEASURE_TYPES[measure]})")
 
 
-def sums(measures: Sequence[str], where: Column | None = None, name: str = "{}") -> list[Column]:
+def sums(measures: Sequence[str], where: str | None = None, name: str = "{}") -> list[Column]:
     """One ``total`` per measure, named by the pattern ``name``."""
     return [total(measure, where).alias(name.format(measure)) for measure in measures]
 

@@ -17,11 +17,20 @@ def newest_send(sends: DataFrame) -> datetime | None:
     """The anchor; ``None`` if no send is dated, which makes every window empty.
 
     It is fetched ahead of the report so that window bounds are literals, by which the scans skip
-    older files.
+    the older partitions of a log that is kept by ``send_date``.
     """
+    if "send_date" in sends.columns:
+        sends = sends.where(F.col("send_date") == sends.agg(F.max("send_date")).first()[0])
     return sends.agg(F.max("send_ts")).first()[0]
 
 
+def sends_since(sends: DataFrame, start: Column) -> DataFrame:
+    """The sends at or after a moment."""
+    if "send_date" in sends.columns:
+        sends = sends.where(F.col("send_date") >= day_of(start))
+    return sends.where(F.col("send_ts") >= start)
+
+
 def within(anchor: datetime | None, days: int) -> Column:
     """Whether a send is at most ``days`` before the anchor."""
     return F.col("send_ts") >= days_before(anchor, days)
@@ -29,7 +38,7 @@ def within(anchor: datetime | None, days: int) -> Column:
 
 def trailing_window(sends: DataFrame, anchor: datetime | None, days: int) -> DataFrame:
     """The sends at most ``days`` before the anchor."""
-    return sends.where(within(anchor, days))
+    return sends_since(sends, days_before(anchor, days))
 
 
 def recent_sends(sends: DataFrame, days: int) -> DataFrame:

@@ -4,8 +4,9 @@ WITH kept AS (
 ), grid AS (
     SELECT
         cohort_month, cohort_size,
-        unnest(range(date_diff('month', cohort_month, (SELECT max(month_start) FROM kept)) + 1))::INT
-            AS months_since
+        unnest(
+            range(date_diff('month', cohort_month, (SELECT max(month_start) FROM kept)) + 1)
+        )::INT AS months_since
     FROM (SELECT cohort_month, count(DISTINCT affiliate_id) AS cohort_size FROM kept GROUP BY ALL)
 )
 SELECT

@@ -1,22 +1,29 @@
 """Where the health labels and the reviews meet: weak affiliates that mail what loses money."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailyield.functions.dates import month_of
 from mailyield.functions.scores import LOW
-from mailyield.operators.flags import CREATIVE, OFFER, flagged, flagged_keys
+from mailyield.operators.flags import CREATIVE, OFFER, flag_losses, flagged_keys
 from mailyield.operators.joins import join_lookup
-from mailyield.operators.lookups import affiliate_sends, join_list
+from mailyield.operators.lookups import affiliate_sends, join_list, override_affiliates
 from mailyield.operators.totals import LOSS_MEASURES, as_measure, sums, totals
-from mailyield.operators.trailing import newest_send, trailing_window, upcoming
-from mailyield.plans.affiliates.health import latest_labels, monthly_trend, score_health
+from mailyield.operators.trailing import newest_send, trailing_windows, upcoming
+from mailyield.plans.affiliates.health import (
+    TREND_MEASURES,
+    latest_labels,
+    monthly_trend,
+    score_health,
+)
 from mailyield.plans.reviews.upcoming import match_creatives
 from mailyield.settings import DEFAULT_AS_OF, REVIEW_RULES, TREND_RULES, LossRules, TrendRules
 from mailyield.sources.readers import Source, load_all
 from mailyield.sources.schemas import ACCOUNTS, AFFILIATE_OVERRIDES, OFFERS, PLANNED_SENDS, SENDS
-from mailyield.sources.scratch import checkpoint
+from mailyield.sources.scratch import materialize_all
 
 _MEASURES = ("drops", "revenue", "opportunity_cost")
 _PLAN_COUNTS = ("upcoming_mailings", "upcoming_offer_mailings", "upcoming_creative_mailings")
@@ -24,20 +31,25 @@ _PLAN_COUNTS = ("upcoming_mailings", "upcoming_offer_mailings", "upcoming_creati
 
 def recent_losses(recent: DataFrame, bad_offers: DataFrame, bad_creatives: DataFrame) -> DataFrame:
     """Per affiliate, the totals of all its ``recent_`` sends and of the ``flagged_`` ones."""
-    mailed = totals(recent, ["affiliate_id", *CREATIVE], LOSS_MEASURES, keep_null_keys=True)
-    marked = join_lookup(mailed, bad_offers.withColumn("bad_offer", F.lit(True)), OFFER)
+    marked = join_lookup(recent, bad_offers.withColumn("bad_offer", F.lit(True)), OFFER)
     marked = join_lookup(marked, bad_creatives.withColumn("bad_creative", F.lit(True)), CREATIVE)
     return marked.groupBy("affiliate_id").agg(
         *sums(_MEASURES, name="recent_{}"),
-        *sums(_MEASURES, F.col("bad_offer") | F.col("bad_creative"), "flagged_{}"),
+        *sums(_MEASURES, "bad_offer OR bad_creative", "flagged_{}"),
     )
 
 
-def current_affiliates(sends: DataFrame) -> DataFrame:
+def list_months(sends: DataFrame) -> DataFrame:
+    """Totals per list, affiliate and month. With their newest ``send_ts`` they pass for sends."""
+    return sends.groupBy("dp_pub", "affiliate_id", month_of("send_ts").alias("month_start")).agg(
+        F.max("send_ts").alias("send_ts"), *sums(TREND_MEASURES)
+    )
+
+
+def current_affiliates(months: DataFrame) -> DataFrame:
     """The affiliate id under which each list mailed last."""
-    spells = sends.groupBy("dp_pub", "affiliate_id").agg(F.max("send_ts").alias("last_ts"))
-    latest = F.max(F.struct("last_ts", "affiliate_id"))
-    return spells.groupBy("dp_pub").agg(latest["affiliate_id"].alias("affiliate_id"))
+    latest = F.max(F.struct("send_ts", "affiliate_id"))
+    return months.groupBy("dp_pub").agg(latest["affiliate_id"].alias("affiliate_id"))
 
 
 def planned_losses(plans: DataFrame, bad_offers: DataFrame, bad_creatives: DataFrame) -> DataFrame:
@@ -75,17 +87,23 @@ def low_health_loss_exposure(
     sends, overrides, offers, accounts, planned_sends = load_all(
         spark, source, SENDS, AFFILIATE_OVERRIDES, OFFERS, ACCOUNTS, PLANNED_SENDS
     )
-    anchor = newest_send(sends)
-    bad_offers, bad_creatives = (
-        checkpoint(flagged_keys(flagged(sends, offers, keys, anchor, rules), *keys))
-        for keys in (OFFER, CREATIVE)
+    windowed = trailing_windows(sends, newest_send(sends), rules.windows)
+    grain = ["window_days", "affiliate_id", *CREATIVE]
+    mailed, months = materialize_all(
+        totals(override_affiliates(windowed, overrides), grain, LOSS_MEASURES, keep_null_keys=True),
+        list_months(affiliate_sends(sends, overrides, trend_rules.since)),
     )
-    attributed = affiliate_sends(sends, overrides, trend_rules.since)
-    recent = trailing_window(attributed, anchor, max(rules.windows))
+
+    def losing(keys: Sequence[str]) -> DataFrame:
+        results = totals(mailed, ["window_days", *keys], LOSS_MEASURES)
+        return flagged_keys(flag_losses(results, offers, rules), *keys)
+
     plans = join_list(upcoming(planned_sends, as_of), accounts)
-    plans = checkpoint(join_lookup(plans, current_affiliates(attributed), ["dp_pub"], "inner"))
+    plans = join_lookup(plans, current_affiliates(months), ["dp_pub"], "inner")
+    bad_offers, bad_creatives, plans = materialize_all(losing(OFFER), losing(CREATIVE), plans)
+    recent = mailed.where(F.col("window_days") == max(rules.windows))
 
-    labels = latest_labels(score_health(monthly_trend(sends, overrides, trend_rules)))
+    labels = latest_labels(score_health(monthly_trend(months, overrides, trend_rules)))
     exposure = labels.where(F.col("health_label") == LOW).drop("low_months")
     for summarize, rows in [(recent_losses, recent), (planned_losses, plans)]:
         summary = summarize(rows, bad_offers, bad_creatives)

@@ -9,7 +9,7 @@ from mailyield.operators.lookups import override_affiliates
 from mailyield.operators.totals import having, total, totals
 from mailyield.sources.readers import Source, load, load_all
 from mailyield.sources.schemas import AFFILIATE_OVERRIDES, SENDS
-from mailyield.sources.scratch import checkpoint
+from mailyield.sources.scratch import materialize
 
 
 def find_shared_ids(sends: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def find_shared_ids(sends: DataFrame, overrides: DataFrame) -> DataFrame:
             F.max("send_ts").alias("last_send_ts"),
         )
     )
-    pairs = checkpoint(pairs)
+    pairs = materialize(pairs)
     shared = (
         pairs.groupBy("affiliate_id")
         .agg(F.count("*").alias("list_count"), F.sum("drops").alias("affiliate_drops"))
@@ -48,7 +48,7 @@ def group_lists_by_identity(sends: DataFrame) -> DataFrame:
     Each list is linked only to the first list of each of its ids, not to all that share the id.
     """
     keys = ["dp_pub", "affiliate_id"]
-    pairs = checkpoint(totals(having(sends, "dp_pub"), keys, ["revenue"], keep_null_keys=True))
+    pairs = materialize(totals(having(sends, "dp_pub"), keys, ["revenue"], keep_null_keys=True))
     first_lists = pairs.groupBy("affiliate_id").agg(F.min("dp_pub").alias("first_list"))
     linked = join_lookup(pairs, first_lists, ["affiliate_id"])
 
@@ -58,7 +58,7 @@ def group_lists_by_identity(sends: DataFrame) -> DataFrame:
         total("revenue").alias("revenue"),
     )
     edges = linked.select("dp_pub", "first_list")
-    members = checkpoint(join_components(lists, "dp_pub", edges, "group_id"))
+    members = materialize(join_components(lists, "dp_pub", edges, "group_id"))
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_lists"),
         F.sum("affiliates").alias("group_affiliates"),

@@ -13,7 +13,8 @@ recent AS (
     SELECT
         affiliate_id, scheduled_ts,
         EXISTS (FROM bad_offers f WHERE f.offer_id = p.offer_id) AS bad_offer,
-        EXISTS (FROM bad_creatives f WHERE contains(p.creative_type, f.creative_type)) AS bad_creative
+        EXISTS (FROM bad_creatives f WHERE contains(p.creative_type, f.creative_type))
+            AS bad_creative
     FROM (${plans_with_list}) p
     JOIN (
         SELECT dp_pub, last(affiliate_id ORDER BY send_ts, affiliate_id) AS affiliate_id

@@ -12,7 +12,7 @@ from mailyield.operators.totals import as_measure, having, total, totals
 from mailyield.settings import TREND_RULES
 from mailyield.sources.readers import Source, load_all
 from mailyield.sources.schemas import AFFILIATE_OVERRIDES, SENDS
-from mailyield.sources.scratch import checkpoint
+from mailyield.sources.scratch import materialize
 
 
 def monthly_revenue(sends: DataFrame, overrides: DataFrame, since: date, *by: str) -> DataFrame:
@@ -76,7 +76,7 @@ def explain_revenue_changes(offer_revenue: DataFrame) -> DataFrame:
 def cohort_retention(monthly: DataFrame) -> DataFrame:
     """For each cohort and each month since its first, how many of its affiliates still mailed."""
     cohort_month = F.min("month_start").over(Window.partitionBy("affiliate_id"))
-    activity = checkpoint(
+    activity = materialize(
         monthly.withColumn("cohort_month", cohort_month)
         .groupBy("cohort_month", _months_since(F.col("month_start")).alias("months_since"))
         .agg(F.count("*").alias("active"), total("revenue").alias("revenue"))

@@ -11,7 +11,7 @@ from mailyield.operators.totals import having
 from mailyield.sources import files
 from mailyield.sources.readers import Source, load, load_all
 from mailyield.sources.schemas import CONTENT_CATALOG, OFFERS
-from mailyield.sources.scratch import checkpoint, output_folder
+from mailyield.sources.scratch import materialize, output_folder
 from mailyield.sources.writers import write_table
 
 
@@ -38,7 +38,7 @@ def group_offers_by_content(content: DataFrame, offers: DataFrame) -> DataFrame:
         digest("offer_ids").alias("list_key"), "pieces", listed_ids("offer_ids").alias("ids")
     )
     mentions = mentions.select("list_key", "pieces", F.explode("ids").alias("offer_id"))
-    mentions = checkpoint(join_lookup(mentions, known, ["offer_id"], "left_semi"))
+    mentions = materialize(join_lookup(mentions, known, ["offer_id"], "left_semi"))
     lists = mentions.groupBy("list_key", "pieces").agg(F.min("offer_id").alias("first_offer"))
     edges = join_lookup(mentions, lists.drop("pieces"), ["list_key"])
 
@@ -47,7 +47,7 @@ def group_offers_by_content(content: DataFrame, offers: DataFrame) -> DataFrame:
         F.sum("pieces").alias("pieces")
     )
     members = join_lookup(known, pieces, ["offer_id"])
-    members = checkpoint(
+    members = materialize(
         join_components(members, "offer_id", edges.select("offer_id", "first_offer"), "family_id")
     )
     families = members.groupBy("family_id").agg(

@@ -13,7 +13,9 @@ SELECT *
 FROM members
 JOIN (
     SELECT
-        family_id, count(DISTINCT offer_id) AS family_size, count(DISTINCT piece_no) AS family_pieces
+        family_id,
+        count(DISTINCT offer_id) AS family_size,
+        count(DISTINCT piece_no) AS family_pieces
     FROM members LEFT JOIN named USING (offer_id)
     GROUP BY family_id
 ) USING (family_id)

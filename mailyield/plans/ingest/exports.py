@@ -21,7 +21,7 @@ from mailyield.sources.exports import (
 )
 from mailyield.sources.readers import Source, literal_table
 from mailyield.sources.schemas import SENDS
-from mailyield.sources.scratch import checkpoint, output_folder
+from mailyield.sources.scratch import materialize, output_folder
 from mailyield.sources.writers import write_table
 
 
@@ -73,12 +73,12 @@ def compare_exports(old: DataFrame, new: DataFrame) -> DataFrame:
     """The dates and offers on which two typed exports differ, within the dates that both span."""
     sides = {"old": old, "new": new}
     stacked = union_all(sends.withColumn("side", F.lit(side)) for side, sends in sides.items())
-    daily = checkpoint(
+    daily = materialize(
         with_drops(with_send_date(having(stacked, "send_ts", "offer_id")))
         .groupBy("send_date", "offer_id")
         .agg(
             *(
-                total(measure, F.col("side") == side).alias(f"{side}_{measure}")
+                total(measure, f"side = '{side}'").alias(f"{side}_{measure}")
                 for measure in ("drops", "revenue")
                 for side in sides
             )

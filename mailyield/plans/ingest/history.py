@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailyield.functions.dates import dates_between
 from mailyield.operators.totals import LOSS_MEASURES, having, totals
 from mailyield.operators.trailing import with_send_date
 from mailyield.session import run_together
@@ -21,7 +22,7 @@ from mailyield.sources.exports import EXPORT_PREFIX, Downloads, good_lines, reje
 from mailyield.sources.readers import Source
 from mailyield.sources.schemas import SENDS
 from mailyield.sources.scratch import output_folder
-from mailyield.sources.writers import distinct_dates, read_table, replace_dates, write_table
+from mailyield.sources.writers import read_table, replace_dates, rows_per_date, write_table
 
 Span = tuple[date, date]
 
@@ -63,19 +64,18 @@ class SendHistory:
 
     def _store(self, export_no: int, sends: DataFrame) -> Span | None:
         """Replace the dates that this export spans and no newer one does, and return its span."""
-        dates = distinct_dates(sends, "send_date")
-        if not dates:
+        sizes = rows_per_date(sends, "send_date")
+        if not sizes:
             return None
-        first, last = min(dates), max(dates)
-        newer = [span for number, span in self.applied().items() if span and number > export_no]
-
-        def wins(day: date) -> bool:
-            return first <= day <= last and not any(start <= day <= end for start, end in newer)
-
-        won = sends.withColumn("export_no", F.lit(export_no).cast("long"))
-        for span in newer:
-            won = won.where(~F.col("send_date").between(*span))
-        replace_dates(won, files.join(self.root, "send_history"), "send_date", wins)
+        first, last = min(sizes), max(sizes)
+        won = {day: sizes.get(day, 0) for day in dates_between(first, last)}
+        sends = sends.withColumn("export_no", F.lit(export_no).cast("long"))
+        for number, span in self.applied().items():
+            if span and number > export_no:
+                won = {day: size for day, size in won.items() if not span[0] <= day <= span[1]}
+                sends = sends.where(~F.col("send_date").between(*span))
+        if won:
+            replace_dates(sends, files.join(self.root, "send_history"), "send_date", won)
         return first, last
 
 

@@ -2,8 +2,9 @@ WITH named AS (
     SELECT
         * REPLACE (coalesce(vertical, '(none)') AS vertical),
         date_trunc('month', send_ts)::DATE AS month_start,
-        coalesce((SELECT min(advertiser_name) FROM offers o WHERE o.offer_id = s.offer_id), '(none)')
-            AS advertiser_name
+        coalesce(
+            (SELECT min(advertiser_name) FROM offers o WHERE o.offer_id = s.offer_id), '(none)'
+        ) AS advertiser_name
     FROM (${aged_sends}) s
     WHERE send_ts IS NOT NULL
 ), grains AS (

@@ -6,4 +6,6 @@ WITH exposed AS (
     WHERE COLUMNS(['send_ts', 'dp_pub', 'offer_id', 'creative_type']) IS NOT NULL
 )
 SELECT vertical, exposure, drops, delivered, ecpm, ctr
-FROM (SELECT vertical, least(seen, 10)::INT AS exposure, ${group_measures} FROM exposed GROUP BY ALL)
+FROM (
+    SELECT vertical, least(seen, 10)::INT AS exposure, ${group_measures} FROM exposed GROUP BY ALL
+)

@@ -6,22 +6,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailyield.functions.rates import ctr, ecpm
-from mailyield.operators.flags import CREATIVE, OFFER, window_totals
+from mailyield.operators.flags import CREATIVE, OFFER
 from mailyield.operators.joins import join_lookup, union_all
 from mailyield.operators.totals import ALL_MEASURES, RATE_MEASURES, having, totals
-from mailyield.operators.trailing import newest_send
+from mailyield.operators.trailing import newest_send, trailing_windows
 from mailyield.settings import NONE_LABEL, REVIEW_RULES
 from mailyield.sources.readers import Source, load
 from mailyield.sources.schemas import SENDS
+from mailyield.sources.scratch import materialize
 
 
 def creative_results(sends: DataFrame, windows: Sequence[int]) -> DataFrame:
     """Totals and rates per window and creative, and the eCPM of all its offer's sends."""
-    anchor = newest_send(sends)
-    creatives = window_totals(sends, CREATIVE, anchor, windows, ALL_MEASURES).withColumns(
+    windowed = trailing_windows(having(sends, *OFFER), newest_send(sends), windows)
+    results = materialize(
+        totals(windowed, ["window_days", *CREATIVE], ALL_MEASURES, keep_null_keys=True)
+    )
+    creatives = having(results, "creative_type").withColumns(
         {"creative_ecpm": ecpm(), "creative_ctr": ctr()}
     )
-    offers = window_totals(sends, OFFER, anchor, windows).select(
+    offers = totals(results, ["window_days", *OFFER], ["revenue", "delivered"]).select(
         "window_days", *OFFER, ecpm().alias("offer_ecpm")
     )
     return join_lookup(creatives, offers, ["window_days", *OFFER])
@@ -41,14 +45,16 @@ def results_by_exposure(sends: DataFrame, last_exposure: int) -> DataFrame:
     ranked = moments.withColumn("exposure", exposure).where(F.col("exposure") < last_exposure)
 
     moves = totals(ranked, ["vertical", "exposure"], RATE_MEASURES).selectExpr(
-        "vertical", *RATE_MEASURES, f"stack(2, exposure, 1, {last_exposure}, -1) AS (exposure, sign)"
+        "vertical",
+        *RATE_MEASURES,
+        f"stack(2, exposure, 1, {last_exposure}, -1) AS (exposure, sign)",
     )
     moves = moves.withColumns({name: F.col(name) * F.col("sign") for name in RATE_MEASURES})
     booked = totals(labelled, ["vertical"], RATE_MEASURES).withColumn(
         "exposure", F.lit(last_exposure)
     )
     return (
-        totals(union_all([booked, moves]), ["vertical", "exposure"], RATE_MEASURES)
+        totals(union_all([booked, moves.drop("sign")]), ["vertical", "exposure"], RATE_MEASURES)
         .where("drops > 0")
         .withColumns({"ecpm": ecpm(), "ctr": ctr()})
         .drop("revenue", "clicks")
@@ -65,6 +71,6 @@ def creative_performance(
 def creative_fatigue(spark: SparkSession, source: Source, *, last_exposure: int = 10) -> DataFrame:
     """Measure how click rate and eCPM fall as a creative is mailed again to the same list.
 
-    Sends at the same moment are one exposure. Those from ``last_exposure`` on are reported together.
+    Sends at the same moment are one exposure. All from ``last_exposure`` on share a row.
     """
     return results_by_exposure(load(spark, source, SENDS), last_exposure)

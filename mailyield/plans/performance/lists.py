@@ -6,20 +6,19 @@ from pyspark.sql import functions as F
 from mailyield.functions.rates import ecpm, ratio
 from mailyield.operators.baselines import list_history
 from mailyield.operators.flags import CREATIVE, OFFER
-from mailyield.operators.joins import join_lookup
 from mailyield.operators.ranking import top_per_group
 from mailyield.operators.totals import LOSS_MEASURES, having, totals
 from mailyield.operators.trailing import newest_send, recent_sends, with_send_date
 from mailyield.settings import CREATIVE_HISTORY_DAYS, OFFER_HISTORY_DAYS
 from mailyield.sources.readers import Source, load
 from mailyield.sources.schemas import SENDS
-from mailyield.sources.scratch import checkpoint
+from mailyield.sources.scratch import materialize
 
 
 def rank_losses(sends: DataFrame, count: int) -> DataFrame:
     """Each list's costliest offers, with their share of all that its losing offers cost."""
     results = totals(sends, ["dp_pub", *OFFER], LOSS_MEASURES)
-    losses = checkpoint(results.where("opportunity_cost < 0"))
+    losses = materialize(results.where("opportunity_cost < 0"))
     list_losses = losses.groupBy("dp_pub").agg(F.sum("opportunity_cost").alias("list_loss"))
     worst = top_per_group(losses, ["dp_pub"], ["opportunity_cost", *OFFER], count, "loss_rank")
     return worst.join(list_losses, "dp_pub").select(

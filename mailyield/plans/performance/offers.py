@@ -7,17 +7,30 @@ from pyspark.sql import functions as F
 
 from mailyield.functions.dates import month_of
 from mailyield.functions.rates import ecpm, per_hundred
-from mailyield.operators.baselines import SEGMENTS, segment_rates, segment_totals, vertical_ctr
+from mailyield.operators.baselines import (
+    SEGMENTS,
+    segment_rates,
+    segment_sums,
+    segment_totals,
+    vertical_ctr,
+)
 from mailyield.operators.flags import CREATIVE, OFFER
 from mailyield.operators.joins import join_lookup
 from mailyield.operators.lookups import active_offers
 from mailyield.operators.ranking import rank_in_group
-from mailyield.operators.totals import LOSS_MEASURES, RATE_MEASURES, having, sums, totals, with_drops
+from mailyield.operators.totals import (
+    LOSS_MEASURES,
+    RATE_MEASURES,
+    having,
+    sums,
+    totals,
+    with_drops,
+)
 from mailyield.operators.trailing import newest_send, recent_sends, trailing_window, within
 from mailyield.settings import NONE_LABEL, OFFER_HISTORY_DAYS
 from mailyield.sources.readers import Source, load, load_all
 from mailyield.sources.schemas import OFFERS, SENDS
-from mailyield.sources.scratch import checkpoint
+from mailyield.sources.scratch import materialize
 
 ALL_LABEL = "(all)"
 
@@ -27,27 +40,32 @@ def rates_by_window(sends: DataFrame, windows: Sequence[int]) -> DataFrame:
     anchor = newest_send(sends)
     parts, columns = [], []
     for days in windows:
-        parts += sums(RATE_MEASURES, within(anchor, days), f"{{}}_{days}")
+        parts += sums(RATE_MEASURES, f"within_{days}", f"{{}}_{days}")
         columns += [
             f"drops_{days}",
             ecpm(f"revenue_{days}", f"delivered_{days}").alias(f"ecpm_{days}"),
             per_hundred(f"clicks_{days}", f"delivered_{days}").alias(f"ctr_{days}"),
         ]
-    recent = having(trailing_window(sends, anchor, max(windows)), *OFFER)
-    return with_drops(recent).groupBy(*OFFER).agg(*parts).select(*OFFER, *columns)
+    return (
+        with_drops(having(trailing_window(sends, anchor, max(windows)), *OFFER))
+        .withColumns({f"within_{days}": within(anchor, days) for days in windows})
+        .groupBy(*OFFER)
+        .agg(*parts)
+        .select(*OFFER, *columns)
+    )
 
 
 def compare_segments(sends: DataFrame) -> DataFrame:
     """Both segments' drops and rates for each offer, and for each of its creatives."""
-    by_creative = segment_totals(having(sends, *OFFER), CREATIVE, keep_null_keys=True)
-    parts = [name for name in by_creative.columns if name not in CREATIVE]
-    grains = by_creative.selectExpr(
-        "stack(2, 'offer', '', 'creative', creative_type) AS (grain, creative_type)", *OFFER, *parts
+    grains = (
+        segment_totals(having(sends, *OFFER), CREATIVE, measures=[])
+        .withColumnRenamed("creative_type", "logged")
+        .selectExpr("*", "stack(2, 'offer', '', 'creative', logged) AS (grain, creative_type)")
     )
     return (
         having(grains, "creative_type")
         .groupBy("grain", *CREATIVE)
-        .agg(*(F.sum(name).alias(name) for name in parts))
+        .agg(*segment_sums())
         .select("grain", *CREATIVE, *(f"{name}_drops" for name in SEGMENTS), *segment_rates())
     )
 
@@ -59,7 +77,7 @@ def rank_within_verticals(sends: DataFrame, offers: DataFrame, days: int) -> Dat
         *OFFER, "delivered", per_hundred("clicks", "delivered").alias("offer_ctr")
     )
     listed = having(active_offers(offers), "vertical").select(*OFFER, "vertical").distinct()
-    rated = checkpoint(join_lookup(listed, results, OFFER, "inner"))
+    rated = materialize(join_lookup(listed, results, OFFER, "inner"))
     ranked = rank_in_group(rated, ["vertical"], "offer_ctr")
     return join_lookup(ranked, vertical_ctr(sends), ["vertical"]).select(
         *rated.columns,
@@ -75,7 +93,9 @@ def roll_up_advertisers(sends: DataFrame, offers: DataFrame) -> DataFrame:
     An offer listed under several advertisers counts for the first by name, so subtotals add up.
     """
     dated = having(sends, "send_ts").withColumn("month_start", month_of("send_ts"))
-    by_offer = totals(dated, ["month_start", "vertical", *OFFER], LOSS_MEASURES, keep_null_keys=True)
+    by_offer = totals(
+        dated, ["month_start", "vertical", *OFFER], LOSS_MEASURES, keep_null_keys=True
+    )
     advertisers = offers.groupBy(*OFFER).agg(F.min("advertiser_name").alias("advertiser_name"))
     named = join_lookup(by_offer, advertisers, OFFER).fillna(NONE_LABEL)
 

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailyield.functions.dates import day_of
+from mailyield.functions.dates import dates_between, day_of
 from mailyield.functions.rates import ecpm
 from mailyield.functions.series import run_number, so_far
 from mailyield.operators.flags import flag_losses
@@ -21,8 +21,8 @@ from mailyield.settings import REVIEW_RULES, LossRules
 from mailyield.sources import files
 from mailyield.sources.readers import Source, load_all
 from mailyield.sources.schemas import OFFERS, SENDS
-from mailyield.sources.scratch import checkpoint, output_folder
-from mailyield.sources.writers import replace_dates
+from mailyield.sources.scratch import materialize, output_folder
+from mailyield.sources.writers import replace_dates, rows_per_date
 
 _SERIES = ("window_days", "offer_id")
 _CUMULATED = ("drops", "opportunity_cost")
@@ -54,7 +54,9 @@ def window_spans(sends: DataFrame, windows: Sequence[int], until: date | None) -
     steps = [(name, name, entering[name].otherwise(-F.col(name))) for name in LOSS_MEASURES]
     steps += [(f"ever_{name}", name, entering[name]) for name in _CUMULATED]
     before_next_move = F.date_sub(F.lead("first_date").over(timeline), 1)
-    spans = daily.select("*", F.inline(F.array(*moves))).select(
+    # Shuffling the days rather than their moves sends a fraction of the rows.
+    timed = daily.repartition("offer_id").select("*", F.inline(F.array(*moves)))
+    spans = timed.select(
         *_SERIES,
         "first_date",
         F.least(before_next_move, F.lit(until)).alias("last_date"),
@@ -66,17 +68,14 @@ def window_spans(sends: DataFrame, windows: Sequence[int], until: date | None) -
     return spans.where("first_date <= last_date AND drops > 0")
 
 
-def flags_by_date(
-    sends: DataFrame, offers: DataFrame, rules: LossRules, until: date | None
-) -> DataFrame:
-    """The flagged offers of every ``report_date`` through ``until``."""
-    spans = flag_losses(window_spans(sends, rules.windows, until), offers, rules)
+def by_report_date(spans: DataFrame) -> DataFrame:
+    """Each span once for every ``report_date`` in it."""
     offsets = F.sequence(F.lit(0), F.date_diff("last_date", "first_date"))
-    return spans.withColumn("offset", F.explode(offsets)).select(
-        F.date_add("first_date", "offset").alias("report_date"),
-        *_SERIES,
-        *LOSS_MEASURES,
-        ecpm().alias("ecpm"),
+    return (
+        spans.withColumn("ecpm", ecpm())
+        .withColumn("offset", F.explode(offsets))
+        .withColumn("report_date", F.date_add("first_date", "offset"))
+        .select("report_date", *_SERIES, *LOSS_MEASURES, "ecpm")
     )
 
 
@@ -119,10 +118,12 @@ def offer_flag_backfill(
     """
     sends, offers = load_all(spark, source, SENDS, OFFERS)
     first, last = logged_dates(sends)
-    flags = checkpoint(flags_by_date(sends, offers, rules, last))
+    spans = flag_losses(window_spans(sends, rules.windows, last), offers, rules)
+    flags = by_report_date(materialize(spans.drop(*(f"ever_{name}" for name in _CUMULATED))))
     if first is not None:
         path = files.join(output_folder(spark, output), "offer_flags_by_date")
-        replace_dates(flags, path, "report_date", lambda day: first <= day <= last)
+        sizes = dict.fromkeys(dates_between(first, last), 0) | rows_per_date(flags, "report_date")
+        replace_dates(flags, path, "report_date", sizes)
     return flags
 
 

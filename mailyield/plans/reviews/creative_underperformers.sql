@@ -5,7 +5,10 @@ WITH recent AS (${window_sends}), whole_offers AS (
 ), creative_segments AS (
     SELECT window_days, offer_id, creative_type, is_dkim, ${group_measures} FROM recent GROUP BY ALL
 ), offer_years AS (
-    SELECT offer_id, ${group_measures} FROM (${aged_sends}) WHERE age <= INTERVAL 365 DAY GROUP BY ALL
+    SELECT offer_id, ${group_measures}
+    FROM (${aged_sends})
+    WHERE age <= INTERVAL 365 DAY
+    GROUP BY ALL
 ), inventory AS (
     SELECT try_cast(token AS BIGINT) AS offer_id, content_inventory
     FROM (

@@ -30,7 +30,7 @@ def summarize(subject: str, review: Review) -> DataFrame:
     windows = literal_table(spark, [(days,) for days in review.windows], "window_days int")
     groups = review.flags.select("window_days", *review.keys, "opportunity_cost").distinct()
     return (
-        union_all([groups, windows])
+        union_all([groups, windows], pad=True)
         .groupBy(F.lit(subject).alias("review"), "window_days")
         .agg(
             F.count("offer_id").alias("flagged"),

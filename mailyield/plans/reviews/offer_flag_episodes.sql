@@ -3,7 +3,8 @@ WITH episodes AS (
     FROM (
         SELECT
             *,
-            report_date - (row_number() OVER (PARTITION BY offer_id ORDER BY report_date))::INT AS run
+            report_date - (row_number() OVER (PARTITION BY offer_id ORDER BY report_date))::INT
+                AS run
         FROM (${offer_flag_backfill})
         WHERE window_days = 14
     )

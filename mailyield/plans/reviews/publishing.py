@@ -32,7 +32,7 @@ from mailyield.settings import (
 from mailyield.sources.bundles import Bundle, latest_bundles, publish_bundle
 from mailyield.sources.readers import Source, load
 from mailyield.sources.schemas import CONTENT_CATALOG
-from mailyield.sources.scratch import checkpoint, output_folder
+from mailyield.sources.scratch import materialize, output_folder
 
 BUNDLE_PREFIX = "review_"
 FLAG_SHEET = "flagged_{}_days"
@@ -101,7 +101,7 @@ class Publisher:
     def offer_review(self) -> Review:
         """Publish ``review_offer_<date>``."""
         inputs = self.inputs
-        flags = checkpoint(offer_report(inputs.sends, inputs.offers, inputs.anchor, self.rules))
+        flags = materialize(offer_report(inputs.sends, inputs.offers, inputs.anchor, self.rules))
         plans = upcoming_offer_report(inputs, flags, self.as_of)
         printed_plans = format_upcoming(plans, OFFER_HISTORY_DAYS)
         return self._publish("offer", OFFER, flags, format_money(flags), printed_plans)
@@ -109,7 +109,7 @@ class Publisher:
     def creative_review(self, content: DataFrame) -> Review:
         """Publish ``review_creative_<date>``."""
         inputs = self.inputs
-        flags = checkpoint(
+        flags = materialize(
             creative_report(inputs.sends, inputs.offers, content, inputs.anchor, self.rules)
         )
         plans = upcoming_creative_report(inputs, flags, self.as_of)
@@ -189,9 +189,10 @@ def read_latest_reports(
     bundles = latest_bundles(spark, root, prefix, count)
     if not bundles:
         raise FileNotFoundError(f"no published bundle '{prefix}*' in {root}")
-    return union_all(
+    sheets = [
         bundle.read(spark, sheet).select(
             F.lit(recency).alias("recency"), F.lit(bundle.report_date).alias("report_date"), "*"
         )
         for recency, bundle in enumerate(bundles, start=1)
-    )
+    ]
+    return union_all(sheets, pad=True)

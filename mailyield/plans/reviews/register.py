@@ -15,7 +15,7 @@ from mailyield.sources import files
 from mailyield.sources.keyed import KeyedTable
 from mailyield.sources.readers import Source, load_all
 from mailyield.sources.schemas import OFFERS, SENDS
-from mailyield.sources.scratch import checkpoint, output_folder
+from mailyield.sources.scratch import materialize, output_folder
 
 REGISTER_SCHEMA = """
     offer_id bigint, creative_type string, first_flagged date, last_flagged date,
@@ -97,7 +97,7 @@ def creative_flag_register(
     cut_offs = [anchor - timedelta(weeks=back) for back in range(weeks)] if anchor else []
     pending = sorted(cut_off for cut_off in cut_offs if _step(cut_off) > applied)
     if pending:
-        flags = checkpoint(flags_at(sends, offers, pending, rules))
+        flags = materialize(flags_at(sends, offers, pending, rules))
         for review_date in (cut_off.date() for cut_off in pending):
             apply_review(register, flags.where(F.col("review_date") == review_date), review_date)
     return register.read()

@@ -9,6 +9,7 @@ from mailyield.functions.rates import cto, ctr, difference, ecpm, per_hundred
 from mailyield.operators.baselines import (
     offer_year_baseline,
     segment_rates,
+    segment_sums,
     segment_totals,
     vertical_ctr,
 )
@@ -16,11 +17,12 @@ from mailyield.operators.flags import CREATIVE, OFFER, describe_losses, window_t
 from mailyield.operators.inventory import inventory_per_id_list, inventory_per_offer
 from mailyield.operators.joins import join_lookup
 from mailyield.operators.lookups import OFFER_ATTRIBUTES
-from mailyield.operators.totals import ALL_MEASURES, LOSS_MEASURES, RATE_MEASURES
+from mailyield.operators.totals import ALL_MEASURES, LOSS_MEASURES, RATE_MEASURES, having, sums
 from mailyield.operators.trailing import newest_send, trailing_windows
 from mailyield.settings import REVIEW_RULES, LossRules
 from mailyield.sources.readers import Source, load_all
 from mailyield.sources.schemas import CONTENT_CATALOG, OFFERS, SENDS
+from mailyield.sources.scratch import materialize
 
 # The columns of the two reports, in the order in which they are printed.
 _CLOSING_COLUMNS = """
@@ -64,11 +66,13 @@ def creative_report(
     """The losing creatives of each ``window_days``, beside everything they are compared with.
 
     Losses are picked out first, so only the few flagged rows go through the joins. The offer's own
-    figures come from its sends and not from its creatives, since a send may name no creative.
+    figures include its sends that name no creative.
     """
-    windowed = trailing_windows(sends, anchor, rules.windows)
-    results = segment_totals(windowed, ["window_days", *CREATIVE], [*LOSS_MEASURES, "clicks"])
-    report = describe_losses(results, offers, rules).select(
+    windowed = trailing_windows(having(sends, *OFFER), anchor, rules.windows)
+    results = materialize(
+        segment_totals(windowed, ["window_days", *CREATIVE], [*LOSS_MEASURES, "clicks"])
+    )
+    report = describe_losses(having(results, "creative_type"), offers, rules).select(
         "window_days",
         *CREATIVE,
         *OFFER_ATTRIBUTES,
@@ -78,7 +82,8 @@ def creative_report(
         ctr().alias("creative_ctr"),
         *segment_rates("{segment}_creative_{rate}"),
     )
-    offer_baseline = segment_totals(windowed, ["window_days", *OFFER], RATE_MEASURES).select(
+    by_offer = results.groupBy("window_days", *OFFER).agg(*sums(RATE_MEASURES), *segment_sums())
+    offer_baseline = by_offer.select(
         "window_days",
         *OFFER,
         F.col("revenue").alias("offer_revenue"),

@@ -22,7 +22,7 @@ from mailyield.settings import (
 )
 from mailyield.sources.readers import Source, literal_table, load_all
 from mailyield.sources.schemas import ACCOUNTS, OFFERS, PLANNED_SENDS, SENDS
-from mailyield.sources.scratch import checkpoint
+from mailyield.sources.scratch import materialize
 
 # The columns of the two reports, in the order in which they are printed.
 PLAN_COLUMNS = ["scheduled_ts", "dataset", "drop_slot", "send_strategy", "campaign_id"]
@@ -126,7 +126,8 @@ def upcoming_offer_sends(
 ) -> DataFrame:
     """List upcoming mailings of losing offers, with the list's 30-day record and their owners.
 
-    ``as_of`` is the present moment. For tables with other headers, pass a ``Folder`` that maps them.
+    ``as_of`` is the present moment. ``source`` may be a ``Folder`` whose ``headers`` map source
+    headers to column names.
     """
     inputs = ReviewInputs.load(spark, source)
     flags = flagged(inputs.sends, inputs.offers, OFFER, inputs.anchor, rules)
@@ -143,12 +144,12 @@ def upcoming_creative_sends(
 ) -> DataFrame:
     """List upcoming mailings of losing creatives, with the list's 120-day record and their owners.
 
-    ``as_of`` is the present moment. For tables with other headers, pass a ``Folder`` that maps them.
-    With ``regex``, creatives are matched as in ``upcoming_creative_regex_match``.
+    ``as_of`` is the present moment. ``source`` may be a ``Folder`` whose ``headers`` map source
+    headers to column names. ``regex`` matches creatives as ``upcoming_creative_regex_match`` does.
     """
     inputs = ReviewInputs.load(spark, source)
     flags = flagged(inputs.sends, inputs.offers, CREATIVE, inputs.anchor, rules)
-    return upcoming_creative_report(inputs, checkpoint(flags), as_of, regex=regex)
+    return upcoming_creative_report(inputs, materialize(flags), as_of, regex=regex)
 
 
 def upcoming_creative_regex_match(
@@ -165,6 +166,6 @@ def upcoming_creative_regex_match(
     Returns the plans' columns, ``matched_creative`` and ``match_count``.
     """
     sends, offers, planned_sends = load_all(spark, source, SENDS, OFFERS, PLANNED_SENDS)
-    flags = checkpoint(flagged(sends, offers, CREATIVE, newest_send(sends), rules))
+    flags = materialize(flagged(sends, offers, CREATIVE, newest_send(sends), rules))
     plans = upcoming(planned_sends, as_of)
     return match_creatives(plans, flags, regex=True, empty_matches_all=True)

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyield.functions.dates import day_of, moment
-from mailyield.operators.asof import join_latest_before
+from mailyield.operators.asof import latest_before
 from mailyield.operators.baselines import list_history
 from mailyield.operators.flags import OFFER
 from mailyield.operators.joins import join_lookup, union_all
 from mailyield.operators.lookups import join_accounts, join_list
 from mailyield.operators.totals import having, totals
-from mailyield.operators.trailing import newest_send, upcoming
+from mailyield.operators.trailing import newest_send, sends_since, upcoming
 from mailyield.plans.reviews.publishing import format_upcoming
 from mailyield.settings import DEFAULT_AS_OF, OFFER_HISTORY_DAYS
 from mailyield.sources.readers import Source, load_all
 from mailyield.sources.schemas import ACCOUNTS, PLAN_IDENTITY, PLANNED_SENDS, SENDS
+from mailyield.sources.scratch import materialize
 
 _LIST_OFFER = ["dp_pub", "offer_id"]
 
@@ -32,7 +33,7 @@ def reconcile(planned_sends: DataFrame, accounts: DataFrame, sends: DataFrame) -
     plans = join_list(planned_sends.where(day_of("scheduled_ts") <= last_day), accounts).select(
         *_LIST_OFFER, day_of("scheduled_ts").alias("day"), F.lit(True).alias("is_plan")
     )
-    drops = sends.where(F.col("send_ts") >= moment(first_day)).select(
+    drops = sends_since(sends, moment(first_day)).select(
         *_LIST_OFFER, day_of("send_ts").alias("day"), F.lit(False).alias("is_plan")
     )
     return (
@@ -51,12 +52,17 @@ def reconcile(planned_sends: DataFrame, accounts: DataFrame, sends: DataFrame) -
 
 def add_last_drop(planned_sends: DataFrame, accounts: DataFrame, sends: DataFrame) -> DataFrame:
     """Every plan with its list's last earlier drop of the offer; sends at one moment are summed."""
-    drops = totals(sends, [*_LIST_OFFER, "send_ts"], ["revenue", "delivered"]).toDF(
-        *_LIST_OFFER, "last_send_ts", "last_revenue", "last_delivered"
-    )
     plans = join_list(planned_sends.select(*PLAN_IDENTITY, *OFFER), accounts)
-    matched = join_latest_before(plans, drops, _LIST_OFFER, "scheduled_ts", "last_send_ts")
-    return matched.withColumn("rest_days", F.date_diff("scheduled_ts", "last_send_ts"))
+    moments = materialize(latest_before(plans, sends, _LIST_OFFER, "scheduled_ts", "send_ts"))
+
+    drop = [*_LIST_OFFER, "send_ts"]
+    last_sends = join_lookup(sends, moments.select(*drop).distinct(), drop, "left_semi")
+    answers = join_lookup(moments, totals(last_sends, drop, ["revenue", "delivered"]), drop)
+    return join_lookup(plans, answers, [*_LIST_OFFER, "scheduled_ts"]).select(
+        *plans.columns,
+        *(F.col(name).alias(f"last_{name}") for name in ("send_ts", "revenue", "delivered")),
+        F.date_diff("scheduled_ts", "send_ts").alias("rest_days"),
+    )
 
 
 def print_history_sheet(

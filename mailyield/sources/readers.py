@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +11,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DoubleType, FloatType, StructField, StructType
 
 from mailyield.functions.rates import nan_to_null
+from mailyield.session import run_together
 from mailyield.sources import files
 from mailyield.sources.schemas import MOMENT, TEXT, WHOLE, Table
 
-# CSV as spreadsheets write it: a header line, doubled quotes, and line breaks inside cells.
+# CSV as spreadsheets write it: a header line, doubled quotes, and line breaks inside cells. They
+# know no empty string, so an empty cell is null whether it is quoted or not.
 CSV_DIALECT = {"header": "true", "escape": '"', "multiLine": "true"}
 
 
@@ -63,7 +66,7 @@ def as_folder(source: Source) -> Folder:
 
 
 def load(spark: SparkSession, source: Source, table: Table) -> DataFrame:
-    """The table with exactly its declared columns and types.
+    """The table with its declared columns and types, and its date partition if it has one.
 
     A missing column raises ``MissingColumnsError`` at once. Text that does not fit its type fails
     the job that reads it; exports that may be damaged go through ``sources.exports`` instead.
@@ -75,7 +78,7 @@ def load(spark: SparkSession, source: Source, table: Table) -> DataFrame:
 
 def load_all(spark: SparkSession, source: Source, *tables: Table) -> list[DataFrame]:
     """Several tables, all checked before any work starts."""
-    return [load(spark, source, table) for table in tables]
+    return run_together(spark, *(partial(load, spark, source, table) for table in tables))
 
 
 def load_stream(
@@ -113,12 +116,10 @@ def conform(raw: DataFrame, table: Table, folder: Folder) -> DataFrame:
     found |= {renames[column.name]: column for column in raw.schema if column.name in renames}
     if missing := [name for name in table.columns if name not in found]:
         raise MissingColumnsError(f"{table.name} lacks {missing}; its headers are {raw.columns}")
-    return raw.select(
-        *(
-            _convert(found[wanted.name], wanted.dataType, folder).alias(wanted.name)
-            for wanted in table.schema
-        )
-    )
+    columns = [_convert(found[c.name], c.dataType, folder).alias(c.name) for c in table.schema]
+    if (table.date_partition, "date") in raw.dtypes:
+        columns.append(F.col(table.date_partition))
+    return raw.select(*columns)
 
 
 def _convert(found: StructField, wanted: DataType, folder: Folder) -> Column:
@@ -142,5 +143,6 @@ def _convert(found: StructField, wanted: DataType, folder: Folder) -> Column:
         converted = F.to_timestamp_ntz(value, F.lit(folder.timestamp_format))
     else:
         converted = value.try_cast(wanted)
-    complaint = F.concat(F.lit(f"{found.name} is not a {wanted.simpleString()}: "), value.cast(TEXT))
-    return F.coalesce(converted, F.when(value.isNotNull(), F.raise_error(complaint)))
+    complaint = F.lit(f"{found.name} is not a {wanted.simpleString()}: ")
+    failure = F.raise_error(F.concat(complaint, value.cast(TEXT)))
+    return F.coalesce(converted, F.when(value.isNotNull(), failure))

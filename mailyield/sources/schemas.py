@@ -21,10 +21,11 @@ MONEY = DecimalType(18, 4)
 
 @dataclass(frozen=True)
 class Table:
-    """An input table's name and declared columns."""
+    """An input table's name, its declared columns, and the date by which it may be partitioned."""
 
     name: str
     schema: StructType
+    date_partition: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -32,13 +33,16 @@ class Table:
         return self.schema.fieldNames()
 
 
-def _table(name: str, /, **columns: DataType) -> Table:
-    return Table(name, StructType([StructField(*column) for column in columns.items()]))
+def _table(name: str, date_partition: str | None = None, /, **columns: DataType) -> Table:
+    schema = StructType([StructField(*column) for column in columns.items()])
+    return Table(name, schema, date_partition)
 
 
-# One row per past mailing, a "drop". ``dp_pub`` names the list that was mailed.
+# One row per past mailing, a "drop". ``dp_pub`` names the list that was mailed. A large log should
+# be partitioned by ``send_date``, the date of ``send_ts``, so that windows read only their days.
 SENDS = _table(
     "sends",
+    "send_date",
     send_ts=MOMENT,
     affiliate_id=TEXT,
     dp_pub=TEXT,

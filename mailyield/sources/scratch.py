@@ -4,37 +4,47 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailyield.session import run_together
 from mailyield.sources import files
+from mailyield.sources.writers import write_table
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``.
+    """This application's own part of the folder named in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave that unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="mailyield-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(tempfile.mkdtemp())
+        folder = context.getCheckpointDir()
+    return files.join(folder, f"mailyield-{context.applicationId}")
 
 
 def output_folder(spark: SparkSession, output: str | None = None) -> str:
     """``output``, or a new folder below the shared one if the caller names none."""
-    return str(output or files.join(shared_folder(spark), f"mailyield-{uuid.uuid4().hex}"))
+    return str(output or files.join(shared_folder(spark), uuid.uuid4().hex))
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage, for results that are read several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage, for results that are read several times.
+
+    They become a Parquet table in the shared folder. Unlike a checkpoint, that tells Spark their
+    true size, so it can broadcast a small result without first shuffling what it is joined to.
+    """
+    return write_table(rows, output_folder(rows.sparkSession))
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` for several independent results at once."""
+    return run_together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
 
 
 @contextmanager

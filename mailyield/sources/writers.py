@@ -1,6 +1,6 @@
 """Writing tables so that running a job again gives the same stored result."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,8 @@ _FORMAT_OPTIONS = {
     },
     "json": {**_EXACT_MOMENTS, "ignoreNullFields": "false"},
 }
+# One task may write a date of up to this many rows; larger ones are split by size.
+_SMALL_DATE_ROWS = 1_000_000
 
 
 def write_table(rows: DataFrame, path: str, format: str = "parquet") -> DataFrame:
@@ -32,38 +34,38 @@ def read_table(
     spark: SparkSession, path: str, schema: StructType | str, format: str = "parquet"
 ) -> DataFrame:
     """A table that this library wrote; it has no rows if nothing was written yet."""
-    paths = [path] if files.exists(spark, path) else []
-    return spark.read.load(paths, format, schema, **_FORMAT_OPTIONS.get(format, {}))
+    reader = spark.read.options(**_FORMAT_OPTIONS.get(format, {}))
+    if format == "csv":
+        # By default a quoted empty string would be read as null, like an empty cell.
+        reader = reader.option("nullValue", "\0")
+    return reader.load([path] if files.exists(spark, path) else [], format, schema)
 
 
 def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    """Overwrite the partitions that the rows fall in, and leave all others as they are.
+    """Overwrite the partitions that the rows fall in, and leave all others as they are."""
+    writer = rows.write.partitionBy(*columns).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite")
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    """
-    (
-        rows.hint("rebalance", *columns)
-        .write.partitionBy(*columns)
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite")
-    )
+
+def rows_per_date(rows: DataFrame, column: str) -> dict[date, int]:
+    """How many rows each date has; the calendar bounds the size of the answer."""
+    return dict(rows.groupBy(column).count().collect())
 
 
-def replace_dates(rows: DataFrame, path: str, column: str, covers: Callable[[date], bool]) -> None:
-    """Make ``rows`` the whole content of the covered dates in a table partitioned by date.
+def replace_dates(rows: DataFrame, path: str, column: str, sizes: Mapping[date, int]) -> None:
+    """Make ``rows`` the whole content of some dates in a table that is partitioned by date.
 
-    A covered date that had rows and now has none is emptied, which overwriting alone leaves out.
+    ``sizes`` names these dates with their numbers of rows. A stored date of size 0 is emptied,
+    which overwriting partitions alone would leave out.
     """
-    partitions = (name.partition("=") for name in files.list_names(rows.sparkSession, path))
-    stored = {date.fromisoformat(value) for name, _, value in partitions if name == column}
-    stale = set(filter(covers, stored))
-    if stale:
-        stale -= distinct_dates(rows, column)
+    spark = rows.sparkSession
+    if max(sizes.values(), default=0) > _SMALL_DATE_ROWS:
+        rows = rows.hint("rebalance", column)
+    else:
+        # Rebalancing would leave hundreds of tiny files to a single task.
+        rows = rows.repartition(spark.sparkContext.defaultParallelism, column)
     overwrite_partitions(rows, path, column)
-    for day in sorted(stale):
-        write_table(rows.drop(column).limit(0), files.join(path, f"{column}={day}"))
-
 
-def distinct_dates(rows: DataFrame, column: str) -> set[date]:
-    """The dates that occur in a column; the calendar bounds how many there can be."""
-    return {day for (day,) in rows.select(column).distinct().collect()}
+    emptied = {f"{column}={day}" for day, size in sizes.items() if size == 0}
+    for partition in emptied and emptied.intersection(files.list_names(spark, path)):
+        write_table(rows.drop(column).limit(0), files.join(path, partition))

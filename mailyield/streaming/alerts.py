@@ -11,7 +11,7 @@ from mailyield.settings import DEFAULT_AS_OF, REVIEW_RULES, LossRules
 from mailyield.sources import files
 from mailyield.sources.readers import Source, load_all, load_stream
 from mailyield.sources.schemas import OFFERS, PLAN_IDENTITY, PLANNED_SENDS, SENDS
-from mailyield.sources.scratch import checkpoint, output_folder
+from mailyield.sources.scratch import materialize, output_folder
 from mailyield.sources.writers import read_table, write_table
 from mailyield.streaming.runner import CATCH_UP, Pace, run_streams
 
@@ -39,7 +39,7 @@ def stream_schedule_alerts(
     path = files.join(output, "schedule_alerts")
     sends, offers = load_all(spark, source, SENDS, OFFERS)
     flags = flagged(sends, offers, CREATIVE, newest_send(sends), rules)
-    losing = checkpoint(flagged_keys(flags, "creative_type"))
+    losing = materialize(flagged_keys(flags, "creative_type"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         write_table(match_creatives(batch, losing), files.join(path, f"batch={batch_id}"))

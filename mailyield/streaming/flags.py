@@ -57,7 +57,7 @@ class _FlagKeeper:
         recent = trailing_window(batch, anchor, longest)
         moments = totals(recent, [*OFFER, "send_ts"], LOSS_MEASURES, keep_null_keys=True)
         with cached(with_send_date(moments)) as arrived:
-            stamped = arrived.withColumn("batch", F.lit(batch_id))
+            stamped = arrived.hint("rebalance", "send_date").withColumn("batch", F.lit(batch_id))
             overwrite_partitions(stamped, self.moments_path, "send_date", "batch")
             days = (
                 union_all([trailing_window(earlier, anchor, longest), arrived])
@@ -74,7 +74,7 @@ class _FlagKeeper:
 
     def _moments_on(self, day: date) -> DataFrame:
         path = files.join(self.moments_path, f"send_date={day}")
-        return read_table(self.days.spark, path, MOMENTS_SCHEMA)
+        return with_send_date(read_table(self.days.spark, path, MOMENTS_SCHEMA).drop("batch"))
 
 
 def stream_offer_flags(

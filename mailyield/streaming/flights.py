@@ -1,7 +1,7 @@
 """Creatives' flights: their unbroken periods of use.
 
-Spark's session windows close a session for good once a watermark has passed it. Here a send may come
-any time later and join two flights into one, so flights are kept as intervals and merged anew.
+Spark's session windows close a session for good once a watermark has passed it. Here a send may
+come any time later and join two flights into one, so flights are kept as intervals and merged anew.
 """
 
 from datetime import timedelta

@@ -29,7 +29,9 @@ def segment_windows(sends: DataFrame, offers: DataFrame) -> DataFrame:
 
     As a stream, its state grows by only a row per week, payout type and segment.
     """
-    payouts = active_offers(offers).groupBy("offer_id").agg(F.min("payout_type").alias("payout_type"))
+    payouts = (
+        active_offers(offers).groupBy("offer_id").agg(F.min("payout_type").alias("payout_type"))
+    )
     marked = with_drops(having(sends, "send_ts")).withColumn("is_dkim", is_dkim())
     # Spark counts windows from 1 January 1970, four days before a Monday.
     fortnight = F.window("send_ts", "14 days", slideDuration="7 days", startTime="4 days")

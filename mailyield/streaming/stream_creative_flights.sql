@@ -9,7 +9,8 @@ WITH paced AS (
     WINDOW so_far AS (PARTITION BY offer_id, creative_type ORDER BY send_ts)
 )
 SELECT
-    offer_id, creative_type, first_send_ts, last_send_ts, drops, revenue, delivered, opportunity_cost
+    offer_id, creative_type, first_send_ts, last_send_ts,
+    drops, revenue, delivered, opportunity_cost
 FROM (
     SELECT
         offer_id, creative_type, min(send_ts) AS first_send_ts, max(send_ts) AS last_send_ts,
