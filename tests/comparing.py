@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 _DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -14,6 +15,13 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order(map(tuple, frame.select(*(columns or ["*"])).collect()))
 
 
+def stored_in_order(folder: str, *columns: str) -> list[tuple]:
+    """Some columns of a Parquet table, in the order in which its rows are stored."""
+    paths = sorted(Path(folder).glob("part-*"))
+    parts = [pq.read_table(path, columns=[*columns]) for path in paths]
+    return [tuple(record.values()) for part in parts for record in part.to_pylist()]
+
+
 def in_order(records) -> list[tuple]:
     """Sorted with nulls first, and by exact values ahead of floating-point ones."""
 
