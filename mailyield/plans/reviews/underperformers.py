@@ -14,7 +14,7 @@ from mailyield.operators.baselines import (
     vertical_ctr,
 )
 from mailyield.operators.flags import CREATIVE, OFFER, describe_losses, window_totals
-from mailyield.operators.inventory import inventory_per_id_list, inventory_per_offer
+from mailyield.operators.inventory import join_inventory
 from mailyield.operators.joins import join_lookup
 from mailyield.operators.lookups import OFFER_ATTRIBUTES
 from mailyield.operators.totals import ALL_MEASURES, LOSS_MEASURES, RATE_MEASURES, having, sums
@@ -91,12 +91,11 @@ def creative_report(
         per_hundred("clicks", "delivered").alias("offer_ctr"),
         *segment_rates(),
     )
-    inventory = inventory_per_offer if merge_inventory else inventory_per_id_list
 
     report = join_lookup(report, offer_year_baseline(sends, anchor), OFFER)
     report = join_lookup(report, offer_baseline, ["window_days", *OFFER])
     report = join_lookup(report, vertical_ctr(sends), ["vertical"])
-    report = join_lookup(report, inventory(content), OFFER)
+    report = join_inventory(report, content, merged=merge_inventory)
     differences = {
         "ecpm_diff": difference("creative_ecpm", "offer_ecpm"),
         "ctr_diff": difference("creative_ctr", "offer_ctr"),

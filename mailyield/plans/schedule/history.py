@@ -56,8 +56,9 @@ def add_last_drop(planned_sends: DataFrame, accounts: DataFrame, sends: DataFram
     moments = materialize(latest_before(plans, sends, _LIST_OFFER, "scheduled_ts", "send_ts"))
 
     drop = [*_LIST_OFFER, "send_ts"]
-    last_sends = join_lookup(sends, moments.select(*drop).distinct(), drop, "left_semi")
-    answers = join_lookup(moments, totals(last_sends, drop, ["revenue", "delivered"]), drop)
+    drops = totals(sends, drop, ["revenue", "delivered"])
+    last_drops = drops.join(moments.select(*drop).distinct(), drop, "left_semi")
+    answers = join_lookup(moments, last_drops, drop)
     return join_lookup(plans, answers, [*_LIST_OFFER, "scheduled_ts"]).select(
         *plans.columns,
         *(F.col(name).alias(f"last_{name}") for name in ("send_ts", "revenue", "delivered")),

@@ -8,7 +8,12 @@ import pytest
 
 from mailyield.operators.asof import latest_before
 from mailyield.operators.components import join_components
-from mailyield.operators.inventory import inventory_per_id_list, inventory_per_offer
+from mailyield.operators.inventory import (
+    REPEAT_BLOCK,
+    inventory_per_id_list,
+    inventory_per_offer,
+    join_inventory,
+)
 from mailyield.operators.joins import join_lookup, join_stream_lookup
 from mailyield.operators.ranking import rank_in_group
 from mailyield.operators.substrings import find_patterns, find_substrings
@@ -157,3 +162,10 @@ def test_inventory_per_list_and_merged(spark):
     merged = [(1, 3, 2), (2, 2, 2), (3, 2, 2), (4, 1, 1), (5, 1, 1)]
     assert rows(inventory_per_id_list(content)) == per_list
     assert rows(inventory_per_offer(content)) == merged
+
+
+@pytest.mark.parametrize("lists", [REPEAT_BLOCK, 2 * REPEAT_BLOCK + 1])
+def test_rows_repeat_for_every_id_list_of_a_much_named_offer(spark, lists):
+    content = column_of(spark, "offer_ids", ["1", "1", *(f"1,{n + 10}" for n in range(lists))])
+    joined = join_inventory(spark.range(1, 3).toDF("offer_id"), content)
+    assert rows(joined) == [(1, 1)] * lists + [(1, 2), (2, None)]
