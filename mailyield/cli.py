@@ -40,7 +40,6 @@ def _trend_rules(text: str) -> TrendRules:
 # How a setting is given, by the type of its default. Other types read themselves from text.
 _OPTION_STYLES = {
     bool: {"action": argparse.BooleanOptionalAction},
-    tuple: {"type": int, "nargs": "+"},
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     type(None): {"type": _json, "metavar": "JSON"},
@@ -50,6 +49,12 @@ _OPTION_STYLES = {
 }
 
 
+def _option_style(default: object) -> dict:
+    if isinstance(default, tuple):
+        return {"type": type(default[0]), "nargs": "+"}
+    return _OPTION_STYLES.get(type(default), {"type": type(default)})
+
+
 def _settings(job: Callable) -> dict[str, object]:
     """The job's settings with their defaults, except that the present is the wall clock's."""
     settings = dict(job.__kwdefaults__ or {})
@@ -75,7 +80,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     add("--reader-options", **mapping, help="options for Spark's reader")
     for name, default in _settings(job).items():
         if name != "output_format":
-            style = _OPTION_STYLES.get(type(default), {"type": type(default)})
+            style = _option_style(default)
             add("--" + name.replace("_", "-"), default=default, help=f"default: {default}", **style)
 
 

@@ -67,4 +67,4 @@ def listed_ids(id_list: ColumnOrName, *, trim: bool = True) -> Column:
 
 def digest(text: ColumnOrName) -> Column:
     """A key of fixed size that stands for a text of any length in shuffles."""
-    return F.sha2(text, 256)
+    return F.unhex(F.sha2(text, 256))

@@ -1,6 +1,7 @@
 """Every job in one place: ``from mailyield.jobs import offer_underperformers``."""
 
 from mailyield.models.factors import list_offer_click_factors
+from mailyield.models.lift import dkim_lift
 from mailyield.models.peers import list_peer_groups
 from mailyield.models.recommendations import list_offer_recommendations
 from mailyield.models.revenue import planned_send_revenue_forecast, send_revenue_model
@@ -22,13 +23,10 @@ from mailyield.plans.content.catalog import (
 )
 from mailyield.plans.content.usage import content_pitch_performance, unused_content
 from mailyield.plans.ingest.audit import send_log_audit
-from mailyield.plans.ingest.exports import (
-    export_restatements,
-    export_validation,
-    latest_export_load,
-)
+from mailyield.plans.ingest.exports import export_validation, latest_export_load
 from mailyield.plans.ingest.history import export_history_merge
 from mailyield.plans.ingest.lookups import lookup_tables_load
+from mailyield.plans.ingest.restatements import export_restatements, export_revenue_maturity
 from mailyield.plans.performance.creatives import creative_fatigue, creative_performance
 from mailyield.plans.performance.lists import (
     delivery_drop_alerts,
@@ -58,6 +56,7 @@ from mailyield.plans.reviews.followup import (
 )
 from mailyield.plans.reviews.publishing import creative_review_publish, offer_review_publish
 from mailyield.plans.reviews.register import creative_flag_register
+from mailyield.plans.reviews.tuning import loss_limit_backtest
 from mailyield.plans.reviews.underperformers import creative_underperformers, offer_underperformers
 from mailyield.plans.reviews.upcoming import (
     upcoming_creative_regex_match,
@@ -70,6 +69,7 @@ from mailyield.plans.schedule.history import (
     planned_vs_actual,
     upcoming_history_sheet,
 )
+from mailyield.plans.schedule.swaps import upcoming_offer_swaps
 from mailyield.streaming.alerts import stream_schedule_alerts
 from mailyield.streaming.flags import stream_offer_flags
 from mailyield.streaming.flights import stream_creative_flights
@@ -95,9 +95,10 @@ _ALL = (
     send_log_audit,
     latest_export_load,
     export_validation,
-    export_restatements,
     export_history_merge,
     lookup_tables_load,
+    export_restatements,
+    export_revenue_maturity,
     creative_performance,
     creative_fatigue,
     publisher_creative_history,
@@ -122,6 +123,7 @@ _ALL = (
     offer_review_publish,
     creative_review_publish,
     creative_flag_register,
+    loss_limit_backtest,
     offer_underperformers,
     creative_underperformers,
     upcoming_offer_sends,
@@ -131,6 +133,7 @@ _ALL = (
     planned_vs_actual,
     planned_send_last_drop,
     upcoming_history_sheet,
+    upcoming_offer_swaps,
     stream_schedule_alerts,
     stream_offer_flags,
     stream_creative_flights,
@@ -138,6 +141,7 @@ _ALL = (
     stream_send_ingest,
     stream_payout_segment_windows,
     list_offer_click_factors,
+    dkim_lift,
     list_peer_groups,
     list_offer_recommendations,
     send_revenue_model,

@@ -18,6 +18,7 @@ from mailyield.functions.dates import moment
 from mailyield.models.holdout import HOLDOUT_DAYS, holdout_cut
 from mailyield.operators.joins import join_lookup
 from mailyield.operators.ranking import rank_in_group, top_per_group
+from mailyield.operators.repeats import repeat_rows
 from mailyield.operators.totals import having
 from mailyield.operators.trailing import within
 from mailyield.settings import NONE_LABEL
@@ -80,9 +81,7 @@ def recommend_offers(sends: DataFrame, cut: datetime | None, count: int) -> Data
         )
     )
     offers = materialize(describe_offers(history, mailed))
-    wanted = list_tastes(mailed, offers).withColumn(
-        "rank", F.explode(F.sequence(F.lit(1), F.col("tried") + count))
-    )
+    wanted = repeat_rows(list_tastes(mailed, offers), F.col("tried") + count, "rank")
     ranked = rank_running_offers(offers)
     candidates = (
         join_lookup(wanted, ranked, ["pool", "rank"], "inner", nulls_match=True)

@@ -8,6 +8,7 @@ which costs no shuffle and saves most of the passes.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from mailyield.operators.joins import join_lookup
 from mailyield.sources.scratch import materialize
 
+# A task works on this many Arrow batches at a time: two million links, at the default batch size.
+_BATCHES_IN_MEMORY = 200
+
 
 def join_components(rows: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
     """Add the column ``name``: the smallest node that the row's ``node`` is connected to.
@@ -69,10 +73,7 @@ def _is_settled(links: DataFrame) -> bool:
 def _shorten_in_tasks(links: DataFrame) -> DataFrame:
     """Replace each task's links by links straight to the smallest node that they connect to."""
 
-    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        table = pa.Table.from_batches(batches)
+    def shorten(table: pa.Table) -> pa.RecordBatch:
         nodes = pa.chunked_array(table["node"].chunks + table["parent"].chunks).unique().sort()
         ends = np.array([pc.index_in(column, nodes).to_numpy() for column in table.columns])
         root = np.arange(len(nodes))
@@ -83,6 +84,10 @@ def _shorten_in_tasks(links: DataFrame) -> DataFrame:
             ends = root[ends]
             ends = ends[:, ends[0] != ends[1]]
         children = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.record_batch({"node": nodes.take(children), "parent": nodes.take(root[children])})
+        return pa.record_batch({"node": nodes.take(children), "parent": nodes.take(root[children])})
+
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_IN_MEMORY)):
+            yield shorten(pa.Table.from_batches(chunk))
 
-    return links.mapInArrow(shorten, links.schema)
+    return links.mapInArrow(in_chunks, links.schema)

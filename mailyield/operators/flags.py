@@ -31,10 +31,10 @@ def _is_exempt(rules: LossRules) -> Column:
     return F.col("payout_type").eqNullSafe(rules.exempt_payout)
 
 
-def flag_losses(window_totals: DataFrame, offers: DataFrame, rules: LossRules) -> DataFrame:
-    """The losing totals, each once, except those of offers whose active rows are all exempt.
+def without_exempt(rows: DataFrame, offers: DataFrame, rules: LossRules) -> DataFrame:
+    """The rows less those of offers whose active rows all have the exempt payout type.
 
-    A canceled or unknown offer has no payout type to exempt it, so it can be flagged.
+    A canceled or unknown offer has no payout type to exempt it.
     """
     exempt = (
         active_offers(offers)
@@ -42,7 +42,12 @@ def flag_losses(window_totals: DataFrame, offers: DataFrame, rules: LossRules) -
         .agg(F.bool_and(_is_exempt(rules)).alias("exempt"))
         .where("exempt")
     )
-    return join_lookup(window_totals.where(is_losing(rules)), exempt, OFFER, "left_anti")
+    return join_lookup(rows, exempt, OFFER, "left_anti")
+
+
+def flag_losses(window_totals: DataFrame, offers: DataFrame, rules: LossRules) -> DataFrame:
+    """The losing totals of offers that are not exempt, each once."""
+    return without_exempt(window_totals.where(is_losing(rules)), offers, rules)
 
 
 def describe_losses(window_totals: DataFrame, offers: DataFrame, rules: LossRules) -> DataFrame:

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from mailyield.functions.text import listed_ids
 from mailyield.operators.joins import join_lookup
+from mailyield.operators.repeats import repeat_rows
 from mailyield.operators.totals import having
 
-REPEAT_BLOCK = 1000
-
 
 def id_lists(content: DataFrame) -> DataFrame:
     """Each distinct hand-typed ``offer_ids`` string, with the number of ``pieces`` that have it."""
@@ -42,21 +41,11 @@ def inventory_per_offer(content: DataFrame) -> DataFrame:
 def join_inventory(rows: DataFrame, content: DataFrame, *, merged: bool = False) -> DataFrame:
     """Add ``content_inventory``, repeating each row per id list of its offer unless ``merged``.
 
-    The repeats of a much-named offer would all be made by one task if the join made them. It only
-    attaches how many there are, in blocks, and they are written out once the rows are spread.
+    If the join made the repeats, those of a much-named offer would all fall to one task. So it only
+    attaches how many there are.
     """
     if merged:
         return join_lookup(rows, inventory_per_offer(content).drop("id_lists"), ["offer_id"])
-    blocks = (
-        inventory_per_id_list(content)
-        .groupBy("offer_id", "content_inventory")
-        .agg(F.sequence(F.count("*"), F.lit(1), F.lit(-REPEAT_BLOCK)).alias("remaining"))
-        .withColumn("remaining", F.explode("remaining"))
-    )
-    repeats = F.least(F.coalesce("remaining", F.lit(1)), F.lit(REPEAT_BLOCK)).cast("int")
-    return (
-        join_lookup(rows, blocks, ["offer_id"])
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("content_inventory", F.explode(F.array_repeat("content_inventory", repeats)))
-        .drop("remaining")
-    )
+    alike = inventory_per_id_list(content).groupBy("offer_id", "content_inventory").count()
+    joined = join_lookup(rows, alike, ["offer_id"])
+    return repeat_rows(joined, F.coalesce("count", F.lit(1)), "repeat").drop("count", "repeat")

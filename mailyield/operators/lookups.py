@@ -18,6 +18,7 @@ from mailyield.operators.trailing import sends_since
 from mailyield.sources.schemas import OFFERS
 
 # Status values, which must match exactly.
+LIVE = "Live"
 CANCELED = "Canceled"
 PRIMARY = "PRIMARY"
 

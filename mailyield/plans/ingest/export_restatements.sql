@@ -1,23 +1,6 @@
-WITH lines AS (
-    SELECT recency, send_ts::DATE AS send_date, offer_id, revenue
-    FROM (${good_export_lines})
-    WHERE recency <= 2 AND send_ts IS NOT NULL AND offer_id IS NOT NULL
-), spans AS (
-    SELECT min(send_date) AS first_date, max(send_date) AS last_date FROM lines GROUP BY recency
-), compared AS (
-    SELECT
-        send_date, offer_id,
-        count(*) FILTER (recency = 2) AS old_drops,
-        count(*) FILTER (recency = 1) AS new_drops,
-        coalesce(sum(revenue) FILTER (recency = 2), 0)::DECIMAL(28, 4) AS old_revenue,
-        coalesce(sum(revenue) FILTER (recency = 1), 0)::DECIMAL(28, 4) AS new_revenue
-    FROM lines
-    WHERE (SELECT count(*) FROM spans WHERE send_date BETWEEN first_date AND last_date) = 2
-    GROUP BY send_date, offer_id
-)
 SELECT
-    *,
+    * EXCLUDE (age_days),
     CASE WHEN old_drops = 0 THEN 'added' WHEN new_drops = 0 THEN 'removed' ELSE 'restated' END
         AS change_type
-FROM compared
+FROM (${compared_exports})
 WHERE old_drops <> new_drops OR old_revenue <> new_revenue

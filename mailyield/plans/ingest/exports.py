@@ -1,4 +1,4 @@
-"""Loading, validating and comparing the downloaded exports of the send log."""
+"""Loading and validating the downloaded exports of the send log."""
 
 from functools import partial, reduce
 from operator import or_
@@ -7,9 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyield.functions.cells import is_empty
-from mailyield.operators.joins import union_all
-from mailyield.operators.totals import having, total, with_drops
-from mailyield.operators.trailing import with_send_date
 from mailyield.session import run_together
 from mailyield.sources import files
 from mailyield.sources.exports import (
@@ -19,9 +16,8 @@ from mailyield.sources.exports import (
     good_lines,
     rejected_lines,
 )
-from mailyield.sources.readers import Source, literal_table
-from mailyield.sources.schemas import SENDS
-from mailyield.sources.scratch import materialize, output_folder
+from mailyield.sources.readers import Source
+from mailyield.sources.scratch import output_folder
 from mailyield.sources.writers import write_table
 
 
@@ -69,36 +65,6 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def compare_exports(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The dates and offers on which two typed exports differ, within the dates that both span."""
-    sides = {"old": old, "new": new}
-    stacked = union_all(sends.withColumn("side", F.lit(side)) for side, sends in sides.items())
-    daily = materialize(
-        with_drops(with_send_date(having(stacked, "send_ts", "offer_id")))
-        .groupBy("send_date", "offer_id")
-        .agg(
-            *(
-                total(measure, f"side = '{side}'").alias(f"{side}_{measure}")
-                for measure in ("drops", "revenue")
-                for side in sides
-            )
-        )
-    )
-    dates = [F.when(F.col(f"{side}_drops") > 0, F.col("send_date")) for side in sides]
-    bounds = daily.agg(*(bound(day) for day in dates for bound in (F.min, F.max))).first()
-    in_both = F.col("send_date").between(*bounds[:2]) & F.col("send_date").between(*bounds[2:])
-    change_type = (
-        F.when(F.col("old_drops") == 0, "added")
-        .when(F.col("new_drops") == 0, "removed")
-        .otherwise("restated")
-    )
-    return (
-        daily.where(in_both)
-        .where("old_drops != new_drops OR old_revenue != new_revenue")
-        .withColumn("change_type", change_type)
-    )
-
-
 def latest_export_load(
     spark: SparkSession, source: Source, output: str | None = None, *, prefix: str = EXPORT_PREFIX
 ) -> DataFrame:
@@ -117,16 +83,3 @@ def export_validation(
 ) -> DataFrame:
     """Count the empty and the broken cells in each column of every downloaded file."""
     return validate_lines(Downloads(spark, source, prefix).all_lines())
-
-
-def export_restatements(
-    spark: SparkSession, source: Source, *, prefix: str = EXPORT_PREFIX
-) -> DataFrame:
-    """Show the late, voided and restated sends between the two newest exports, by day and offer."""
-    downloads = Downloads(spark, source, prefix)
-    names = list(downloads.numbered().values())
-    if len(names) < 2:
-        nothing = literal_table(spark, [], SENDS.schema.toDDL())
-        return compare_exports(nothing, nothing)
-    new, old = (good_lines(downloads.lines(name)) for name in names[:2])
-    return compare_exports(old, new)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mailyield.functions.dates import date_label
 from mailyield.functions.display import currency, fill_no_history, percent, round_metric
+from mailyield.operators.baselines import vertical_ctr
 from mailyield.operators.flags import CREATIVE, OFFER
 from mailyield.operators.joins import union_all
 from mailyield.plans.reviews.underperformers import creative_report, offer_report
@@ -109,10 +110,11 @@ class Publisher:
     def creative_review(self, content: DataFrame) -> Review:
         """Publish ``review_creative_<date>``."""
         inputs = self.inputs
+        rates = materialize(vertical_ctr(inputs.sends))
         flags = materialize(
-            creative_report(inputs.sends, inputs.offers, content, inputs.anchor, self.rules)
+            creative_report(inputs.sends, inputs.offers, content, rates, inputs.anchor, self.rules)
         )
-        plans = upcoming_creative_report(inputs, flags, self.as_of)
+        plans = upcoming_creative_report(inputs, flags, rates, self.as_of)
         printed_plans = format_upcoming(plans, CREATIVE_HISTORY_DAYS)
         printed_flags = format_creative_report(flags)
         return self._publish("creative", CREATIVE, flags, printed_flags, printed_plans)

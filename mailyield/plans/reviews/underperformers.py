@@ -58,6 +58,7 @@ def creative_report(
     sends: DataFrame,
     offers: DataFrame,
     content: DataFrame,
+    vertical_rates: DataFrame,
     anchor: datetime | None,
     rules: LossRules,
     *,
@@ -94,7 +95,7 @@ def creative_report(
 
     report = join_lookup(report, offer_year_baseline(sends, anchor), OFFER)
     report = join_lookup(report, offer_baseline, ["window_days", *OFFER])
-    report = join_lookup(report, vertical_ctr(sends), ["vertical"])
+    report = join_lookup(report, vertical_rates, ["vertical"])
     report = join_inventory(report, content, merged=merge_inventory)
     differences = {
         "ecpm_diff": difference("creative_ecpm", "offer_ecpm"),
@@ -130,4 +131,6 @@ def creative_underperformers(
     """
     sends, offers, content = load_all(spark, source, SENDS, OFFERS, CONTENT_CATALOG)
     anchor = newest_send(sends)
-    return creative_report(sends, offers, content, anchor, rules, merge_inventory=merge_inventory)
+    return creative_report(
+        sends, offers, content, vertical_ctr(sends), anchor, rules, merge_inventory=merge_inventory
+    )

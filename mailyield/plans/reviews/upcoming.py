@@ -94,7 +94,12 @@ def upcoming_offer_report(inputs: ReviewInputs, flags: DataFrame, as_of: datetim
 
 
 def upcoming_creative_report(
-    inputs: ReviewInputs, flags: DataFrame, as_of: datetime, *, regex: bool = False
+    inputs: ReviewInputs,
+    flags: DataFrame,
+    vertical_rates: DataFrame,
+    as_of: datetime,
+    *,
+    regex: bool = False,
 ) -> DataFrame:
     """The upcoming mailings of the creatives in ``flags``, with the list's record and the owners.
 
@@ -104,7 +109,7 @@ def upcoming_creative_report(
     history = list_history(inputs.sends, CREATIVE, inputs.anchor, CREATIVE_HISTORY_DAYS)
     history = history.withColumns({"creative_ecpm": F.col("ecpm"), "mailed": F.col("offer_id")})
     verticals = active_offers(inputs.offers).select(F.col("offer_id").alias("mailed"), "vertical")
-    benchmarks = join_lookup(verticals, vertical_ctr(inputs.sends), ["vertical"])
+    benchmarks = join_lookup(verticals, vertical_rates, ["vertical"])
 
     plans = upcoming(inputs.planned_sends, as_of)
     plans = match_creatives(plans, flags, regex=regex, empty_matches_all=regex)
@@ -148,8 +153,8 @@ def upcoming_creative_sends(
     headers to column names. ``regex`` matches creatives as ``upcoming_creative_regex_match`` does.
     """
     inputs = ReviewInputs.load(spark, source)
-    flags = flagged(inputs.sends, inputs.offers, CREATIVE, inputs.anchor, rules)
-    return upcoming_creative_report(inputs, materialize(flags), as_of, regex=regex)
+    flags = materialize(flagged(inputs.sends, inputs.offers, CREATIVE, inputs.anchor, rules))
+    return upcoming_creative_report(inputs, flags, vertical_ctr(inputs.sends), as_of, regex=regex)
 
 
 def upcoming_creative_regex_match(

@@ -18,6 +18,8 @@ from mailyield.sources.schemas import MOMENT, TEXT, WHOLE, Table
 # CSV as spreadsheets write it: a header line, doubled quotes, and line breaks inside cells. They
 # know no empty string, so an empty cell is null whether it is quoted or not.
 CSV_DIALECT = {"header": "true", "escape": '"', "multiLine": "true"}
+# A stream works off a backlog in micro-batches of this size, so a stop loses little of the work.
+BYTES_PER_BATCH = 2**40
 
 
 class MissingColumnsError(ValueError):
@@ -97,6 +99,8 @@ def load_stream(
         path = f"{parent}{slash}{{{name}}}"
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
+    else:
+        options.setdefault("maxBytesPerTrigger", str(BYTES_PER_BATCH))
     return conform(spark.readStream.load(path, folder.format, layout, **options), table, folder)
 
 

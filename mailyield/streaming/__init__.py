@@ -3,5 +3,6 @@
 Sends are reported weeks late and must count all the same, so no job sets a watermark. State that
 grows with the business lives in the stored tables, not in the executors' memory. Each micro-batch
 writes under its own number, so running a job again with the same ``output`` resumes it without
-losing or doubling a row.
+losing or doubling a row. To start over, use a new ``output``: its tables and its ``checkpoints``
+folder belong together.
 """

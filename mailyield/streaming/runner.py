@@ -17,7 +17,7 @@ class Pace:
     """How a stream takes in its files.
 
     Attributes:
-        files_per_batch: the most files in one micro-batch; by default all that are waiting.
+        files_per_batch: the most files in one micro-batch; by default up to a terabyte of them.
         every: an interval such as ``"5 minutes"`` at which to keep looking for new files. By
             default the job ends once it has caught up.
     """

@@ -212,3 +212,20 @@ def test_distances_stay_exact_when_rare_verticals_share_coordinates(spark, sampl
 def test_fewer_lists_than_groups(spark, tables):
     source = tables(sends=[send(), send(dp_pub="other", vertical="Solar")])
     assert rows(jobs.list_peer_groups(spark, source), "peer_group", "distance") == [(0, 0), (1, 0)]
+
+
+def test_the_lift_is_not_misled_by_where_each_segment_is_mailed(spark, tables):
+    def mailing(dp_pub, message, delivered, rate):
+        clicks = delivered * rate // 1000
+        return send(dp_pub=dp_pub, message=message, delivered=delivered, clicks=clicks)
+
+    # DKIM gets a fifth more clicks on each list, but goes mostly to the weak one.
+    sends = [
+        mailing("weak", "DKIM", 90_000, 6),
+        mailing("weak", None, 10_000, 5),
+        mailing("strong", "DKIM", 10_000, 60),
+        mailing("strong", None, 90_000, 50),
+    ]
+    (result,) = jobs.dkim_lift(spark, tables(sends=sends)).collect()
+    assert (result.comparisons, result.click_lift) == (2, pytest.approx(1.2))
+    assert result.click_lift_low is None

@@ -8,14 +8,10 @@ import pytest
 
 from mailyield.operators.asof import latest_before
 from mailyield.operators.components import join_components
-from mailyield.operators.inventory import (
-    REPEAT_BLOCK,
-    inventory_per_id_list,
-    inventory_per_offer,
-    join_inventory,
-)
+from mailyield.operators.inventory import inventory_per_id_list, inventory_per_offer, join_inventory
 from mailyield.operators.joins import join_lookup, join_stream_lookup
 from mailyield.operators.ranking import rank_in_group
+from mailyield.operators.repeats import REPEAT_BLOCK
 from mailyield.operators.substrings import find_patterns, find_substrings
 from mailyield.sources.readers import literal_table
 from tests.comparing import in_order, rows
