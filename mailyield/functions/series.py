@@ -4,7 +4,6 @@ from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mailyield.functions import ColumnOrName, as_column
-from mailyield.functions.rates import percent_change
 
 
 def so_far(series: WindowSpec) -> WindowSpec:
@@ -32,11 +31,6 @@ def last_known(value: ColumnOrName, series: WindowSpec) -> Column:
     return F.last(value, ignorenulls=True).over(earlier(series))
 
 
-def pct_change(value: ColumnOrName, series: WindowSpec) -> Column:
-    """The percent change from the previous row, with nulls filled forward; null in the first."""
-    return percent_change(forward_fill(value, series), last_known(value, series))
-
-
 def run_number(continues: Column, series: WindowSpec) -> Column:
     """Numbers the unbroken runs of a series: a row starts a new one unless it ``continues``."""
     return F.count_if(~continues.eqNullSafe(True)).over(so_far(series))

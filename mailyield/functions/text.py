@@ -10,7 +10,7 @@ CONTENT_ID_LENGTH = 7
 
 def is_dkim(message: ColumnOrName = "message", token: str = "dkim") -> Column:
     """Whether the message marks the DKIM segment, in any letter case. A null message does not."""
-    return F.coalesce(F.lower(message).contains(token.lower()), F.lit(False))
+    return F.coalesce(as_column(message).rlike(rf"(?iu)\Q{token}\E"), F.lit(False))
 
 
 def content_id(reporting_content_id: ColumnOrName = "reporting_content_id") -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from mailyield.functions import scores
 from mailyield.functions.dates import year_month
-from mailyield.functions.rates import cto, ratio
-from mailyield.functions.series import pct_change, rolling_mean, so_far
+from mailyield.functions.rates import cto, percent_change, ratio
+from mailyield.functions.series import forward_fill, last_known, rolling_mean, so_far
 from mailyield.operators.lookups import affiliate_sends
 from mailyield.operators.totals import having, totals
 from mailyield.settings import TREND_RULES, TrendRules
@@ -52,21 +52,29 @@ def skip_first_month(trend: DataFrame) -> DataFrame:
     return numbered.where("position > 1").drop("position")
 
 
+def add_changes(trend: DataFrame) -> DataFrame:
+    """Add the ``_pct_change`` of rolling revenue, eCPM and volume from the row before.
+
+    A month without an eCPM keeps the last known one, and so shows no change.
+    """
+    series, compared, changes = affiliate_months(), {}, {}
+    for name in ("revenue", "ecpm", "delivered"):
+        compared[f"{name}_now"] = forward_fill(f"rolling_{name}", series)
+        compared[f"{name}_before"] = last_known(f"rolling_{name}", series)
+        changes[f"{name}_pct_change"] = percent_change(f"{name}_now", f"{name}_before")
+    return trend.withColumns(compared).withColumns(changes).drop(*compared)
+
+
 def score_health(trend: DataFrame) -> DataFrame:
     """Score the changes in rolling revenue, eCPM and volume, and label their total.
 
     The changes are taken after the first month is left out. An affiliate's second month therefore
     has none, scores lowest and is labelled Low.
     """
-    series = affiliate_months()
     rates = {
         "rolling_ecpm": ratio("rolling_revenue", "rolling_delivered") * 1000,
         "rolling_cto": cto("rolling_clicks", "rolling_opens"),
     }
-    changes = {
-        f"{name}_pct_change": pct_change(f"rolling_{name}", series)
-        for name in ("revenue", "ecpm", "delivered")
-    }
     points = {
         "revenue_score": scores.revenue_score("revenue_pct_change"),
         "ecpm_score": scores.ecpm_score("ecpm_pct_change"),
@@ -75,7 +83,7 @@ def score_health(trend: DataFrame) -> DataFrame:
     return (
         skip_first_month(trend)
         .withColumns(rates)
-        .withColumns(changes)
+        .transform(add_changes)
         .withColumns(points)
         .withColumn("severity_total", scores.severity_total())
         .withColumn("health_label", scores.health_label("severity_total"))
