@@ -64,3 +64,8 @@ def difference(value: ColumnOrName, baseline: ColumnOrName) -> Column:
 def percent_change(value: ColumnOrName, previous: ColumnOrName) -> Column:
     """``(value / previous - 1) * 100``."""
     return (ratio(value, previous) - 1) * 100
+
+
+def signed_log(value: ColumnOrName) -> Column:
+    """``log(1 + |value|)`` with the value's sign: it keeps the order and shrinks large values."""
+    return F.signum(value) * F.log1p(F.abs(value))

@@ -10,6 +10,11 @@ HOLDOUT_DAYS = 14
 
 
 def holdout_cut(sends: DataFrame, days: int) -> datetime | None:
-    """The moment from which sends are held back; ``None`` if no send is dated."""
+    """The moment from which sends are held back; ``None`` if no send is dated.
+
+    With 0 days it lies just after the newest send, so that nothing is held back.
+    """
     anchor = newest_send(sends)
-    return anchor and anchor - timedelta(days=days)
+    if anchor is None:
+        return None
+    return anchor - timedelta(days=days) if days else anchor + timedelta.resolution

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyield.functions.dates import moment
+from mailyield.functions.rates import signed_log
 from mailyield.models.holdout import holdout_cut
 from mailyield.operators.flags import is_losing
 from mailyield.operators.totals import LOSS_MEASURES, sums, totals
@@ -67,12 +68,13 @@ def offer_examples(
 def _features(days: int) -> list[Column]:
     """Activity, volume, cost and eCPM over a look-back, on scales that tame the largest offers."""
     earned = [F.try_divide(f"revenue_{n}", f"delivered_{n}") * 1000 for n in (days, RUNNING_DAYS)]
-    return [
-        F.asinh(f"drops_{days}"),
-        F.asinh(f"delivered_{days}"),
-        F.asinh(F.col(f"opportunity_cost_{days}") / 1000),
-        F.asinh(F.coalesce(*earned, F.lit(1))),
+    values = [
+        F.col(f"drops_{days}"),
+        F.col(f"delivered_{days}"),
+        F.col(f"opportunity_cost_{days}") / 1000,
+        F.coalesce(*earned, F.lit(1)),
     ]
+    return [signed_log(value) for value in values]
 
 
 def score_risk(examples: DataFrame) -> DataFrame:
@@ -94,13 +96,20 @@ def score_risk(examples: DataFrame) -> DataFrame:
 
 
 def offer_loss_early_warning(
-    spark: SparkSession, source: Source, *, rules: LossRules = REVIEW_RULES, past_windows: int = 12
+    spark: SparkSession,
+    source: Source,
+    *,
+    rules: LossRules = REVIEW_RULES,
+    past_windows: int = 12,
+    live: bool = False,
 ) -> DataFrame:
     """Predict which running offers will meet the 14-day loss limits two weeks on.
 
-    The prediction is made as of one window before the newest send, from earlier sends alone, so
-    ``lost`` shows beside each ``risk`` how it turned out. Payout types play no part.
+    By default the prediction is made as of one window before the newest send, from earlier sends
+    alone, so that ``lost`` shows beside each ``risk`` how it turned out. With ``live`` it is made
+    from the whole log and has no outcome yet. Payout types play no part.
     """
     sends = load(spark, source, SENDS)
-    cut = holdout_cut(sends, min(rules.windows))
-    return score_risk(offer_examples(sends, cut, rules, past_windows))
+    cut = holdout_cut(sends, 0 if live else min(rules.windows))
+    risks = score_risk(offer_examples(sends, cut, rules, past_windows))
+    return risks.drop("lost") if live else risks

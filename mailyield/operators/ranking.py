@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailyield.functions.rates import signed_log
 from mailyield.functions.series import earlier
 from mailyield.operators.joins import join_lookup
 
-# Values are ranked in bands, this many for each factor of e.
+# Values are ranked in bands, this many for each factor of e above the smallest scale.
 _BANDS_PER_FACTOR = 256
+_SMALLEST_SCALE = 1e-6
 
 
 def top_per_group(
@@ -29,8 +31,7 @@ def rank_in_group(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
     No task sorts a whole group. Equal values are counted together, the distinct values are ranked
     within narrow bands, and only the bands' counts are added up per group.
     """
-    number = F.col(value)
-    band = F.floor(F.signum(number) * F.log1p(F.abs(number) * 1e6) * _BANDS_PER_FACTOR)
+    band = F.floor(signed_log(F.col(value) / _SMALLEST_SCALE) * _BANDS_PER_FACTOR)
     values = rows.groupBy(*group, value).agg(F.count("*").alias("ties")).withColumn("band", band)
 
     by_group = Window.partitionBy(*group)

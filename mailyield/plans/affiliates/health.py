@@ -148,7 +148,7 @@ def affiliate_monthly_trend(
     if overrides is None:
         own_ids = load(spark, source, AFFILIATE_OVERRIDES)
     else:
-        own_ids = literal_table(spark, overrides.items(), AFFILIATE_OVERRIDES.schema.toDDL())
+        own_ids = literal_table(spark, overrides.items(), AFFILIATE_OVERRIDES.schema)
     path = files.join(output_folder(spark, output), "affiliate_monthly")
     return write_table(monthly_trend(sends, own_ids, rules), path, output_format)
 

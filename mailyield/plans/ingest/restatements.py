@@ -8,7 +8,7 @@ from mailyield.operators.joins import join_lookup, union_all
 from mailyield.operators.totals import as_measure, having, total, with_drops
 from mailyield.operators.trailing import with_send_date
 from mailyield.sources.exports import EXPORT_PREFIX, Downloads, good_lines
-from mailyield.sources.readers import Source, literal_table, load
+from mailyield.sources.readers import Source, empty_table, load
 from mailyield.sources.schemas import OFFERS, SENDS
 from mailyield.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ def compare_newest_exports(spark: SparkSession, downloads: Downloads) -> DataFra
     """``compare_exports`` for the two newest exports; no rows if there are fewer."""
     names = list(downloads.numbered().values())
     if len(names) < 2:
-        nothing = literal_table(spark, [], SENDS.schema.toDDL())
+        nothing = empty_table(spark, SENDS.schema)
         return compare_exports(nothing, nothing)
     new, old = (good_lines(downloads.lines(name)) for name in names[:2])
     return compare_exports(old, new)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mailyield.functions.cells import cell_value, is_bad, is_empty
 from mailyield.sources import files
-from mailyield.sources.readers import Source, as_folder, conform, load
+from mailyield.sources.readers import Source, as_folder, conform, load, read_raw
 from mailyield.sources.schemas import SEND_EXPORTS, SENDS, TEXT
 
 EXPORT_PREFIX = "send_log"
@@ -59,9 +59,8 @@ class Downloads:
         """The lines of one file."""
         if self._landed is not None:
             return self._landed.where(F.col("file_name") == file_name)
-        # Checking every part's header makes a part with other columns fail instead of shift.
-        options = {"enforceSchema": "false", **replace(self._folder, format="csv").reader_options()}
-        raw = self._spark.read.options(**options).csv(files.join(self._folder.path, file_name))
+        path = files.join(self._folder.path, file_name)
+        raw = read_raw(self._spark, replace(self._folder, format="csv"), path)
         placed = raw.withColumns(
             {"line_id": F.monotonically_increasing_id() + 1, "file_name": F.lit(file_name)}
         )

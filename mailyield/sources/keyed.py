@@ -3,7 +3,7 @@
 Each step writes a folder of its own and leaves earlier ones alone, so a step that fails halfway can
 simply be run again. Most steps store only their changed rows. Every ``SNAPSHOT_EVERY`` steps the
 whole table is stored, which bounds what a reader has to merge. Folders older than the last but one
-snapshot are never read again and may be expired by the storage's retention rule.
+snapshot are never read again and may be removed.
 """
 
 import re
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailyield.sources import files
+from mailyield.sources.readers import empty_table
 from mailyield.sources.writers import read_table
 
 SNAPSHOT_EVERY = 10
@@ -78,7 +79,7 @@ class KeyedTable:
 
     def _merge(self, steps: dict[int, DataFrame]) -> DataFrame:
         if not steps:
-            return self.spark.read.schema(self.schema).parquet().limit(0)
+            return empty_table(self.spark, self.schema)
         if len(steps) == 1:
             return next(iter(steps.values()))
         stamped = [rows.withColumn("_step", F.lit(step)) for step, rows in steps.items()]

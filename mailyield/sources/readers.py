@@ -52,11 +52,6 @@ class Folder:
         """Where this table lies."""
         return self.paths.get(table.name) or files.join(self.path, f"{table.name}.{self.format}")
 
-    def reader_options(self) -> dict[str, str]:
-        """Options under which text formats deliver every cell as text, so no type is guessed."""
-        dialects = {"csv": CSV_DIALECT, "json": {"primitivesAsString": "true"}}
-        return {**dialects.get(self.format, {}), **self.options}
-
 
 # A plain path stands for a folder of Parquet tables with the declared column names.
 Source = Folder | str
@@ -67,6 +62,24 @@ def as_folder(source: Source) -> Folder:
     return source if isinstance(source, Folder) else Folder(str(source))
 
 
+def _reader_options(spark: SparkSession, folder: Folder, path: str) -> dict[str, str]:
+    """Options under which text formats deliver every cell as text, so that no type is guessed."""
+    options = {}
+    if folder.format == "json":
+        options["primitivesAsString"] = "true"
+    elif folder.format == "csv":
+        options |= CSV_DIALECT
+        if not files.is_file(spark, path):
+            # Spark lays all parts out like the first; this makes one with other headers fail.
+            options["enforceSchema"] = "false"
+    return options | dict(folder.options)
+
+
+def read_raw(spark: SparkSession, folder: Folder, path: str) -> DataFrame:
+    """A file or a folder of parts, with the columns that it happens to have."""
+    return spark.read.load(path, folder.format, **_reader_options(spark, folder, path))
+
+
 def load(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     """The table with its declared columns and types, and its date partition if it has one.
 
@@ -74,8 +87,7 @@ def load(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     the job that reads it; exports that may be damaged go through ``sources.exports`` instead.
     """
     folder = as_folder(source)
-    raw = spark.read.load(folder.path_of(table), folder.format, **folder.reader_options())
-    return conform(raw, table, folder)
+    return conform(read_raw(spark, folder, folder.path_of(table)), table, folder)
 
 
 def load_all(spark: SparkSession, source: Source, *tables: Table) -> list[DataFrame]:
@@ -88,11 +100,10 @@ def load_stream(
 ) -> DataFrame:
     """The table as a stream of arriving files, laid out like those that are already there."""
     folder = as_folder(source)
-    path, options = folder.path_of(table), folder.reader_options()
-    if files.exists(spark, path) and not files.list_names(spark, path):
-        layout = table.schema
-    else:
-        layout = spark.read.load(path, folder.format, **options).schema
+    path = folder.path_of(table)
+    options = _reader_options(spark, folder, path)
+    awaits_first_file = files.exists(spark, path) and not files.list_names(spark, path)
+    layout = table.schema if awaits_first_file else read_raw(spark, folder, path).schema
     if files.is_file(spark, path):
         # A file stream watches a folder or a pattern, so name the single file as a pattern.
         parent, slash, name = path.rpartition("/")
@@ -104,13 +115,20 @@ def load_stream(
     return conform(spark.readStream.load(path, folder.format, layout, **options), table, folder)
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def literal_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few settings or results as a table whose size Spark knows."""
-    layout = StructType.fromDDL(schema)
+    layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(layout.fieldNames(), row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows, which the optimizer removes from the plans it is part of."""
+    return literal_table(spark, [], schema)
+
+
 def conform(raw: DataFrame, table: Table, folder: Folder) -> DataFrame:
     """Rename, check, select and convert the columns of a table as it was read."""
     renames = folder.headers.get(table.name, {})
@@ -127,6 +145,7 @@ def conform(raw: DataFrame, table: Table, folder: Folder) -> DataFrame:
 
 
 def _convert(found: StructField, wanted: DataType, folder: Folder) -> Column:
+    """The column in its declared type. NaN is a missing value; any other misfit is an error."""
     value = F.col("`" + found.name.replace("`", "``") + "`")
     if found.dataType == wanted:
         return value
@@ -134,7 +153,7 @@ def _convert(found: StructField, wanted: DataType, folder: Folder) -> Column:
     if is_float:
         value = nan_to_null(value)
     elif found.dataType == TEXT:
-        value = F.when(~F.lower(value).isin("", "nan"), value)
+        value = F.when(~value.isin("", "NaN", "nan"), value)
 
     # Spreadsheets hand ids over as floats: "12.0" is 12, and 12345678 is not "1.2345678E7".
     number = value.try_cast("decimal(38,10)")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mailyield.sources import files
-from mailyield.sources.readers import CSV_DIALECT
+from mailyield.sources.readers import CSV_DIALECT, empty_table
 
 # Options under which text formats keep white space, null columns and microseconds.
 _EXACT_MOMENTS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -34,11 +34,13 @@ def read_table(
     spark: SparkSession, path: str, schema: StructType | str, format: str = "parquet"
 ) -> DataFrame:
     """A table that this library wrote; it has no rows if nothing was written yet."""
+    if not files.exists(spark, path):
+        return empty_table(spark, schema)
     reader = spark.read.options(**_FORMAT_OPTIONS.get(format, {}))
     if format == "csv":
         # By default a quoted empty string would be read as null, like an empty cell.
         reader = reader.option("nullValue", "\0")
-    return reader.load([path] if files.exists(spark, path) else [], format, schema)
+    return reader.load(path, format, schema)
 
 
 def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
@@ -67,5 +69,5 @@ def replace_dates(rows: DataFrame, path: str, column: str, sizes: Mapping[date,
     overwrite_partitions(rows, path, column)
 
     emptied = {f"{column}={day}" for day, size in sizes.items() if size == 0}
-    for partition in emptied and emptied.intersection(files.list_names(spark, path)):
+    for partition in emptied.intersection(files.list_names(spark, path)):
         write_table(rows.drop(column).limit(0), files.join(path, partition))

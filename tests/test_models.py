@@ -147,6 +147,17 @@ def test_without_past_losses_every_offer_gets_the_same_low_risk(spark, tables):
     assert rows(result) == [(1, 2, 0.25, True), (2, 2, 0.25, False)]
 
 
+def test_live_warnings_use_the_newest_send_and_bear_huge_losses(spark, tables):
+    sends = [send(offer_id=3)]
+    for age in range(1, 100, 7):
+        sends += [loss(send_ts=ago(age), opportunity_cost=-(10**13))]
+        sends += [send(send_ts=ago(age), offer_id=2)]
+    result = jobs.offer_loss_early_warning(spark, tables(sends=sends), live=True)
+    risks = dict(rows(result, "offer_id", "risk"))
+    assert result.columns == ["offer_id", "prior_drops", "risk"]
+    assert risks[1] > 0.9 and risks[2] < 0.1 and risks[3] < 0.5
+
+
 def untried_and_later_pairs(source: str) -> tuple[set, set]:
     sends = read_sends(source).dropna(subset=["send_ts", "dp_pub", "offer_id"])
     earlier, later = sends[sends.send_ts < CUT], sends[sends.send_ts >= CUT]

@@ -80,6 +80,13 @@ def test_text_that_does_not_fit_its_type_is_an_error(spark, configured, tmp_path
         load(spark, Folder(str(tmp_path), "csv"), SENDS).collect()
 
 
+def test_a_csv_part_with_its_columns_in_another_order_is_an_error(spark, tmp_path):
+    write_csv(tmp_path / "accounts.csv" / "a.csv", [account()])
+    write_csv(tmp_path / "accounts.csv" / "b.csv", [dict(reversed(account().items()))])
+    with pytest.raises(Exception, match="header does not conform"):
+        load(spark, Folder(str(tmp_path), "csv"), ACCOUNTS).collect()
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     pq.write_table(pa.Table.from_pylist([offer()]), tmp_path / "offers.parquet")
     with pytest.raises(MissingColumnsError, match="advertiser_name"):
@@ -104,7 +111,8 @@ def test_a_csv_download_is_read_by_header_into_log_and_quarantine(spark, tmp_pat
         send(message="", send_ts="2023-02-30", clicks="1e5"),
         send(message="", revenue=""),
     ]
-    write_csv(tmp_path / "send_log (3).csv", [dict(reversed(line.items())) for line in lines])
+    reordered = [{"": "unnamed", **dict(reversed(line.items()))} for line in lines]
+    write_csv(tmp_path / "send_log (3).csv", reordered)
     log = jobs.latest_export_load(spark, tmp_path, output)
 
     assert rows(log, "line_id", "send_ts", "offer_id", "message", "revenue") == [

@@ -1,6 +1,8 @@
 """Streams end with the same tables however their input is batched, ordered or interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -29,7 +31,10 @@ STREAMS = {
 
 
 def arrive(source: str, table: str, number: int, records: list[dict]) -> None:
-    write_rows(Path(source, f"{table}.parquet", f"part-{number}.parquet"), table, records)
+    """Add a file to a table, under a hidden name until it is complete."""
+    hidden = Path(source, f"{table}.parquet", ".arriving")
+    write_rows(hidden, table, records)
+    hidden.rename(hidden.with_name(f"part-{number}.parquet"))
 
 
 def in_arrivals(table: str) -> tuple[dict, list[list[dict]]]:
@@ -100,3 +105,25 @@ def test_a_stream_can_start_before_the_first_file(spark, tmp_path, output):
     assert jobs.stream_send_ingest(spark, str(tmp_path), output).isEmpty()
     arrive(str(tmp_path), "sends", 0, [send()])
     assert rows(jobs.stream_send_ingest(spark, str(tmp_path), output), "drops") == [(1,)]
+
+
+def test_a_stream_with_an_interval_keeps_taking_files_until_it_is_stopped(spark, tables, output):
+    source = tables(sends=[send()])
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while not Path(output, "checkpoints/live_creative_flights/commits", str(number)).exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(every="1 second")
+        running = pool.submit(jobs.stream_creative_flights, spark, source, output, pace=pace)
+        try:
+            wait_for_batch(0)
+            arrive(source, "sends", 1, [send()])
+            wait_for_batch(1)
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    assert rows(running.result(), "drops") == [(2,)]
