@@ -1,7 +1,9 @@
 """Looking at physical plans for steps that would not survive a large input."""
 
 import io
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -13,26 +15,26 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """The physical plan; after the frame was collected, as adaptive execution left it."""
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain(mode)
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+    return printed.getvalue()
 
 
-def run_with_checked_plans(job, *arguments) -> DataFrame:
-    """Run a job, and check the plans of its result and of every table that it writes.
-
-    None may pair all rows, call Python row by row, or send more than partial totals to one task.
-    """
-    plans, create_writer = [], DataFrameWriter.__init__
+@contextmanager
+def written_frames() -> Iterator[list[DataFrame]]:
+    """A list that receives every frame that is written within the block."""
+    frames, create_writer = [], DataFrameWriter.__init__
 
     def recording(writer, frame):
-        plans.append(plan_of(frame))
+        frames.append(frame)
         create_writer(writer, frame)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "__init__", recording)
-        result = job(*arguments)
-    for plan in [*plans, plan_of(result)]:
-        assert not any(step in plan for step in UNSCALABLE_STEPS), plan
-        lines = plan.splitlines()
-        for line, child in zip(lines, lines[1:], strict=False):
-            assert "Exchange SinglePartition" not in line or "[partial_" in child, plan
-    return result
+        yield frames
+
+
+def assert_scalable(frame: DataFrame) -> None:
+    """No step pairs all rows, calls Python row by row, or sends one task more than partial sums."""
+    plan = plan_of(frame)
+    assert not any(step in plan for step in UNSCALABLE_STEPS), plan
+    for step, child in pairwise(plan.splitlines()):
+        assert "Exchange SinglePartition" not in step or "[partial_" in child, plan

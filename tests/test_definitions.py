@@ -1,34 +1,91 @@
-"""Every job returns what its SQL statement says, and copes with tables that hold nothing."""
+"""Every job returns what its SQL statement says, copes with empty tables, and has sound plans."""
+
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
 
 import pytest
+from pyspark.sql import DataFrame
 
 from mailyield.definitions import definition, has_definition
 from mailyield.jobs import JOBS
 from mailyield.sources.exports import NoExportError
 from tests.comparing import assert_matches_sql
-from tests.explaining import run_with_checked_plans
+from tests.explaining import assert_scalable, written_frames
 
 DEFINED = [name for name in JOBS if has_definition(name)]
 NEED_AN_EXPORT = ["latest_export_load", "daily_review_run"]
 
 
+@dataclass
+class Run:
+    """The jobs' results on one folder of tables, and all that they wrote on the way."""
+
+    source: str
+    results: dict[str, Future]
+    written: list[DataFrame]
+
+
+@pytest.fixture(scope="module")
+def run_jobs(request, spark):
+    """Runs the jobs of the selected tests side by side; on small tables each alone mostly waits."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = {item.callspec.params["name"] for item in selected if hasattr(item, "callspec")}
+
+    def run_one(name, source):
+        result = JOBS[name](spark, source)
+        result.collect()
+        return result
+
+    def run_all(source):
+        with written_frames() as written, ThreadPoolExecutor(5) as pool:
+            results = {name: pool.submit(run_one, name, source) for name in sorted(names or JOBS)}
+        return Run(source, results, written)
+
+    return run_all
+
+
+@pytest.fixture(scope="module")
+def on_awkward(run_jobs, awkward):
+    return run_jobs(awkward)
+
+
+@pytest.fixture(scope="module")
+def on_sample(run_jobs, small_sample):
+    return run_jobs(small_sample)
+
+
+@pytest.fixture(scope="module")
+def on_empty(run_jobs, empty):
+    return run_jobs(empty)
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_statement_on_awkward_tables(spark, awkward, name):
-    assert assert_matches_sql(JOBS[name](spark, awkward), awkward, definition(name)) > 0
+def test_job_matches_its_statement_on_awkward_tables(on_awkward, name):
+    result = on_awkward.results[name].result()
+    assert assert_matches_sql(result, on_awkward.source, definition(name)) > 0
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_statement_on_the_sample(spark, small_sample, name):
-    result = run_with_checked_plans(JOBS[name], spark, small_sample)
-    assert_matches_sql(result, small_sample, definition(name))
+def test_job_matches_its_statement_on_the_sample(on_sample, name):
+    assert_matches_sql(on_sample.results[name].result(), on_sample.source, definition(name))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_plan_of_the_result(on_sample, name):
+    assert_scalable(on_sample.results[name].result())
+
+
+def test_plans_of_all_written_tables(on_sample):
+    for frame in on_sample.written:
+        assert_scalable(frame)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_AN_EXPORT])
-def test_empty_tables_give_no_rows(spark, empty, name):
-    assert JOBS[name](spark, empty).collect() == []
+def test_empty_tables_give_no_rows(on_empty, name):
+    assert on_empty.results[name].result().collect() == []
 
 
 @pytest.mark.parametrize("name", NEED_AN_EXPORT)
-def test_job_fails_without_an_export(spark, empty, name):
+def test_job_fails_without_an_export(on_empty, name):
     with pytest.raises(NoExportError):
-        JOBS[name](spark, empty)
+        on_empty.results[name].result()

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from mailyield import jobs
-from mailyield.definitions import definition, has_definition
+from mailyield.definitions import definition
 from mailyield.operators.joins import join_lookup
 from mailyield.operators.ranking import top_per_group
 from mailyield.operators.trailing import with_send_date
@@ -13,7 +13,7 @@ from mailyield.sources import writers
 from mailyield.sources.readers import Folder, load
 from mailyield.sources.schemas import SENDS
 from tests.comparing import assert_matches_sql
-from tests.explaining import plan_of, run_with_checked_plans
+from tests.explaining import assert_scalable, plan_of, written_frames
 
 # Thresholds scaled down to the tests' sizes, and no table small enough to broadcast.
 AS_IF_LARGE = {
@@ -25,9 +25,11 @@ AS_IF_LARGE = {
 }
 
 
-@pytest.mark.parametrize("name", [name for name in jobs.JOBS if not has_definition(name)])
-def test_plans_of_the_jobs_without_a_statement(spark, small_sample, name):
-    assert run_with_checked_plans(jobs.JOBS[name], spark, small_sample).count() > 0
+def test_the_plan_check_sees_what_is_written_and_objects_to_a_global_window(spark, output):
+    with written_frames() as written:
+        writers.write_table(spark.range(9).selectExpr("rank() OVER (ORDER BY -id) AS r"), output)
+    with pytest.raises(AssertionError):
+        assert_scalable(*written)
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
