@@ -6,6 +6,7 @@ the report row, so that the conflict is seen rather than settled silently.
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ CANCELED = "Canceled"
 PRIMARY = "PRIMARY"
 
 OFFER_ATTRIBUTES = tuple(name for name in OFFERS.columns if name != "offer_id")
+MAX_INLINE_OVERRIDES = 16
 
 
 def is_active() -> Column:
@@ -78,13 +80,20 @@ def join_campaign_rep(planned_sends: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def override_affiliates(sends: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Give the lists named in ``overrides`` their own ``affiliate_id``."""
-    own_ids = overrides.select("dp_pub", F.col("affiliate_id").alias("own_id"))
-    return (
-        join_lookup(sends, own_ids, ["dp_pub"])
-        .withColumn("affiliate_id", F.coalesce("own_id", "affiliate_id"))
-        .drop("own_id")
-    )
+    """Give the lists named in ``overrides``, each at most once, their own ``affiliate_id``.
+
+    The usual handful of overrides becomes an expression, so the whole log goes through no join.
+    """
+    own_ids = having(overrides, "dp_pub").select("dp_pub", F.col("affiliate_id").alias("own_id"))
+    listed = own_ids.take(MAX_INLINE_OVERRIDES + 1)
+    if not listed:
+        return sends
+    if len(listed) <= MAX_INLINE_OVERRIDES:
+        by_list = F.create_map(*map(F.lit, chain(*listed)))
+        sends = sends.withColumn("own_id", F.try_element_at(by_list, "dp_pub"))
+    else:
+        sends = join_lookup(sends, own_ids, ["dp_pub"])
+    return sends.withColumn("affiliate_id", F.coalesce("own_id", "affiliate_id")).drop("own_id")
 
 
 def affiliate_sends(sends: DataFrame, overrides: DataFrame, since: date) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stopping a job in the middle, as a lost machine would."""
+"""Stopping a job in the middle, or taking its shuffle data away, as a lost machine would."""
 
 from contextlib import contextmanager
 from itertools import count
@@ -23,3 +23,9 @@ def stopped_at(owner: object, name: str, call: int = 1, *, after: bool = False):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=MESSAGE):
         patch.setattr(owner, name, failing)
         yield
+
+
+def lose_shuffle_output(spark) -> None:
+    """Tell Spark that everything its executor has shuffled so far is gone."""
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())

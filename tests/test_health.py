@@ -2,11 +2,14 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from mailyield.jobs import (
     affiliate_current_health,
     affiliate_health_report,
     affiliate_monthly_trend,
 )
+from mailyield.operators.lookups import MAX_INLINE_OVERRIDES
 from mailyield.settings import TrendRules
 from tests.comparing import rows, stored_in_order
 from tests.tables import send
@@ -76,3 +79,12 @@ def test_cut_off_overrides_and_rolling_length_are_settings(spark, tables):
         ("a", 5, 40),
         ("b", 3, 7),
     ]
+
+
+@pytest.mark.parametrize("count", [0, MAX_INLINE_OVERRIDES, MAX_INLINE_OVERRIDES + 5])
+def test_any_number_of_overrides_is_applied(spark, tables, count):
+    sends = [send(dp_pub=f"list {n}") for n in range(count + 1)] + [send(dp_pub=None)]
+    overrides = {f"list {n}": f"own {n}" for n in range(count)}
+    trend = affiliate_monthly_trend(spark, tables(sends=sends), overrides=overrides)
+    expected = dict.fromkeys(overrides.values(), 50) | {"a": 100}
+    assert dict(rows(trend, "affiliate_id", "revenue")) == expected

@@ -14,6 +14,7 @@ from mailyield.sources.readers import Folder, load
 from mailyield.sources.schemas import SENDS
 from tests.comparing import assert_matches_sql
 from tests.explaining import assert_scalable, plan_of, written_frames
+from tests.faults import lose_shuffle_output
 
 # Thresholds scaled down to the tests' sizes, and no table small enough to broadcast.
 AS_IF_LARGE = {
@@ -51,6 +52,14 @@ def test_a_large_date_is_written_by_several_tasks(spark, configured, output, mon
     assert stored.count() == 100_000 and len(stored.inputFiles()) > 1
 
 
+@pytest.mark.parametrize("name", ["creative_underperformers", "affiliate_identity_groups"])
+def test_results_are_rebuilt_after_an_executors_shuffle_output_is_lost(spark, awkward, name):
+    result = jobs.JOBS[name](spark, awkward)
+    result.collect()
+    lose_shuffle_output(spark)
+    assert_matches_sql(result, awkward, definition(name))
+
+
 def test_first_rows_of_a_group_are_picked_before_the_shuffle(spark, awkward):
     top = top_per_group(load(spark, awkward, SENDS), ["dp_pub"], ["revenue"], 3, "position")
     for frame in (top, jobs.creative_fatigue(spark, awkward)):
