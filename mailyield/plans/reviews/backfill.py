@@ -24,7 +24,7 @@ from mailyield.sources.schemas import OFFERS, SENDS
 from mailyield.sources.scratch import materialize, output_folder
 from mailyield.sources.writers import replace_dates, rows_per_date
 
-_SERIES = ("window_days", "offer_id")
+_SERIES = ("offer_id", "window_days")
 _CUMULATED = ("drops", "opportunity_cost")
 
 
@@ -75,7 +75,7 @@ def by_report_date(spans: DataFrame) -> DataFrame:
         spans.withColumn("ecpm", ecpm())
         .withColumn("offset", F.explode(offsets))
         .withColumn("report_date", F.date_add("first_date", "offset"))
-        .select("report_date", *_SERIES, *LOSS_MEASURES, "ecpm")
+        .select("report_date", "window_days", "offer_id", *LOSS_MEASURES, "ecpm")
     )
 
 

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from mailyield.functions.cells import cell_value, is_bad, is_empty
 from mailyield.sources import files
+from mailyield.sources.large_csv import read_large_csv
 from mailyield.sources.readers import Source, as_folder, conform, load, read_raw
 from mailyield.sources.schemas import SEND_EXPORTS, SENDS, TEXT
 
 EXPORT_PREFIX = "send_log"
+# A larger file in the usual dialect is read by many tasks.
+SINGLE_TASK_BYTES = 256 * 2**20
 
 
 class NoExportError(FileNotFoundError):
@@ -59,12 +62,20 @@ class Downloads:
         """The lines of one file."""
         if self._landed is not None:
             return self._landed.where(F.col("file_name") == file_name)
-        path = files.join(self._folder.path, file_name)
+        raw = self._read_csv(files.join(self._folder.path, file_name))
+        return conform(raw.withColumn("file_name", F.lit(file_name)), SEND_EXPORTS, self._folder)
+
+    def _read_csv(self, path: str) -> DataFrame:
+        """A download under its own headers, with a ``line_id``.
+
+        That is the line's position in a single file, and merely unique across a folder of parts.
+        """
         raw = read_raw(self._spark, replace(self._folder, format="csv"), path)
-        placed = raw.withColumns(
-            {"line_id": F.monotonically_increasing_id() + 1, "file_name": F.lit(file_name)}
-        )
-        return conform(placed, SEND_EXPORTS, self._folder)
+        if files.size(self._spark, path) > SINGLE_TASK_BYTES and not self._folder.options:
+            in_blocks = read_large_csv(self._spark, path, raw.schema)
+            if in_blocks is not None:
+                return in_blocks
+        return raw.withColumn("line_id", F.monotonically_increasing_id() + 1)
 
     def all_lines(self) -> DataFrame:
         """The lines of all files."""

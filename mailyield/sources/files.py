@@ -38,6 +38,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes; 0 for a folder."""
+    system, location = _resolve(spark, path)
+    status = system.getFileStatus(location)
+    return status.getLen() if status.isFile() else 0
+
+
 def modified_at(spark: SparkSession, path: str) -> int:
     """When the file was last written, in milliseconds since the epoch."""
     system, location = _resolve(spark, path)

@@ -1,0 +1,82 @@
+"""Reading one large CSV file on many tasks although its cells hold line breaks.
+
+Spark gives such a file to a single task, because a task that starts in the middle cannot tell
+whether it is inside a quoted cell. But that only depends on whether the number of quotes before it
+is odd. So each block of the file numbers its records for both cases, and the blocks' quote counts
+then settle which numbering applies.
+"""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from mailyield.functions.series import earlier, so_far
+from mailyield.operators.joins import join_lookup
+from mailyield.sources.readers import CSV_DIALECT, literal_table
+from mailyield.sources.scratch import materialize
+
+# A line of complete cells followed by a quoted one that is still open.
+_OPENS_A_CELL = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",]*+),)*+"(?:[^"]++|"")*+\z'
+
+
+def read_large_csv(spark: SparkSession, path: str, layout: StructType) -> DataFrame | None:
+    """The records after the header, with their position from 1 as ``line_id``.
+
+    Returns ``None`` if a stray quote in an unquoted cell makes the count of quotes meaningless.
+    """
+    lines = materialize(_numbered_both_ways(spark, path))
+    blocks = lines.groupBy("block").agg(F.sum("odd"), F.max("if_outside"), F.max("if_inside"))
+    starts = literal_table(
+        spark, _block_starts(blocks.collect()), "block bigint, inside int, records bigint"
+    )
+    lines = join_lookup(lines, starts, ["block"]).selectExpr(
+        "*",
+        "records + if(inside = 0, if_outside, if_inside) - 1 AS line_id",
+        "flipped = inside AS starts_record",
+    )
+    left_open = lines.where("starts_record AND odd = 1")
+    if not left_open.where(~F.col("value").rlike(_OPENS_A_CELL)).isEmpty():
+        return None
+
+    is_whole = F.expr("starts_record AND odd = 0")
+    parts = F.sort_array(F.collect_list(F.struct("block", "position", "value")))["value"]
+    rejoined = lines.where(~is_whole).groupBy("line_id").agg(F.array_join(parts, "\n"))
+    records = lines.where(is_whole & F.col("is_filled")).select("line_id", "value").union(rejoined)
+    cells = F.from_csv(F.regexp_replace("value", r"\r\z", ""), layout.toDDL(), CSV_DIALECT)
+    # Behind a generator a record is parsed once, and not again by every filter on one of its cells.
+    return records.where("line_id > 0").select(F.inline(F.array(cells)), "line_id")
+
+
+def _numbered_both_ways(spark: SparkSession, path: str) -> DataFrame:
+    """The file's lines, each with the number of records that its block has begun up to it.
+
+    ``if_outside`` holds if the block starts outside a quoted cell, and ``if_inside`` otherwise.
+    """
+    in_block = Window.partitionBy("block").orderBy("position")
+    begun = {
+        name: F.count_if(F.col("is_filled") & (F.col("flipped") == inside)).over(so_far(in_block))
+        for inside, name in enumerate(["if_outside", "if_inside"])
+    }
+    return (
+        spark.read.text(path, lineSep="\n")
+        .select(
+            "value",
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+            (F.regexp_count("value", F.lit('"')) % 2).alias("odd"),
+            (~F.col("value").isin("", "\r")).alias("is_filled"),
+        )
+        .withColumn("flipped", F.zeroifnull(F.sum("odd").over(earlier(in_block))) % 2)
+        .withColumns(begun)
+    )
+
+
+def _block_starts(blocks: list[Row]) -> Iterator[tuple[int, int, int]]:
+    """Per block, whether it starts inside a quoted cell and how many records began before it."""
+    inside = records = 0
+    for block, odd_lines, *begun in sorted(blocks):
+        yield block, inside, records
+        records += begun[inside]
+        inside = (inside + odd_lines) % 2

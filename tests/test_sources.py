@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from mailyield import cli, jobs
+from mailyield.sources import exports
 from mailyield.sources.exports import Downloads, NoExportError
 from mailyield.sources.readers import Folder, MissingColumnsError, load
 from mailyield.sources.schemas import ACCOUNTS, OFFERS, PLANNED_SENDS, SENDS
@@ -126,6 +128,43 @@ def test_a_csv_download_is_read_by_header_into_log_and_quarantine(spark, tmp_pat
     assert rows(findings, "column_name", "first_bad_line") == [("clicks", 2), ("send_ts", 2)]
 
 
+@pytest.fixture
+def in_small_blocks(configured, monkeypatch):
+    """Makes every download count as large, and cuts it into blocks shorter than some cells."""
+    monkeypatch.setattr(exports, "SINGLE_TASK_BYTES", 0)
+    with configured({"spark.sql.files.maxPartitionBytes": "500"}):
+        yield
+
+
+@pytest.mark.parametrize(("line_end", "encoding"), [("\r\n", "utf-8-sig"), ("\n", "utf-8")])
+def test_a_large_download_is_read_in_blocks(spark, in_small_blocks, tmp_path, line_end, encoding):
+    chance = random.Random(1)
+    pieces = ['"', ",", "\n", "\n\n", " ", "é🌱", "\\", "word"]
+    lengths = chance.choices([0, 1, 5, 400], k=120)
+    messages = ["".join(chance.choices(pieces, k=length)) for length in lengths]
+    with (tmp_path / "send_log (1).csv").open("w", newline="", encoding=encoding) as file:
+        writer = csv.writer(file, lineterminator=line_end)
+        writer.writerow([*send(), "Text. (as `typed`)"])
+        for message in messages:
+            writer.writerow([*send().values(), message])
+            file.write(chance.choice(["", "", line_end]))
+
+    folder = Folder(str(tmp_path), headers={"send_exports": {"Text. (as `typed`)": "message"}})
+    lines = Downloads(spark, folder).lines("send_log (1).csv")
+    assert not any(path.endswith(".csv") for path in lines.inputFiles())
+    expected = [(number, "10", text or None) for number, text in enumerate(messages, start=1)]
+    assert rows(lines, "line_id", "opportunity_cost", "message") == expected
+
+
+def test_a_stray_quote_in_a_large_download_loses_no_line(spark, in_small_blocks, tmp_path):
+    messages = ['a 5" screen', "plain", 'a 7" screen']
+    lines = [[*send(), "message"], *([*send().values(), message] for message in messages)]
+    text = "\n".join(",".join(map(str, cells)) for cells in lines)
+    (tmp_path / "send_log (1).csv").write_text(text)
+    log = jobs.latest_export_load(spark, tmp_path)
+    assert rows(log, "line_id", "message") == list(enumerate(messages, start=1))
+
+
 def test_a_download_without_a_column_fails(spark, tmp_path):
     write_csv(tmp_path / "send_log (1).csv", [send()])
     with pytest.raises(MissingColumnsError, match="message"):

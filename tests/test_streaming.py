@@ -70,6 +70,9 @@ def test_stored_and_undated_sends_together_are_the_input(spark, tables, output):
     content, parts = in_arrivals("sends")
     source = tables(**content)
     jobs.stream_send_ingest(spark, source, output)
+    # As if the job had stopped after writing its batch, but before noting it as done.
+    for note in Path(output).glob("checkpoints/*/commits/*"):
+        note.unlink()
     for number in (1, 2, 3):
         arrive(source, "sends", number, parts[number])
     jobs.stream_send_ingest(spark, source, output, pace=Pace(files_per_batch=2))
