@@ -6,9 +6,7 @@ cell must also match its pattern as a whole. No cell raises an error.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, LongType, StringType, TimestampNTZType
-
-from mailyield.functions import ColumnOrName, as_column
+from pyspark.sql.types import DataType, DecimalType, LongType, TimestampNTZType
 
 # The forms that exported timestamps, whole numbers and money may take.
 CELL_PATTERNS = {
@@ -18,26 +16,22 @@ CELL_PATTERNS = {
 }
 
 
-def is_empty(cell: ColumnOrName) -> Column:
+def is_empty(column: str) -> Column:
     """Whether the cell is null or the empty string."""
-    cell = as_column(cell)
-    return cell.isNull() | (cell == "")
+    return F.expr(f"coalesce(`{column}`, '') = ''")
 
 
-def is_bad(cell: ColumnOrName, data_type: DataType) -> Column:
+def is_bad(column: str, data_type: DataType) -> Column:
     """Whether the cell is filled but is no value of this type. Never null."""
-    cell = as_column(cell)
-    fits = cell.rlike(rf"\A{CELL_PATTERNS[type(data_type)]}\z")
+    fits = rf"`{column}` RLIKE r'\A{CELL_PATTERNS[type(data_type)]}\z'"
     if isinstance(data_type, TimestampNTZType):
-        fits &= cell.try_cast(data_type).isNotNull()
-    return ~(is_empty(cell) | fits)
+        fits += f" AND try_cast(`{column}` AS timestamp_ntz) IS NOT NULL"
+    return F.expr(f"coalesce(`{column}`, '') != '' AND NOT ({fits})")
 
 
-def cell_value(cell: ColumnOrName, data_type: DataType) -> Column:
+def cell_value(column: str, data_type: DataType) -> Column:
     """The value of a cell that is not bad; null if it is empty."""
-    cell = as_column(cell)
-    if isinstance(data_type, StringType):
-        return F.when(cell != "", cell)
+    text = f"nullif(`{column}`, '')"
     if isinstance(data_type, LongType):
-        cell = F.substring_index(cell, ".", 1)
-    return cell.try_cast(data_type)
+        text = f"substring_index({text}, '.', 1)"
+    return F.expr(f"try_cast({text} AS {data_type.simpleString()})")
