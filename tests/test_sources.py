@@ -3,7 +3,7 @@
 import csv
 import json
 import random
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,12 +13,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from mailyield import cli, jobs
+from mailyield.settings import TrendRules
 from mailyield.sources import exports
 from mailyield.sources.exports import Downloads, NoExportError
 from mailyield.sources.readers import Folder, MissingColumnsError, load
 from mailyield.sources.schemas import ACCOUNTS, OFFERS, PLANNED_SENDS, SENDS
 from mailyield.sources.scratch import materialize, shared_folder
 from mailyield.sources.writers import write_table
+from mailyield.streaming.runner import Pace
 from tests.comparing import rows
 from tests.tables import TOMORROW, account, loss, offer, plan, send
 
@@ -199,3 +201,30 @@ def test_the_command_line_runs_a_job_with_its_settings(spark, tables, output, mo
 def test_the_command_line_takes_the_present_from_the_clock():
     given = cli.build_parser().parse_args(["schedule_audit", "folder"])
     assert abs((datetime.now() - given.as_of).total_seconds()) < 60
+
+
+@pytest.mark.parametrize(
+    ("job", "option", "values", "expected"),
+    [
+        ("stream_offer_flags", "pace", ['{"every": "5 minutes"}'], Pace(every="5 minutes")),
+        ("affiliate_health_report", "overrides", ['{"S_7": "b"}'], {"S_7": "b"}),
+        (
+            "affiliate_health_report",
+            "rules",
+            ['{"since": "2021-02-01"}'],
+            TrendRules(since=date(2021, 2, 1)),
+        ),
+        ("loss_limit_backtest", "cost_limits", ["-100", "-2.5"], [-100, -2.5]),
+        ("offer_loss_early_warning", "live", [], True),
+    ],
+)
+def test_the_command_line_reads_each_kind_of_setting(job, option, values, expected):
+    arguments = [job, "folder", "--output", "out", "--" + option.replace("_", "-"), *values]
+    assert getattr(cli.build_parser().parse_args(arguments), option) == expected
+
+
+@pytest.mark.parametrize("job", [[], *([name] for name in jobs.JOBS)], ids=str)
+def test_the_command_line_has_help(job, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        cli.main([*job, "--help"])
+    assert "usage: mailyield" in capsys.readouterr().out
