@@ -1,6 +1,6 @@
 """Calendar expressions. Timestamps carry no time zone, so the session's zone never matters."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,9 +13,14 @@ def moment(value: date | datetime | None) -> Column:
     return F.lit(value and value.isoformat()).cast("timestamp_ntz")
 
 
+def calendar_day(value: date | datetime | None) -> Column:
+    """A literal date. Unlike ``lit``, it takes any year and does not pass through a time zone."""
+    return day_of(moment(value))
+
+
 def days_before(anchor: datetime | None, days: int) -> Column:
     """The literal moment ``days`` before ``anchor``; null for a log that has no anchor."""
-    return moment(anchor and anchor - timedelta(days=days))
+    return moment(anchor) - F.make_dt_interval(F.lit(days))
 
 
 def day_of(timestamp: ColumnOrName) -> Column:
@@ -36,8 +41,3 @@ def year_month(timestamp: ColumnOrName) -> dict[str, Column]:
 def date_label(timestamp: ColumnOrName) -> Column:
     """The date as reports print it: ``MM-DD-YY``."""
     return F.date_format(timestamp, "MM-dd-yy")
-
-
-def dates_between(first: date, last: date) -> list[date]:
-    """Every date from ``first`` through ``last``."""
-    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]

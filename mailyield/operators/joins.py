@@ -32,6 +32,14 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def only_keys_of(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``wanted``, so that no others are summed only to be dropped.
+
+    If ``wanted`` is stored and small, Spark applies this as a filter right behind the scan.
+    """
+    return join_lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
 def join_stream_lookup(
     stream: DataFrame,
     lookup: DataFrame,

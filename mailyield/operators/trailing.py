@@ -10,24 +10,29 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailyield.functions.dates import day_of, days_before, moment
+from mailyield.functions.dates import calendar_day, day_of, days_before, moment, month_of
+from mailyield.settings import present
+
+# The columns by which a log may be partitioned, and how each follows from the moment of a send.
+_PARTITIONS = {"send_date": day_of, "send_month": month_of}
 
 
 def newest_send(sends: DataFrame) -> datetime | None:
     """The anchor; ``None`` if no send is dated, which makes every window empty.
 
     It is fetched ahead of the report so that window bounds are literals, by which the scans skip
-    the older partitions of a log that is kept by ``send_date``.
+    the older partitions of a log that is kept by date or by month.
     """
-    if "send_date" in sends.columns:
-        sends = sends.where(F.col("send_date") == sends.agg(F.max("send_date")).first()[0])
+    for partition in _PARTITIONS.keys() & sends.columns:
+        newest = sends.agg(F.max(partition)).first()[0]
+        sends = sends.where(F.col(partition) == calendar_day(newest))
     return sends.agg(F.max("send_ts")).first()[0]
 
 
 def sends_since(sends: DataFrame, start: Column) -> DataFrame:
     """The sends at or after a moment."""
-    if "send_date" in sends.columns:
-        sends = sends.where(F.col("send_date") >= day_of(start))
+    for partition in _PARTITIONS.keys() & sends.columns:
+        sends = sends.where(F.col(partition) >= _PARTITIONS[partition](start))
     return sends.where(F.col("send_ts") >= start)
 
 
@@ -63,6 +68,6 @@ def with_send_date(sends: DataFrame) -> DataFrame:
     return sends.withColumn("send_date", day_of("send_ts"))
 
 
-def upcoming(planned_sends: DataFrame, as_of: datetime) -> DataFrame:
-    """The mailings planned at or after this moment; one dated today at midnight is past."""
-    return planned_sends.where(F.col("scheduled_ts") >= moment(as_of))
+def upcoming(planned_sends: DataFrame, as_of: datetime | None) -> DataFrame:
+    """The mailings planned at or after this moment, by default the present one."""
+    return planned_sends.where(F.col("scheduled_ts") >= moment(as_of or present()))

@@ -1,12 +1,11 @@
 """Business rules, with the defaults that every job starts from."""
 
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
-# The present moment for library calls that name none. It is fixed so that a call can be repeated
-# with the same result; the command line passes the wall clock instead.
-DEFAULT_AS_OF = datetime(2023, 8, 1, 9)
+AS_OF_VARIABLE = "MAILYIELD_AS_OF"
 
 # Look-back lengths in days.
 OFFER_HISTORY_DAYS = 30
@@ -17,6 +16,15 @@ YEAR_DAYS = 365
 NONE_LABEL = "(none)"
 
 
+def present() -> datetime:
+    """The moment from which a job looks ahead if its caller names none: the local clock's.
+
+    A scheduler that replays a past run sets ``MAILYIELD_AS_OF`` to that run's moment, in ISO form.
+    """
+    pinned = os.environ.get(AS_OF_VARIABLE)
+    return datetime.fromisoformat(pinned) if pinned else datetime.now().replace(microsecond=0)
+
+
 @dataclass(frozen=True)
 class LossRules:
     """When an offer or a creative counts as losing money.

@@ -1,6 +1,7 @@
 """Folder listings and marker files, on whatever file system Spark is configured to reach."""
 
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -44,11 +45,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes; 0 for a folder."""
-    system, location = _resolve(spark, path)
-    status = system.getFileStatus(location)
-    return status.getLen() if status.isFile() else 0
+def read_start(spark: SparkSession, uri: str, size: int) -> bytes:
+    """At most ``size`` bytes from the start of a file, decompressed if its name calls for that."""
+    system, location = _resolve(spark, unquote(uri))
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
+    codec, stored = codecs.getCodec(location), system.open(location)
+    with closing(codec.createInputStream(stored) if codec else stored) as stream:
+        return bytes(stream.readNBytes(size))
 
 
 def modified_at(spark: SparkSession, path: str) -> int:
@@ -57,6 +60,25 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getModificationTime()
 
 
+class OwnFolders:
+    """The folders that one run has made. It can remove those, and no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, {}
+
+    def claim(self, path: str, age_key: object) -> None:
+        """Note a folder that is about to be made. One that is already there is not the run's."""
+        if not exists(self._spark, path):
+            self._made[path] = age_key
+
+    def remove_before(self, age_key: object) -> None:
+        """Remove the run's folders that were claimed under a smaller key."""
+        for path in [path for path, key in self._made.items() if key < age_key]:
+            system, location = _resolve(self._spark, path)
+            system.delete(location, True)
+            del self._made[path]
+
+
 def read_marker(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if it does not exist."""
     system, location = _resolve(spark, path)

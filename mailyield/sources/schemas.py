@@ -21,11 +21,11 @@ MONEY = DecimalType(18, 4)
 
 @dataclass(frozen=True)
 class Table:
-    """An input table's name, its declared columns, and the date by which it may be partitioned."""
+    """An input table's name, its declared columns, and the dates it may be partitioned by."""
 
     name: str
     schema: StructType
-    date_partition: str | None = None
+    date_partitions: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -33,16 +33,18 @@ class Table:
         return self.schema.fieldNames()
 
 
-def _table(name: str, date_partition: str | None = None, /, **columns: DataType) -> Table:
+def _table(name: str, /, *date_partitions: str, **columns: DataType) -> Table:
     schema = StructType([StructField(*column) for column in columns.items()])
-    return Table(name, schema, date_partition)
+    return Table(name, schema, date_partitions)
 
 
 # One row per past mailing, a "drop". ``dp_pub`` names the list that was mailed. A large log should
-# be partitioned by ``send_date``, the date of ``send_ts``, so that windows read only their days.
+# be partitioned by ``send_date``, the date of ``send_ts``, or by ``send_month``, the first day of
+# its month, so that windows read only their part of it.
 SENDS = _table(
     "sends",
     "send_date",
+    "send_month",
     send_ts=MOMENT,
     affiliate_id=TEXT,
     dp_pub=TEXT,
@@ -113,3 +115,13 @@ CONTENT_CATALOG = _table(
 
 # A setting: one row per list that is reported under an affiliate id of its own.
 AFFILIATE_OVERRIDES = _table("affiliate_overrides", dp_pub=TEXT, affiliate_id=TEXT)
+
+TABLES = (
+    SENDS,
+    SEND_EXPORTS,
+    PLANNED_SENDS,
+    OFFERS,
+    ACCOUNTS,
+    CONTENT_CATALOG,
+    AFFILIATE_OVERRIDES,
+)

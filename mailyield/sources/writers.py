@@ -1,5 +1,6 @@
 """Writing tables so that running a job again gives the same stored result."""
 
+import re
 from collections.abc import Mapping
 from datetime import date
 
@@ -7,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mailyield.sources import files
-from mailyield.sources.readers import CSV_DIALECT, empty_table
+from mailyield.sources.literals import empty_table
 
+# CSV as spreadsheets write it: a header line, doubled quotes, and line breaks inside cells. They
+# know no empty string, so an empty cell is null whether it is quoted or not.
+CSV_DIALECT = {"header": "true", "escape": '"', "multiLine": "true"}
 # Options under which text formats keep white space, null columns and microseconds.
 _EXACT_MOMENTS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _FORMAT_OPTIONS = {
@@ -30,6 +34,13 @@ def write_table(rows: DataFrame, path: str, format: str = "parquet") -> DataFram
     return read_table(rows.sparkSession, path, rows.schema, format)
 
 
+def write_partitioned(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Overwrite the whole Parquet table at ``path``, partitioned by a column, and return it."""
+    writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite")
+    return read_table(rows.sparkSession, path, rows.schema)
+
+
 def read_table(
     spark: SparkSession, path: str, schema: StructType | str, format: str = "parquet"
 ) -> DataFrame:
@@ -54,20 +65,28 @@ def rows_per_date(rows: DataFrame, column: str) -> dict[date, int]:
     return dict(rows.groupBy(column).count().collect())
 
 
+def stored_dates(spark: SparkSession, path: str, column: str) -> list[date]:
+    """The dates for which a table that is partitioned by date has a partition."""
+    dated = re.compile(rf"{column}=(\d{{4}}-\d\d-\d\d)")
+    names = map(dated.fullmatch, files.list_names(spark, path))
+    return [date.fromisoformat(name[1]) for name in names if name]
+
+
+def by_date(rows: DataFrame, column: str, sizes: Mapping[date, int]) -> DataFrame:
+    """The rows arranged so that each date is written as few files, none of them overlarge."""
+    if max(sizes.values(), default=0) > _SMALL_DATE_ROWS:
+        return rows.hint("rebalance", column)
+    # Rebalancing would leave hundreds of tiny files to a single task.
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+
+
 def replace_dates(rows: DataFrame, path: str, column: str, sizes: Mapping[date, int]) -> None:
     """Make ``rows`` the whole content of some dates in a table that is partitioned by date.
 
     ``sizes`` names these dates with their numbers of rows. A stored date of size 0 is emptied,
     which overwriting partitions alone would leave out.
     """
-    spark = rows.sparkSession
-    if max(sizes.values(), default=0) > _SMALL_DATE_ROWS:
-        rows = rows.hint("rebalance", column)
-    else:
-        # Rebalancing would leave hundreds of tiny files to a single task.
-        rows = rows.repartition(spark.sparkContext.defaultParallelism, column)
-    overwrite_partitions(rows, path, column)
-
-    emptied = {f"{column}={day}" for day, size in sizes.items() if size == 0}
-    for partition in emptied.intersection(files.list_names(spark, path)):
-        write_table(rows.drop(column).limit(0), files.join(path, partition))
+    overwrite_partitions(by_date(rows, column, sizes), path, column)
+    for day in stored_dates(rows.sparkSession, path, column):
+        if sizes.get(day) == 0:
+            write_table(rows.drop(column).limit(0), files.join(path, f"{column}={day}"))

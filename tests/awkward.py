@@ -7,8 +7,7 @@ the limits. Every value, the damaged cells too, is made up for the tests.
 import random
 from datetime import datetime, timedelta
 
-from mailyield.settings import DEFAULT_AS_OF
-from tests.tables import ago, export_lines
+from tests.tables import NOW, ago, export_lines
 
 OFFER_IDS = list(range(1, 15))
 LISTS = [f"S_{number}" for number in range(1, 8)]
@@ -67,7 +66,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         return rows + [chance.choice(rows) | {name: cell} for name, cell in broken]
 
     older = export(150, AGES[3:-2])
-    moments = [DEFAULT_AS_OF + timedelta(hours=hours) for hours in (0, 0, 5, 24, 100, -9, -1e-6)]
+    moments = [NOW + timedelta(hours=hours) for hours in (0, 0, 5, 24, 100, -9, -1e-6)]
     return {
         "sends": sends(700, AGES),
         "send_exports": export_lines(

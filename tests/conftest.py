@@ -7,8 +7,17 @@ from pathlib import Path
 import pytest
 
 from mailyield.session import local_session
+from mailyield.settings import AS_OF_VARIABLE
 from tests.awkward import awkward_tables
-from tests.tables import write_tables
+from tests.tables import NOW, write_tables
+
+
+@pytest.fixture(scope="session", autouse=True)
+def pinned_present():
+    """All test tables are as of one morning."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(AS_OF_VARIABLE, NOW.isoformat())
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -10,8 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from mailyield.sources import schemas
 
-TABLES = {each.name: each for each in vars(schemas).values() if isinstance(each, schemas.Table)}
+TABLES = {each.name: each for each in schemas.TABLES}
 NEWEST = datetime(2023, 7, 31, 18)
+NOW = datetime(2023, 8, 1, 9)
 TOMORROW = datetime(2023, 8, 2, 10)
 
 

@@ -5,9 +5,9 @@ from datetime import datetime
 import pytest
 
 from mailyield import jobs
-from mailyield.settings import DEFAULT_AS_OF, LossRules
+from mailyield.settings import LossRules
 from tests.comparing import rows
-from tests.tables import account, ago, loss, offer, plan, send
+from tests.tables import NOW, account, ago, loss, offer, plan, send
 
 
 @pytest.fixture
@@ -98,7 +98,7 @@ def test_each_baseline_covers_its_own_sends(spark, tables):
 def test_which_plans_of_a_losing_creative_are_listed_and_with_what(spark, tables):
     cases = {
         "as logged": plan(),
-        "this very moment": plan(scheduled_ts=DEFAULT_AS_OF),
+        "this very moment": plan(scheduled_ts=NOW),
         "today at midnight": plan(scheduled_ts=datetime(2023, 8, 1)),
         "longer creative": plan(creative_type="CC12 v2"),
         "lower case": plan(creative_type="cc1"),
