@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyield.functions.cells import is_empty
+from mailyield.functions.dates import month_of
 from mailyield.session import run_together
 from mailyield.sources import files
+from mailyield.sources.csv_records import UNPARSED
 from mailyield.sources.exports import (
     EXPORT_PREFIX,
     Downloads,
@@ -18,14 +20,19 @@ from mailyield.sources.exports import (
 )
 from mailyield.sources.readers import Source
 from mailyield.sources.scratch import output_folder
-from mailyield.sources.writers import write_table
+from mailyield.sources.writers import write_partitioned, write_table
 
 
 def store_export(lines: DataFrame, output: str) -> DataFrame:
-    """Overwrite ``send_log`` with the good lines, and ``send_log_quarantine`` with the others."""
+    """Overwrite ``send_log`` with the good lines, and ``send_log_quarantine`` with the others.
+
+    The log is partitioned by ``send_month``. That lets the review windows skip most of the year,
+    and is coarse enough to be written without a shuffle.
+    """
+    sends = good_lines(lines).withColumn("send_month", month_of("send_ts"))
     send_log, _ = run_together(
         lines.sparkSession,
-        partial(write_table, good_lines(lines), files.join(output, "send_log")),
+        partial(write_partitioned, sends, files.join(output, "send_log"), "send_month"),
         partial(write_table, rejected_lines(lines), files.join(output, "send_log_quarantine")),
     )
     return send_log
@@ -38,7 +45,11 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     """
     checks = bad_cells()
     cells = [
-        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("cell"), bad.alias("bad"))
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.coalesce(name, UNPARSED).alias("cell"),
+            bad.alias("bad"),
+        )
         for name, bad in checks.items()
     ]
     findings = (
@@ -75,11 +86,15 @@ def latest_export_load(
     there is no numbered export or a column is missing.
     """
     downloads = Downloads(spark, source, prefix)
-    return store_export(downloads.lines(downloads.newest()), output_folder(spark, output))
+    stored = store_export(downloads.lines(downloads.newest()), output_folder(spark, output))
+    return stored.drop("send_month")
 
 
 def export_validation(
     spark: SparkSession, source: Source, *, prefix: str = EXPORT_PREFIX
 ) -> DataFrame:
-    """Count the empty and the broken cells in each column of every downloaded file."""
+    """Count the empty and the broken cells in each column of every downloaded file.
+
+    A line with an unclosed quote or the wrong number of cells is broken in every column.
+    """
     return validate_lines(Downloads(spark, source, prefix).all_lines())

@@ -7,21 +7,23 @@ folder itself, each as a CSV file or as a folder of CSV parts.
 
 import re
 from dataclasses import replace
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from mailyield.functions.cells import cell_value, is_bad, is_empty
+from mailyield.session import run_together
 from mailyield.sources import files
-from mailyield.sources.large_csv import read_large_csv
-from mailyield.sources.readers import Source, as_folder, conform, load, read_raw
-from mailyield.sources.schemas import SEND_EXPORTS, SENDS, TEXT
+from mailyield.sources.csv_records import RECORD_NUMBER, UNPARSED, read_records
+from mailyield.sources.readers import Source, as_folder, conform, load
+from mailyield.sources.schemas import SEND_EXPORTS, SENDS, TABLES, TEXT, Table
 
 EXPORT_PREFIX = "send_log"
-# A larger file in the usual dialect is read by many tasks.
-SINGLE_TASK_BYTES = 256 * 2**20
+
+_LINES = Table(SEND_EXPORTS.name, StructType([*SEND_EXPORTS.schema, StructField(UNPARSED, TEXT)]))
 
 
 class NoExportError(FileNotFoundError):
@@ -36,15 +38,24 @@ class Downloads:
         self._folder = as_folder(source)
         self._prefix = prefix
         is_landed = files.exists(spark, self._folder.path_of(SEND_EXPORTS))
-        self._landed = load(spark, source, SEND_EXPORTS) if is_landed else None
+        self._landed = None
+        if is_landed:
+            well_formed = F.lit(None).cast(TEXT)
+            self._landed = load(spark, source, SEND_EXPORTS).withColumn(UNPARSED, well_formed)
 
     @cached_property
     def file_names(self) -> list[str]:
-        """The names of all downloaded files, numbered or not."""
+        """The names of all downloads, numbered or not: in a folder, every CSV but the tables."""
         if self._landed is not None:
             return [name for (name,) in self._landed.select("file_name").distinct().collect()]
-        names = files.list_names(self._spark, self._folder.path)
-        return [name for name in names if name.startswith(self._prefix) and name.endswith(".csv")]
+        folder = replace(self._folder, format="csv")
+        tables = {folder.path_of(table) for table in TABLES}
+        names = (name for name in files.list_names(self._spark, folder.path) if name[0] not in "._")
+        return [
+            name
+            for name in names
+            if name.lower().endswith(".csv") and files.join(folder.path, name) not in tables
+        ]
 
     def numbered(self) -> dict[int, str]:
         """The file name of each export by its number, newest first: (10) comes before (9)."""
@@ -59,37 +70,28 @@ class Downloads:
         raise NoExportError(f"no '{self._prefix} (n).csv' in {self._folder.path}")
 
     def lines(self, file_name: str) -> DataFrame:
-        """The lines of one file."""
+        """The lines of one file; a malformed one has its text in ``UNPARSED``."""
         if self._landed is not None:
             return self._landed.where(F.col("file_name") == file_name)
-        raw = self._read_csv(files.join(self._folder.path, file_name))
-        return conform(raw.withColumn("file_name", F.lit(file_name)), SEND_EXPORTS, self._folder)
-
-    def _read_csv(self, path: str) -> DataFrame:
-        """A download under its own headers, with a ``line_id``.
-
-        That is the line's position in a single file, and merely unique across a folder of parts.
-        """
-        raw = read_raw(self._spark, replace(self._folder, format="csv"), path)
-        if files.size(self._spark, path) > SINGLE_TASK_BYTES and not self._folder.options:
-            in_blocks = read_large_csv(self._spark, path, raw.schema)
-            if in_blocks is not None:
-                return in_blocks
-        return raw.withColumn("line_id", F.monotonically_increasing_id() + 1)
+        folder = self._folder
+        records = read_records(self._spark, files.join(folder.path, file_name), folder.options)
+        place = {"line_id": F.col(RECORD_NUMBER), "file_name": F.lit(file_name)}
+        return conform(records.withColumns(place), _LINES, folder)
 
     def all_lines(self) -> DataFrame:
         """The lines of all files."""
         if self._landed is not None:
             return self._landed
         if not self.file_names:
-            raise NoExportError(f"no '{self._prefix}*.csv' in {self._folder.path}")
-        return reduce(DataFrame.unionByName, map(self.lines, self.file_names))
+            raise NoExportError(f"no download in {self._folder.path}")
+        reads = (partial(self.lines, name) for name in self.file_names)
+        return reduce(DataFrame.unionByName, run_together(self._spark, *reads))
 
 
 def bad_cells() -> dict[str, Column]:
-    """For each column that is not free text, whether a line's cell in it is bad."""
+    """Per column that is not free text, whether a line's cell in it is bad or cannot be found."""
     checked = [column for column in SENDS.schema if column.dataType != TEXT]
-    return {column.name: is_bad(column.name, column.dataType) for column in checked}
+    return {each.name: is_bad(each.name, each.dataType) | F.isnotnull(UNPARSED) for each in checked}
 
 
 def good_lines(lines: DataFrame) -> DataFrame:

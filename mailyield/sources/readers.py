@@ -1,23 +1,20 @@
 """Reading tables by column name against their declared schemas."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, DoubleType, FloatType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, StructField
 
 from mailyield.functions.rates import nan_to_null
 from mailyield.session import run_together
 from mailyield.sources import files
+from mailyield.sources.csv_records import RECORD_NUMBER, UNPARSED, read_records
 from mailyield.sources.schemas import MOMENT, TEXT, WHOLE, Table
+from mailyield.sources.writers import CSV_DIALECT
 
-# CSV as spreadsheets write it: a header line, doubled quotes, and line breaks inside cells. They
-# know no empty string, so an empty cell is null whether it is quoted or not.
-CSV_DIALECT = {"header": "true", "escape": '"', "multiLine": "true"}
 # A stream works off a backlog in micro-batches of this size, so a stop loses little of the work.
 BYTES_PER_BATCH = 2**40
 
@@ -36,8 +33,7 @@ class Folder:
         headers: per table, a map from source headers to column names. It applies all at once, so a
             header may take over the name that another one gives up.
         paths: per table, a path to use in place of the usual one.
-        options: passed to Spark's reader. ``{"multiLine": "false"}`` lets Spark split large CSV
-            files that have no line breaks inside cells.
+        options: passed to Spark's reader, such as ``sep`` or ``encoding`` for CSV.
         timestamp_format: the Spark pattern of timestamps given as text, if they are not ISO.
     """
 
@@ -68,26 +64,37 @@ def _reader_options(spark: SparkSession, folder: Folder, path: str) -> dict[str,
     if folder.format == "json":
         options["primitivesAsString"] = "true"
     elif folder.format == "csv":
-        options |= CSV_DIALECT
+        options |= CSV_DIALECT | {"mode": "FAILFAST"}
         if not files.is_file(spark, path):
             # Spark lays all parts out like the first; this makes one with other headers fail.
             options["enforceSchema"] = "false"
     return options | dict(folder.options)
 
 
-def read_raw(spark: SparkSession, folder: Folder, path: str) -> DataFrame:
+def _read_raw(spark: SparkSession, folder: Folder, path: str) -> DataFrame:
     """A file or a folder of parts, with the columns that it happens to have."""
     return spark.read.load(path, folder.format, **_reader_options(spark, folder, path))
 
 
-def load(spark: SparkSession, source: Source, table: Table) -> DataFrame:
+def load(
+    spark: SparkSession, source: Source, table: Table, *, extra_columns: bool = False
+) -> DataFrame:
     """The table with its declared columns and types, and its date partition if it has one.
 
-    A missing column raises ``MissingColumnsError`` at once. Text that does not fit its type fails
-    the job that reads it; exports that may be damaged go through ``sources.exports`` instead.
+    ``extra_columns`` keeps all others too, after those. A missing column raises
+    ``MissingColumnsError`` and a malformed CSV record ``ValueError``, both at once. Text that does
+    not fit its type fails the job that reads it. Damaged exports go through ``sources.exports``.
     """
     folder = as_folder(source)
-    return conform(read_raw(spark, folder, folder.path_of(table)), table, folder)
+    path = folder.path_of(table)
+    if folder.format == "csv":
+        records = read_records(spark, path, folder.options)
+        if number := records.where(F.isnotnull(UNPARSED)).agg(F.min(RECORD_NUMBER)).first()[0]:
+            raise ValueError(f"malformed record {number} in {path}")
+        raw = records.drop(RECORD_NUMBER, UNPARSED)
+    else:
+        raw = _read_raw(spark, folder, path)
+    return conform(raw, table, folder, extra_columns=extra_columns)
 
 
 def load_all(spark: SparkSession, source: Source, *tables: Table) -> list[DataFrame]:
@@ -103,7 +110,7 @@ def load_stream(
     path = folder.path_of(table)
     options = _reader_options(spark, folder, path)
     awaits_first_file = files.exists(spark, path) and not files.list_names(spark, path)
-    layout = table.schema if awaits_first_file else read_raw(spark, folder, path).schema
+    layout = table.schema if awaits_first_file else _read_raw(spark, folder, path).schema
     if files.is_file(spark, path):
         # A file stream watches a folder or a pattern, so name the single file as a pattern.
         parent, slash, name = path.rpartition("/")
@@ -115,21 +122,9 @@ def load_stream(
     return conform(spark.readStream.load(path, folder.format, layout, **options), table, folder)
 
 
-def literal_table(
-    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+def conform(
+    raw: DataFrame, table: Table, folder: Folder, *, extra_columns: bool = False
 ) -> DataFrame:
-    """A few settings or results as a table whose size Spark knows."""
-    layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(layout.fieldNames(), row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
-
-
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table without rows, which the optimizer removes from the plans it is part of."""
-    return literal_table(spark, [], schema)
-
-
-def conform(raw: DataFrame, table: Table, folder: Folder) -> DataFrame:
     """Rename, check, select and convert the columns of a table as it was read."""
     renames = folder.headers.get(table.name, {})
     if not renames and raw.schema == table.schema:
@@ -139,14 +134,18 @@ def conform(raw: DataFrame, table: Table, folder: Folder) -> DataFrame:
     if missing := [name for name in table.columns if name not in found]:
         raise MissingColumnsError(f"{table.name} lacks {missing}; its headers are {raw.columns}")
     columns = [_convert(found[c.name], c.dataType, folder).alias(c.name) for c in table.schema]
-    if (table.date_partition, "date") in raw.dtypes:
-        columns.append(F.col(table.date_partition))
-    return raw.select(*columns)
+    dates = [name for name in table.date_partitions if (name, "date") in raw.dtypes]
+    others = [name for name in found if name not in table.columns] if extra_columns else dates
+    return raw.select(*columns, *(_column(found[name]).alias(name) for name in others))
+
+
+def _column(found: StructField) -> Column:
+    return F.col("`" + found.name.replace("`", "``") + "`")
 
 
 def _convert(found: StructField, wanted: DataType, folder: Folder) -> Column:
     """The column in its declared type. NaN is a missing value; any other misfit is an error."""
-    value = F.col("`" + found.name.replace("`", "``") + "`")
+    value = _column(found)
     if found.dataType == wanted:
         return value
     is_float = isinstance(found.dataType, FloatType | DoubleType)
