@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyield.functions.dates import dates_between
+from mailyield.functions.dates import calendar_day
 from mailyield.operators.totals import LOSS_MEASURES, having, totals
 from mailyield.operators.trailing import with_send_date
 from mailyield.session import run_together
@@ -22,7 +22,13 @@ from mailyield.sources.exports import EXPORT_PREFIX, Downloads, good_lines, reje
 from mailyield.sources.readers import Source
 from mailyield.sources.schemas import SENDS
 from mailyield.sources.scratch import output_folder
-from mailyield.sources.writers import read_table, replace_dates, rows_per_date, write_table
+from mailyield.sources.writers import (
+    read_table,
+    replace_dates,
+    rows_per_date,
+    stored_dates,
+    write_table,
+)
 
 Span = tuple[date, date]
 
@@ -68,14 +74,16 @@ class SendHistory:
         if not sizes:
             return None
         first, last = min(sizes), max(sizes)
-        won = {day: sizes.get(day, 0) for day in dates_between(first, last)}
+        path = files.join(self.root, "send_history")
+        stored = stored_dates(self.spark, path, "send_date")
+        won = {day: 0 for day in stored if first <= day <= last} | sizes
         sends = sends.withColumn("export_no", F.lit(export_no).cast("long"))
         for number, span in self.applied().items():
             if span and number > export_no:
                 won = {day: size for day, size in won.items() if not span[0] <= day <= span[1]}
-                sends = sends.where(~F.col("send_date").between(*span))
+                sends = sends.where(~F.col("send_date").between(*map(calendar_day, span)))
         if won:
-            replace_dates(sends, files.join(self.root, "send_history"), "send_date", won)
+            replace_dates(sends, path, "send_date", won)
         return first, last
 
 

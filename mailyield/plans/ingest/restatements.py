@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailyield.functions.dates import calendar_day
 from mailyield.functions.rates import ratio
 from mailyield.operators.joins import join_lookup, union_all
 from mailyield.operators.totals import as_measure, having, total, with_drops
 from mailyield.operators.trailing import with_send_date
 from mailyield.sources.exports import EXPORT_PREFIX, Downloads, good_lines
-from mailyield.sources.readers import Source, empty_table, load
+from mailyield.sources.literals import empty_table
+from mailyield.sources.readers import Source, load
 from mailyield.sources.schemas import OFFERS, SENDS
 from mailyield.sources.scratch import materialize
 
@@ -31,9 +33,10 @@ def compare_exports(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     day = F.col("send_date")
     days_of = [F.when(F.col(f"{side}_drops") > 0, day) for side in _SIDES]
-    old_span, new_span = daily.agg(*(F.array(F.min(days), F.max(days)) for days in days_of)).first()
+    spans = daily.agg(*(F.array(F.min(days), F.max(days)) for days in days_of)).first()
+    old_span, new_span = ([*map(calendar_day, span)] for span in spans)
     in_both = daily.where(day.between(*old_span) & day.between(*new_span))
-    return in_both.withColumn("age_days", F.date_diff(F.lit(old_span[1]), day))
+    return in_both.withColumn("age_days", F.date_diff(old_span[1], day))
 
 
 def compare_newest_exports(spark: SparkSession, downloads: Downloads) -> DataFrame:

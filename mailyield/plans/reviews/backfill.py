@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailyield.functions.dates import dates_between, day_of
+from mailyield.functions.dates import calendar_day, day_of
 from mailyield.functions.rates import ecpm
 from mailyield.functions.series import run_number, so_far
 from mailyield.operators.flags import flag_losses
@@ -22,7 +22,7 @@ from mailyield.sources import files
 from mailyield.sources.readers import Source, load_all
 from mailyield.sources.schemas import OFFERS, SENDS
 from mailyield.sources.scratch import materialize, output_folder
-from mailyield.sources.writers import replace_dates, rows_per_date
+from mailyield.sources.writers import replace_dates, rows_per_date, stored_dates
 
 _SERIES = ("offer_id", "window_days")
 _CUMULATED = ("drops", "opportunity_cost")
@@ -59,7 +59,7 @@ def window_spans(sends: DataFrame, windows: Sequence[int], until: date | None) -
     spans = timed.select(
         *_SERIES,
         "first_date",
-        F.least(before_next_move, F.lit(until)).alias("last_date"),
+        F.least(before_next_move, calendar_day(until)).alias("last_date"),
         *(
             as_measure(F.sum(step).over(so_far(timeline)), measure).alias(name)
             for name, measure, step in steps
@@ -97,7 +97,7 @@ def flag_episodes(sends: DataFrame, offers: DataFrame, rules: LossRules) -> Data
             start.alias("start_date"),
             end.alias("end_date"),
             (F.date_diff(end, start) + 1).alias("flagged_days"),
-            (end == F.lit(until)).alias("ongoing"),
+            (end == calendar_day(until)).alias("ongoing"),
             *(as_measure(later[name], name).alias(f"later_{name}") for name in _CUMULATED),
         )
         .drop("episode")
@@ -122,8 +122,9 @@ def offer_flag_backfill(
     flags = by_report_date(materialize(spans.drop(*(f"ever_{name}" for name in _CUMULATED))))
     if first is not None:
         path = files.join(output_folder(spark, output), "offer_flags_by_date")
-        sizes = dict.fromkeys(dates_between(first, last), 0) | rows_per_date(flags, "report_date")
-        replace_dates(flags, path, "report_date", sizes)
+        stored = stored_dates(spark, path, "report_date")
+        spanned = {day: 0 for day in stored if first <= day <= last}
+        replace_dates(flags, path, "report_date", spanned | rows_per_date(flags, "report_date"))
     return flags
 
 

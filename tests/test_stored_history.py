@@ -1,5 +1,6 @@
 """Tables that are carried from run to run: the send history, the register and the backfill."""
 
+from datetime import date
 from itertools import permutations
 
 import pytest
@@ -10,7 +11,7 @@ from mailyield.plans.reviews import register
 from mailyield.sources import keyed
 from mailyield.sources.exports import Downloads
 from mailyield.sources.keyed import KeyedTable
-from mailyield.sources.readers import literal_table
+from mailyield.sources.literals import literal_table
 from tests.comparing import rows
 from tests.faults import stopped_at
 from tests.tables import ago, export_lines, loss, send
@@ -118,3 +119,18 @@ def test_a_step_that_failed_halfway_is_not_read(spark, output):
     with pytest.raises(Exception, match="lost"):
         table.upsert(failing, 1)
     assert (table.last_step(), rows(table.read())) == (0, [(0,)])
+
+
+# The mistyped years are made up for the test.
+@pytest.mark.parametrize(("in_old", "in_new"), [*permutations(["0202-07-01", "9999-12-31"])])
+def test_a_mistyped_year_only_widens_its_exports_span(spark, tables, in_old, in_new):
+    downloads = {
+        "send_log (1).csv": [send(send_ts=in_old), send(revenue=20)],
+        "send_log (2).csv": [send(send_ts=in_new), send(revenue=80)],
+    }
+    source, today = tables(send_exports=export_lines(downloads)), date(2023, 7, 31)
+    history = rows(jobs.export_history_merge(spark, source), "export_no", "send_date", "revenue")
+    mistyped = [(1, date.fromisoformat(in_old), 50), (2, date.fromisoformat(in_new), 50)]
+    assert history == sorted([*mistyped, (2, today, 80)])
+    assert rows(jobs.export_restatements(spark, source)) == [(today, 1, 1, 1, 20, 80, "restated")]
+    assert rows(jobs.export_revenue_maturity(spark, source), "reported_share") == [(0.25,)]
