@@ -1,23 +1,28 @@
 """Finding which of many strings occur in which of many texts, without comparing all pairs.
 
-Each text is cut into its substrings of just those lengths that the strings have, and these are
-equi-joined to the strings. The work is the length of the texts times the number of distinct
-lengths, however many strings there are, and neither side has to fit on one machine.
+Each string is keyed by its last few bytes. A text is cut into its distinct pieces of just the
+lengths that those keys have, these are equi-joined to the keys, and each hit is confirmed on the
+whole text. The work does not grow with the number of strings, and no side has to fit on a machine.
 """
 
 import re
+from collections.abc import Iterator
+from itertools import groupby
+from re import _parser
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailyield.functions.text import digest
 from mailyield.operators.joins import join_lookup
 from mailyield.operators.totals import having
+from mailyield.sources.scratch import materialize
 
-# The start of a regular expression that any match must contain as it stands: the ordinary
-# characters up to the first special one, less the last if a quantifier makes it optional.
-_LITERAL_START = r"\A(?:[^\\.^$*+?()\[\]{}|])*(?![*?{])"
+_KEY_BYTES = 16
+_SPECIAL_CHARACTER = r"[\\.^$*+?()\[\]{}|]"
+# Expressions without a literal are tried in blocks of about so many, which Python keeps compiled.
+_BLOCK_PATTERNS = 200
+_SALTS_PER_TASK = 8
 
 
 def find_substrings(texts: DataFrame, needles: DataFrame) -> DataFrame:
@@ -26,52 +31,115 @@ def find_substrings(texts: DataFrame, needles: DataFrame) -> DataFrame:
     Each frame has one string column; the two names must differ and are kept.
     """
     (text,), (needle,) = texts.columns, needles.columns
-    needles = having(needles, needle).distinct()
-    texts = having(texts, text).distinct().withColumn("text_key", digest(text))
-
+    texts = having(texts, text).distinct().withColumn("text_key", F.xxhash64(text))
     # Cutting bytes takes constant time, and in UTF-8 a match of bytes is a match of characters.
-    sizes = needles.agg(F.collect_set(F.octet_length(needle))).scalar()
+    key_size = F.least(F.octet_length(needle), F.lit(_KEY_BYTES))
+    ending = F.substring(F.col(needle).cast("binary"), -key_size, key_size)
+    needles = having(needles, needle).distinct().withColumn("piece", F.xxhash64(ending))
+
+    sizes = needles.agg(F.collect_set(key_size)).scalar()
     last_start = F.octet_length("bytes") - F.col("size") + 1
+    hashes = F.transform(
+        F.sequence(F.lit(1), last_start),
+        lambda start: F.xxhash64(F.substring("bytes", start, F.col("size"))),
+    )
     pieces = (
         texts.select("text_key", F.col(text).cast("binary").alias("bytes"), sizes.alias("sizes"))
         .withColumn("size", F.explode("sizes"))
         .where(last_start >= 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select("text_key", F.substring("bytes", F.col("start"), F.col("size")).alias("piece"))
+        .select("text_key", F.explode(F.array_distinct(hashes)).alias("piece"))
     )
-    wanted = needles.withColumn("piece", F.col(needle).cast("binary"))
-    hits = join_lookup(pieces, wanted, ["piece"], "inner").select("text_key", needle).distinct()
-    return join_lookup(hits, texts, ["text_key"], "inner").select(text, needle)
+    hits = join_lookup(pieces, needles, ["piece"], "inner").select("text_key", needle).distinct()
+    confirmed = join_lookup(hits, texts, ["text_key"], "inner").where(F.contains(text, needle))
+    return confirmed.select(text, needle)
 
 
 def find_patterns(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     """The distinct pairs of a text and a Python regular expression that is found in it.
 
-    An expression is only tried on the texts that contain its literal start. One without such a
-    start, or with alternatives, has to be tried on every distinct text. An expression that does not
-    compile is looked for literally. The frames are as for ``find_substrings``.
+    One without a special character never leaves the JVM, and one that does not compile is looked
+    for literally. Python tries the others on their ``candidate_texts``, since Spark's ``rlike``
+    speaks another dialect. The frames are as for ``find_substrings``.
+    """
+    (text,), (pattern,) = texts.columns, patterns.columns
+    is_special = F.col(pattern).rlike(_SPECIAL_CHARACTER)
+    found = find_substrings(texts, patterns.where(~is_special))
+    if patterns.where(is_special).isEmpty():
+        return found
+    candidates = candidate_texts(texts, patterns.where(is_special))
+    return found.union(candidates.select(text, F.explode(_found_in(text, "expressions"))))
+
+
+def candidate_texts(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Texts with the ``expressions`` that have to be tried on them.
+
+    An expression is only tried where one of the literals occurs that its matches need, one for
+    each alternative. Nothing rules a text out for one that needs none, such as ``\\d+``. Those
+    travel in blocks, and the texts are salted so that each block is tried by all tasks.
     """
     (text,), (pattern,) = texts.columns, patterns.columns
-    start = F.when(F.col(pattern).rlike(r"\||\(\?#"), "").otherwise(
-        F.regexp_extract(pattern, _LITERAL_START, 0)
+    anchored = materialize(patterns.distinct().withColumn("literal", F.explode(_literals(pattern))))
+    keyed, bare = anchored.where("literal != ''"), anchored.where("literal = ''")
+    hits = join_lookup(find_substrings(texts, keyed.select("literal")), keyed, ["literal"], "inner")
+    candidates = hits.select(text, F.array(pattern).alias("expressions")).distinct()
+    if not (count := bare.count()):
+        return candidates
+
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = tasks * _SALTS_PER_TASK
+    blocks = (
+        bare.groupBy(F.pmod(F.xxhash64(pattern), F.lit(-(-count // _BLOCK_PATTERNS))))
+        .agg(F.collect_list(pattern).alias("expressions"))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
-    patterns = having(patterns, pattern).distinct().withColumn("literal_start", start)
-    starts_found = find_substrings(texts, patterns.select("literal_start"))
-    candidates = join_lookup(starts_found, patterns, ["literal_start"], "inner")
-    return candidates.where(_searches(F.col(pattern), F.col(text))).select(text, pattern)
+    salted = having(texts, text).distinct().withColumn("salt", F.pmod(F.hash(text), F.lit(salts)))
+    spread = salted.repartition(tasks, "salt").hint("merge").join(blocks, "salt")
+    return candidates.union(spread.select(text, "expressions"))
+
+
+def _literals(pattern: str) -> Column:
+    """Strings of which every match contains one; just the empty string if there are none."""
+    repeats = {"MAX_REPEAT", "MIN_REPEAT", "POSSESSIVE_REPEAT"}
+
+    def choices(nodes: _parser.SubPattern) -> Iterator[list[str]]:
+        for kind, run in groupby(nodes, lambda node: node[0].name):
+            arguments = [argument for _, argument in run]
+            if kind == "LITERAL":
+                yield ["".join(map(chr, arguments))]
+            elif kind == "BRANCH":
+                yield from ([one for way in ways for one in best(way)] for _, ways in arguments)
+            elif kind == "SUBPATTERN":
+                yield from (best(body) for _, flags, _, body in arguments if not flags & re.I)
+            elif kind in repeats:
+                yield from (best(body) for least, _, body in arguments if least > 0)
+
+    def best(nodes: _parser.SubPattern) -> list[str]:
+        return max([[""], *choices(nodes)], key=lambda literals: min(map(len, literals)))
+
+    def needed(expression: str) -> list[str]:
+        try:
+            ignores_case = re.compile(expression).flags & re.I
+        except (re.error, OverflowError):
+            return [expression]
+        return [""] if ignores_case else sorted(set(best(_parser.parse(expression))))
+
+    @F.pandas_udf("array<string>")
+    def literals(expressions: pd.Series) -> pd.Series:
+        return expressions.map(needed)
 
+    return literals(pattern)
 
-def _searches(pattern: Column, text: Column) -> Column:
-    """``re.search``. Spark's ``rlike`` speaks another dialect and fails on a malformed pattern."""
 
+def _found_in(text: str, expressions: str) -> Column:
     def found(expression: str, subject: str) -> bool:
         try:
             return re.search(expression, subject) is not None
-        except re.error:
+        except (re.error, OverflowError):
             return expression in subject
 
-    @F.pandas_udf("boolean")
-    def search(expressions: pd.Series, subjects: pd.Series) -> pd.Series:
-        return pd.Series(map(found, expressions, subjects), dtype=bool)
+    @F.pandas_udf("array<string>")
+    def search(subjects: pd.Series, tried: pd.Series) -> pd.Series:
+        pairs = zip(subjects, tried, strict=True)
+        return pd.Series([[one for one in some if found(one, subject)] for subject, some in pairs])
 
-    return search(pattern, text)
+    return search(text, expressions)

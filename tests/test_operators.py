@@ -3,6 +3,7 @@
 import random
 import re
 from datetime import datetime, timedelta
+from itertools import accumulate
 
 import pytest
 
@@ -12,9 +13,11 @@ from mailyield.operators.inventory import inventory_per_id_list, inventory_per_o
 from mailyield.operators.joins import join_lookup, join_stream_lookup
 from mailyield.operators.ranking import rank_in_group
 from mailyield.operators.repeats import REPEAT_BLOCK
-from mailyield.operators.substrings import find_patterns, find_substrings
-from mailyield.sources.readers import literal_table
+from mailyield.operators.running import with_total_before
+from mailyield.operators.substrings import candidate_texts, find_patterns, find_substrings
+from mailyield.sources.literals import literal_table
 from tests.comparing import in_order, rows
+from tests.explaining import plan_of
 
 # Keeps even tiny inputs spread over many tasks, as large ones would be.
 SPREAD_OUT = {
@@ -54,7 +57,7 @@ def test_substrings(spark, seed):
         return ["".join(chance.choices("aA.é🌱\n", k=length)) for length in lengths]
 
     texts = [*words(60, 12), "b" * 20_000 + "end", None]
-    needles = [*words(25, 4), "end", "", None]
+    needles = [*words(25, 4), "end", "", None, "b" * 20 + "end", "x" + "b" * 20 + "end"]
     found = find_substrings(column_of(spark, "text", texts), column_of(spark, "needle", needles))
     expected = {(t, n) for t in texts for n in needles if None not in (t, n) and n in t}
     assert rows(found) == in_order(expected)
@@ -66,6 +69,7 @@ def test_patterns(spark):
     valid = [
         *["ab", "ab+c", "ab*c", "ab?c", "ab{0}c", "ab{2}", "a.c", "aa|cc", "(ab)c", "a[bc]", ""],
         *["^ab", "bc$", r"a\+", "(?i)AB", "ab(?#note)?c"],
+        *["a|", "(aa|b.c)+", "(?i:A)b", r"\x61b", "(?!ab)c", r"(.)\1", "(ab)*c", "(?x) a b"],
     ]
     patterns = column_of(spark, "pattern", [*valid, "a(", "+a"])
     expected = {(t, p) for t in texts for p in valid if re.search(p, t)}
@@ -73,6 +77,30 @@ def test_patterns(spark):
     assert rows(find_patterns(column_of(spark, "text", texts), patterns)) == in_order(expected)
 
 
+def test_patterns_are_tried_on_few_texts_and_plain_ids_stay_in_the_jvm(spark):
+    texts = column_of(spark, "text", [f"id{n:04} v2" for n in range(2000)])
+    patterns = [form.format(n, n + 1) for n in range(200) for form in ("id{:04}|x{}", ".d{:04}")]
+    assert candidate_texts(texts, column_of(spark, "pattern", patterns)).count() == len(patterns)
+    assert "Python" not in plan_of(find_patterns(texts, column_of(spark, "pattern", ["CC12"])))
+
+
+def test_patterns_without_a_literal_are_spread_over_tasks(spark):
+    texts = column_of(spark, "text", map(str, range(2000)))
+    candidates = candidate_texts(texts, column_of(spark, "pattern", [r"\d+", ".", "a|"]))
+    tried = candidates.selectExpr("spark_partition_id() AS task", "size(expressions) AS patterns")
+    shares = [count for _, count in tried.groupBy("task").sum("patterns").collect()]
+    assert sum(shares) == 6000 and max(shares) < 4000
+
+
+def test_totals_run_on_across_ranges(spark, configured):
+    amounts = [(key, key % 7) for key in range(-200, 300)]
+    table = literal_table(spark, reversed(amounts), "key long, amount long")
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = rows(with_total_before(table, ["key"], "amount", "before"))
+    expected = [*accumulate((amount for _, amount in amounts), initial=0)][:-1]
+    assert [before for _, _, before in found] == expected
+
+
 def test_ranks(spark):
     chance = random.Random(1)
     choices = [0.0, -0.0, 1.0, 1.0 + 1e-12, -3.0, 1e-300, 1e18]
