@@ -1,6 +1,6 @@
 """The figures that a result is compared with: its vertical, segments, past year and list."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from itertools import chain
 
@@ -16,10 +16,14 @@ from mailyield.settings import YEAR_DAYS
 SEGMENTS = {"dkim": "is_dkim", "non_dkim": "NOT is_dkim"}
 
 
-def vertical_ctr(sends: DataFrame) -> DataFrame:
-    """``vertical_ctr`` per vertical as logged, over the whole log with its undated sends."""
-    by_vertical = totals(sends, ["vertical"], ["clicks", "delivered"])
-    return by_vertical.select("vertical", ctr().alias("vertical_ctr"))
+def vertical_totals(sends: DataFrame) -> DataFrame:
+    """Clicks and deliveries per vertical as logged, over the whole log with its undated sends."""
+    return totals(sends, ["vertical"], ["clicks", "delivered"])
+
+
+def vertical_ctr(verticals: DataFrame, rate: Callable[[str, str], Column] = ctr) -> DataFrame:
+    """``vertical_ctr`` from ``vertical_totals``, by the formula of the rates it is set beside."""
+    return verticals.select("vertical", rate("clicks", "delivered").alias("vertical_ctr"))
 
 
 def offer_year_baseline(

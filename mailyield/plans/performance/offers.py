@@ -13,6 +13,7 @@ from mailyield.operators.baselines import (
     segment_sums,
     segment_totals,
     vertical_ctr,
+    vertical_totals,
 )
 from mailyield.operators.flags import CREATIVE, OFFER
 from mailyield.operators.joins import join_lookup
@@ -79,7 +80,8 @@ def rank_within_verticals(sends: DataFrame, offers: DataFrame, days: int) -> Dat
     listed = having(active_offers(offers), "vertical").select(*OFFER, "vertical").distinct()
     rated = materialize(join_lookup(listed, results, OFFER, "inner"))
     ranked = rank_in_group(rated, ["vertical"], "offer_ctr")
-    return join_lookup(ranked, vertical_ctr(sends), ["vertical"]).select(
+    benchmarks = vertical_ctr(vertical_totals(sends), per_hundred)
+    return join_lookup(ranked, benchmarks, ["vertical"]).select(
         *rated.columns,
         "vertical_ctr",
         F.col("rank").alias("ctr_rank"),

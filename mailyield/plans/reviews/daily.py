@@ -12,13 +12,15 @@ from mailyield.operators.totals import total
 from mailyield.plans.content.catalog import store_clean_catalog
 from mailyield.plans.ingest.exports import store_export
 from mailyield.plans.reviews.publishing import BUNDLE_PREFIX, Publisher, Review
+from mailyield.plans.reviews.underperformers import window_results
 from mailyield.plans.reviews.upcoming import ReviewInputs
 from mailyield.session import run_together
-from mailyield.settings import DEFAULT_AS_OF, REVIEW_RULES, LossRules
+from mailyield.settings import REVIEW_RULES, LossRules
 from mailyield.sources import files
 from mailyield.sources.bundles import latest_bundles
 from mailyield.sources.exports import EXPORT_PREFIX, Downloads
-from mailyield.sources.readers import Source, literal_table, load_all
+from mailyield.sources.literals import literal_table
+from mailyield.sources.readers import Source, load, load_all
 from mailyield.sources.schemas import ACCOUNTS, CONTENT_CATALOG, OFFERS, PLANNED_SENDS
 from mailyield.sources.scratch import output_folder
 from mailyield.sources.writers import write_table
@@ -52,8 +54,9 @@ def daily_review_run(
     source: Source,
     output: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     rules: LossRules = REVIEW_RULES,
+    regex: bool = False,
     prefix: str = EXPORT_PREFIX,
     output_format: str = "parquet",
 ) -> DataFrame:
@@ -66,21 +69,24 @@ def daily_review_run(
     downloads = Downloads(spark, source, prefix)
     file_name = downloads.newest()
     lines = downloads.lines(file_name)
-    offers, accounts, planned_sends, content = load_all(
-        spark, source, OFFERS, ACCOUNTS, PLANNED_SENDS, CONTENT_CATALOG
-    )
+    offers, accounts, planned_sends = load_all(spark, source, OFFERS, ACCOUNTS, PLANNED_SENDS)
+    catalog = load(spark, source, CONTENT_CATALOG, extra_columns=True)
 
     output = output_folder(spark, output)
     sends, _ = run_together(
         spark,
         partial(store_export, lines, output),
-        partial(store_clean_catalog, content, output, output_format),
+        partial(store_clean_catalog, catalog, output, output_format),
     )
     inputs = ReviewInputs(sends, offers, accounts, planned_sends)
     report_date = day_of(moment(inputs.anchor))
     publisher = Publisher(inputs, output, as_of, rules, output_format)
+    results = window_results(sends, inputs.anchor, rules)
+    content = catalog.select(*CONTENT_CATALOG.columns)
     creative_review, offer_review = run_together(
-        spark, partial(publisher.creative_review, content), publisher.offer_review
+        spark,
+        partial(publisher.creative_review, results, content, regex),
+        partial(publisher.offer_review, results),
     )
     list_for_delivery(spark, output, output_format)
 

@@ -12,12 +12,7 @@ from mailyield.operators.joins import join_lookup
 from mailyield.operators.lookups import primary_accounts
 from mailyield.operators.totals import LOSS_MEASURES, having, sums, totals
 from mailyield.operators.trailing import newest_send, trailing_window, trailing_windows, upcoming
-from mailyield.settings import (
-    CREATIVE_HISTORY_DAYS,
-    DEFAULT_AS_OF,
-    REVIEW_RULES,
-    LossRules,
-)
+from mailyield.settings import CREATIVE_HISTORY_DAYS, REVIEW_RULES, LossRules
 from mailyield.sources.readers import Source, load_all
 from mailyield.sources.schemas import ACCOUNTS, OFFERS, PLANNED_SENDS, SENDS
 
@@ -119,7 +114,7 @@ def owner_review_digest(
     spark: SparkSession,
     source: Source,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     rules: LossRules = REVIEW_RULES,
 ) -> DataFrame:
     """Tell each analyst and emailer how many mailings of losing offers to fix, and by when."""

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from mailyield.functions.dates import date_label
 from mailyield.functions.display import currency, fill_no_history, percent, round_metric
-from mailyield.operators.baselines import vertical_ctr
+from mailyield.operators.baselines import vertical_totals
 from mailyield.operators.flags import CREATIVE, OFFER
 from mailyield.operators.joins import union_all
-from mailyield.plans.reviews.underperformers import creative_report, offer_report
+from mailyield.operators.trailing import trailing_windows
+from mailyield.plans.reviews.underperformers import creative_report, offer_report, window_results
 from mailyield.plans.reviews.upcoming import (
     PLAN_COLUMNS,
     ReviewInputs,
@@ -25,13 +26,13 @@ from mailyield.plans.reviews.upcoming import (
 )
 from mailyield.settings import (
     CREATIVE_HISTORY_DAYS,
-    DEFAULT_AS_OF,
     OFFER_HISTORY_DAYS,
     REVIEW_RULES,
     LossRules,
+    present,
 )
 from mailyield.sources.bundles import Bundle, latest_bundles, publish_bundle
-from mailyield.sources.readers import Source, load
+from mailyield.sources.readers import Source, as_folder, load
 from mailyield.sources.schemas import CONTENT_CATALOG
 from mailyield.sources.scratch import materialize, output_folder
 
@@ -95,26 +96,24 @@ class Publisher:
 
     inputs: ReviewInputs
     root: str
-    as_of: datetime
+    as_of: datetime | None
     rules: LossRules = REVIEW_RULES
     output_format: str = "parquet"
 
-    def offer_review(self) -> Review:
-        """Publish ``review_offer_<date>``."""
-        inputs = self.inputs
-        flags = materialize(offer_report(inputs.sends, inputs.offers, inputs.anchor, self.rules))
-        plans = upcoming_offer_report(inputs, flags, self.as_of)
+    def offer_review(self, windowed: DataFrame) -> Review:
+        """Publish ``review_offer_<date>`` from what ``offer_report`` takes."""
+        flags = materialize(offer_report(windowed, self.inputs.offers, self.rules))
+        plans = upcoming_offer_report(self.inputs, flags, self.as_of)
         printed_plans = format_upcoming(plans, OFFER_HISTORY_DAYS)
         return self._publish("offer", OFFER, flags, format_money(flags), printed_plans)
 
-    def creative_review(self, content: DataFrame) -> Review:
-        """Publish ``review_creative_<date>``."""
-        inputs = self.inputs
-        rates = materialize(vertical_ctr(inputs.sends))
-        flags = materialize(
-            creative_report(inputs.sends, inputs.offers, content, rates, inputs.anchor, self.rules)
-        )
-        plans = upcoming_creative_report(inputs, flags, rates, self.as_of)
+    def creative_review(self, results: DataFrame, content: DataFrame, regex: bool) -> Review:
+        """Publish ``review_creative_<date>`` from ``window_results``."""
+        inputs, sends = self.inputs, self.inputs.sends
+        verticals = materialize(vertical_totals(sends))
+        compared = sends, inputs.offers, content, verticals
+        flags = materialize(creative_report(results, *compared, inputs.anchor, self.rules))
+        plans = upcoming_creative_report(inputs, flags, verticals, self.as_of, regex=regex)
         printed_plans = format_upcoming(plans, CREATIVE_HISTORY_DAYS)
         printed_flags = format_creative_report(flags)
         return self._publish("creative", CREATIVE, flags, printed_flags, printed_plans)
@@ -134,7 +133,7 @@ class Publisher:
             for days in self.rules.windows
         }
         sheets[UPCOMING_SHEET] = printed_plans.orderBy(*PLAN_COLUMNS)
-        report_date = (self.inputs.anchor or self.as_of).date()
+        report_date = (self.inputs.anchor or self.as_of or present()).date()
         prefix = f"{BUNDLE_PREFIX}{subject}_"
         bundle = publish_bundle(
             flags.sparkSession, self.root, prefix, report_date, sheets, self.output_format
@@ -147,7 +146,7 @@ def offer_review_publish(
     source: Source,
     output: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     rules: LossRules = REVIEW_RULES,
     output_format: str = "parquet",
 ) -> DataFrame:
@@ -157,7 +156,8 @@ def offer_review_publish(
     """
     inputs = ReviewInputs.load(spark, source)
     publisher = Publisher(inputs, output_folder(spark, output), as_of, rules, output_format)
-    return publisher.offer_review().read_flag_sheets()
+    windowed = trailing_windows(inputs.sends, inputs.anchor, rules.windows)
+    return publisher.offer_review(windowed).read_flag_sheets()
 
 
 def creative_review_publish(
@@ -165,17 +165,20 @@ def creative_review_publish(
     source: Source,
     output: str | None = None,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     rules: LossRules = REVIEW_RULES,
+    regex: bool = False,
     output_format: str = "parquet",
 ) -> DataFrame:
     """Publish the creative review as a dated bundle, and return each flagged creative as stored.
 
     Writes ``<output>/review_creative_<date>``. A rerun replaces that date's bundle and no other.
+    ``regex`` matches planned creatives as ``upcoming_creative_regex_match`` does.
     """
     inputs, content = ReviewInputs.load(spark, source), load(spark, source, CONTENT_CATALOG)
     publisher = Publisher(inputs, output_folder(spark, output), as_of, rules, output_format)
-    stored = publisher.creative_review(content).read_flag_sheets()
+    results = window_results(inputs.sends, inputs.anchor, rules)
+    stored = publisher.creative_review(results, content, regex).read_flag_sheets()
     headline = ["creative_revenue", "creative_ecpm", "creative_ctr", "opportunity_cost"]
     return stored.select("report_label", "window_days", *CREATIVE, *headline).distinct()
 
@@ -198,3 +201,15 @@ def read_latest_reports(
         for recency, bundle in enumerate(bundles, start=1)
     ]
     return union_all(sheets, pad=True)
+
+
+def latest_reports(
+    spark: SparkSession,
+    source: Source,
+    *,
+    sheet: str = UPCOMING_SHEET,
+    prefix: str = BUNDLE_PREFIX,
+    count: int = 2,
+) -> DataFrame:
+    """Read back one sheet of the most recently published bundles in a folder of reports."""
+    return read_latest_reports(spark, as_folder(source).path, sheet, prefix, count)

@@ -12,12 +12,20 @@ from mailyield.operators.baselines import (
     segment_sums,
     segment_totals,
     vertical_ctr,
+    vertical_totals,
 )
-from mailyield.operators.flags import CREATIVE, OFFER, describe_losses, window_totals
+from mailyield.operators.flags import CREATIVE, OFFER, describe_losses, is_losing
 from mailyield.operators.inventory import join_inventory
-from mailyield.operators.joins import join_lookup
+from mailyield.operators.joins import join_lookup, only_keys_of
 from mailyield.operators.lookups import OFFER_ATTRIBUTES
-from mailyield.operators.totals import ALL_MEASURES, LOSS_MEASURES, RATE_MEASURES, having, sums
+from mailyield.operators.totals import (
+    ALL_MEASURES,
+    LOSS_MEASURES,
+    RATE_MEASURES,
+    having,
+    sums,
+    totals,
+)
 from mailyield.operators.trailing import newest_send, trailing_windows
 from mailyield.settings import REVIEW_RULES, LossRules
 from mailyield.sources.readers import Source, load_all
@@ -42,11 +50,15 @@ CREATIVE_COLUMNS = f"""
 """.split()
 
 
-def offer_report(
-    sends: DataFrame, offers: DataFrame, anchor: datetime | None, rules: LossRules
-) -> DataFrame:
-    """The losing offers of each ``window_days``, with their attributes."""
-    results = window_totals(sends, OFFER, anchor, rules.windows, ALL_MEASURES)
+def window_results(sends: DataFrame, anchor: datetime | None, rules: LossRules) -> DataFrame:
+    """Totals per window, offer and creative, null or not; both reviews can start from them."""
+    windowed = trailing_windows(having(sends, *OFFER), anchor, rules.windows)
+    return materialize(segment_totals(windowed, ["window_days", *CREATIVE], ALL_MEASURES))
+
+
+def offer_report(windowed: DataFrame, offers: DataFrame, rules: LossRules) -> DataFrame:
+    """The losing offers with their attributes, from sends or totals that have ``window_days``."""
+    results = totals(windowed, ["window_days", *OFFER], ALL_MEASURES)
     return (
         describe_losses(results, offers, rules)
         .withColumns({"ecpm": ecpm(), "cto": cto()})
@@ -55,10 +67,11 @@ def offer_report(
 
 
 def creative_report(
+    results: DataFrame,
     sends: DataFrame,
     offers: DataFrame,
     content: DataFrame,
-    vertical_rates: DataFrame,
+    verticals: DataFrame,
     anchor: datetime | None,
     rules: LossRules,
     *,
@@ -66,14 +79,11 @@ def creative_report(
 ) -> DataFrame:
     """The losing creatives of each ``window_days``, beside everything they are compared with.
 
-    Losses are picked out first, so only the few flagged rows go through the joins. The offer's own
-    figures include its sends that name no creative.
+    It starts from ``window_results`` and ``vertical_totals``. Losses are picked out first, so only
+    their offers' past year is summed. An offer's own figures include sends without a creative.
     """
-    windowed = trailing_windows(having(sends, *OFFER), anchor, rules.windows)
-    results = materialize(
-        segment_totals(windowed, ["window_days", *CREATIVE], [*LOSS_MEASURES, "clicks"])
-    )
-    report = describe_losses(having(results, "creative_type"), offers, rules).select(
+    losing = materialize(having(results, "creative_type").where(is_losing(rules)))
+    report = describe_losses(losing, offers, rules).select(
         "window_days",
         *CREATIVE,
         *OFFER_ATTRIBUTES,
@@ -93,9 +103,10 @@ def creative_report(
         *segment_rates(),
     )
 
-    report = join_lookup(report, offer_year_baseline(sends, anchor), OFFER)
+    past_year = offer_year_baseline(only_keys_of(sends, losing, OFFER), anchor)
+    report = join_lookup(report, past_year, OFFER)
     report = join_lookup(report, offer_baseline, ["window_days", *OFFER])
-    report = join_lookup(report, vertical_rates, ["vertical"])
+    report = join_lookup(report, vertical_ctr(verticals), ["vertical"])
     report = join_inventory(report, content, merged=merge_inventory)
     differences = {
         "ecpm_diff": difference("creative_ecpm", "offer_ecpm"),
@@ -112,7 +123,7 @@ def offer_underperformers(
     ``rules`` sets the windows and limits. An offer listed twice in ``offers`` has two rows.
     """
     sends, offers = load_all(spark, source, SENDS, OFFERS)
-    return offer_report(sends, offers, newest_send(sends), rules)
+    return offer_report(trailing_windows(sends, newest_send(sends), rules.windows), offers, rules)
 
 
 def creative_underperformers(
@@ -131,6 +142,7 @@ def creative_underperformers(
     """
     sends, offers, content = load_all(spark, source, SENDS, OFFERS, CONTENT_CATALOG)
     anchor = newest_send(sends)
+    results, verticals = window_results(sends, anchor, rules), vertical_totals(sends)
     return creative_report(
-        sends, offers, content, vertical_ctr(sends), anchor, rules, merge_inventory=merge_inventory
+        results, sends, offers, content, verticals, anchor, rules, merge_inventory=merge_inventory
     )

@@ -1,5 +1,6 @@
 """Planned mailings that still use something that the reviews flagged."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -7,20 +8,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailyield.operators.baselines import list_history, vertical_ctr
+from mailyield.functions.rates import per_hundred
+from mailyield.operators.baselines import list_history, vertical_ctr, vertical_totals
 from mailyield.operators.flags import CREATIVE, OFFER, flagged, flagged_keys
-from mailyield.operators.joins import join_lookup
-from mailyield.operators.lookups import active_offers, join_accounts, join_campaign_rep
+from mailyield.operators.joins import join_lookup, only_keys_of
+from mailyield.operators.lookups import join_accounts, join_campaign_rep, join_offer_attributes
 from mailyield.operators.substrings import find_patterns, find_substrings
 from mailyield.operators.trailing import newest_send, upcoming
-from mailyield.settings import (
-    CREATIVE_HISTORY_DAYS,
-    DEFAULT_AS_OF,
-    OFFER_HISTORY_DAYS,
-    REVIEW_RULES,
-    LossRules,
-)
-from mailyield.sources.readers import Source, literal_table, load_all
+from mailyield.settings import CREATIVE_HISTORY_DAYS, OFFER_HISTORY_DAYS, REVIEW_RULES, LossRules
+from mailyield.sources.literals import literal_table
+from mailyield.sources.readers import Source, load_all
 from mailyield.sources.schemas import ACCOUNTS, OFFERS, PLANNED_SENDS, SENDS
 from mailyield.sources.scratch import materialize
 
@@ -82,22 +79,34 @@ def match_creatives(
     return join_lookup(plans, matches, ["creative_type"], how)
 
 
-def upcoming_offer_report(inputs: ReviewInputs, flags: DataFrame, as_of: datetime) -> DataFrame:
+def _with_record(
+    plans: DataFrame, inputs: ReviewInputs, keys: Sequence[str], days: int
+) -> DataFrame:
+    """The plans with their owners and their list's recent record; only those records are summed.
+
+    A plan that has a record also gets the offer's ``vertical``, once for each active offers row.
+    """
+    on_list = ["dp_pub", *keys]
+    plans = materialize(join_accounts(plans, inputs.accounts))
+    history = list_history(only_keys_of(inputs.sends, plans, on_list), keys, inputs.anchor, days)
+    history = join_offer_attributes(history, inputs.offers, ["vertical"])
+    return join_campaign_rep(join_lookup(plans, history, on_list), inputs.offers)
+
+
+def upcoming_offer_report(
+    inputs: ReviewInputs, flags: DataFrame, as_of: datetime | None
+) -> DataFrame:
     """The upcoming mailings of the offers in ``flags``, with the list's record and the owners."""
-    history = list_history(inputs.sends, OFFER, inputs.anchor, OFFER_HISTORY_DAYS)
-    plans = upcoming(inputs.planned_sends, as_of)
-    plans = join_lookup(plans, flagged_keys(flags, *OFFER), OFFER, "left_semi")
-    plans = join_accounts(plans, inputs.accounts)
-    plans = join_lookup(plans, history, ["dp_pub", *OFFER])
-    plans = join_campaign_rep(plans, inputs.offers)
+    plans = only_keys_of(upcoming(inputs.planned_sends, as_of), flags, OFFER)
+    plans = _with_record(plans, inputs, OFFER, OFFER_HISTORY_DAYS)
     return plans.select(*PLAN_COLUMNS, *_OFFER_RECORD, *_OWNER_COLUMNS)
 
 
 def upcoming_creative_report(
     inputs: ReviewInputs,
     flags: DataFrame,
-    vertical_rates: DataFrame,
-    as_of: datetime,
+    verticals: DataFrame,
+    as_of: datetime | None,
     *,
     regex: bool = False,
 ) -> DataFrame:
@@ -106,17 +115,11 @@ def upcoming_creative_report(
     The record needs the creative exactly as it was logged. The vertical's click rate is there to be
     compared with that record, and is left out without one.
     """
-    history = list_history(inputs.sends, CREATIVE, inputs.anchor, CREATIVE_HISTORY_DAYS)
-    history = history.withColumns({"creative_ecpm": F.col("ecpm"), "mailed": F.col("offer_id")})
-    verticals = active_offers(inputs.offers).select(F.col("offer_id").alias("mailed"), "vertical")
-    benchmarks = join_lookup(verticals, vertical_rates, ["vertical"])
-
     plans = upcoming(inputs.planned_sends, as_of)
     plans = match_creatives(plans, flags, regex=regex, empty_matches_all=regex)
-    plans = join_accounts(plans, inputs.accounts)
-    plans = join_lookup(plans, history, ["dp_pub", *CREATIVE])
-    plans = join_lookup(plans, benchmarks, ["mailed"])
-    plans = join_campaign_rep(plans, inputs.offers)
+    plans = _with_record(plans, inputs, CREATIVE, CREATIVE_HISTORY_DAYS)
+    plans = plans.withColumnRenamed("ecpm", "creative_ecpm")
+    plans = join_lookup(plans, vertical_ctr(verticals, per_hundred), ["vertical"])
     return plans.select(
         *PLAN_COLUMNS, "creative_type", "content_type", *_CREATIVE_RECORD, *_OWNER_COLUMNS
     )
@@ -126,7 +129,7 @@ def upcoming_offer_sends(
     spark: SparkSession,
     source: Source,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     rules: LossRules = REVIEW_RULES,
 ) -> DataFrame:
     """List upcoming mailings of losing offers, with the list's 30-day record and their owners.
@@ -143,7 +146,7 @@ def upcoming_creative_sends(
     spark: SparkSession,
     source: Source,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     rules: LossRules = REVIEW_RULES,
     regex: bool = False,
 ) -> DataFrame:
@@ -154,14 +157,15 @@ def upcoming_creative_sends(
     """
     inputs = ReviewInputs.load(spark, source)
     flags = materialize(flagged(inputs.sends, inputs.offers, CREATIVE, inputs.anchor, rules))
-    return upcoming_creative_report(inputs, flags, vertical_ctr(inputs.sends), as_of, regex=regex)
+    verticals = vertical_totals(inputs.sends)
+    return upcoming_creative_report(inputs, flags, verticals, as_of, regex=regex)
 
 
 def upcoming_creative_regex_match(
     spark: SparkSession,
     source: Source,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     rules: LossRules = REVIEW_RULES,
 ) -> DataFrame:
     """Find the upcoming mailings that the flagged creatives match as one regular expression.
