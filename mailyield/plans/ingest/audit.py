@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailyield.functions.dates import month_of
+from mailyield.functions.text import digest
 from mailyield.operators.joins import join_lookup
 from mailyield.operators.lookups import offer_standing
 from mailyield.sources.readers import Source, load_all
@@ -31,17 +32,22 @@ _COUNTS = """
 def audit_sends(sends: DataFrame, offers: DataFrame) -> DataFrame:
     """Per month, the number of sends with each fault.
 
-    The log is read once. It is reduced to a row per month, offer and vertical before it meets the
-    offers, so a busy offer weighs no more in the joins than any other.
+    The log is read once, and repeats are found by a digest of the row, so no message is shuffled.
+    It is reduced to a row per month, offer and vertical before it meets the offers, so a busy
+    offer weighs no more in the joins than any other.
     """
-    copies = sends.groupBy(*sends.columns).agg(F.count("*").alias("copies"))
-    counted = copies.groupBy(month_of("send_ts").alias("month"), "offer_id", "vertical").agg(
+    exact = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    copies = sends.groupBy(
+        digest(F.to_json(F.struct(*SENDS.columns), exact)),
+        month_of("send_ts").alias("month"),
+        "offer_id",
+        "vertical",
+        *(F.expr(fault).alias(name) for name, fault in _ROW_FAULTS.items()),
+    ).agg(F.count("*").alias("copies"))
+    counted = copies.groupBy("month", "offer_id", "vertical").agg(
         F.sum("copies").alias("drops"),
         F.sum(F.col("copies") - 1).alias("repeated_rows"),
-        *(
-            F.sum(F.when(F.expr(fault), F.col("copies"))).alias(name)
-            for name, fault in _ROW_FAULTS.items()
-        ),
+        *(F.sum(F.when(F.col(name), F.col("copies"))).alias(name) for name in _ROW_FAULTS),
     )
     verticals = offers.select("offer_id", "vertical", F.lit(True).alias("is_listed")).distinct()
     counted = join_lookup(counted, offer_standing(offers), ["offer_id"])

@@ -40,9 +40,8 @@ def results_by_exposure(sends: DataFrame, last_exposure: int) -> DataFrame:
     """
     pair = ["dp_pub", *CREATIVE]
     labelled = having(sends, "send_ts", *pair).fillna({"vertical": NONE_LABEL})
-    moments = totals(labelled, [*pair, "send_ts", "vertical"], RATE_MEASURES)
     exposure = F.dense_rank().over(Window.partitionBy(*pair).orderBy("send_ts"))
-    ranked = moments.withColumn("exposure", exposure).where(F.col("exposure") < last_exposure)
+    ranked = labelled.withColumn("exposure", exposure).where(F.col("exposure") < last_exposure)
 
     moves = totals(ranked, ["vertical", "exposure"], RATE_MEASURES).selectExpr(
         "vertical",

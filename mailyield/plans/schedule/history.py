@@ -9,12 +9,12 @@ from mailyield.functions.dates import day_of, moment
 from mailyield.operators.asof import latest_before
 from mailyield.operators.baselines import list_history
 from mailyield.operators.flags import OFFER
-from mailyield.operators.joins import join_lookup, union_all
+from mailyield.operators.joins import join_lookup, only_keys_of, union_all
 from mailyield.operators.lookups import join_accounts, join_list
 from mailyield.operators.totals import having, totals
 from mailyield.operators.trailing import newest_send, sends_since, upcoming
 from mailyield.plans.reviews.publishing import format_upcoming
-from mailyield.settings import DEFAULT_AS_OF, OFFER_HISTORY_DAYS
+from mailyield.settings import OFFER_HISTORY_DAYS
 from mailyield.sources.readers import Source, load_all
 from mailyield.sources.schemas import ACCOUNTS, PLAN_IDENTITY, PLANNED_SENDS, SENDS
 from mailyield.sources.scratch import materialize
@@ -56,8 +56,7 @@ def add_last_drop(planned_sends: DataFrame, accounts: DataFrame, sends: DataFram
     moments = materialize(latest_before(plans, sends, _LIST_OFFER, "scheduled_ts", "send_ts"))
 
     drop = [*_LIST_OFFER, "send_ts"]
-    drops = totals(sends, drop, ["revenue", "delivered"])
-    last_drops = drops.join(moments.select(*drop).distinct(), drop, "left_semi")
+    last_drops = totals(only_keys_of(sends, moments, drop), drop, ["revenue", "delivered"])
     answers = join_lookup(moments, last_drops, drop)
     return join_lookup(plans, answers, [*_LIST_OFFER, "scheduled_ts"]).select(
         *plans.columns,
@@ -91,7 +90,7 @@ def upcoming_history_sheet(
     spark: SparkSession,
     source: Source,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     days: int = OFFER_HISTORY_DAYS,
 ) -> DataFrame:
     """Print the whole upcoming schedule with each list's recent record for the offer.

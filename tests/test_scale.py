@@ -99,3 +99,37 @@ def test_windows_read_only_their_days_of_a_log_kept_by_date(spark, kept_by_date)
 )
 def test_a_log_kept_by_date_gives_the_same_results(spark, awkward, kept_by_date, name):
     assert_matches_sql(jobs.JOBS[name](spark, kept_by_date), awkward, definition(name))
+
+
+@pytest.fixture
+def plans_of(spark, configured, awkward):
+    """The plans of all that a job writes and returns, when nothing is small enough to broadcast."""
+
+    def explain(job):
+        long_texts = {"spark.sql.maxMetadataStringLength": "2000"}
+        with configured(AS_IF_LARGE | long_texts), written_frames() as written:
+            result = job(spark, awkward)
+            return [plan_of(frame) for frame in [*written, result]]
+
+    return explain
+
+
+def test_the_daily_run_sums_its_windows_once_and_skips_older_months(plans_of):
+    plans = "".join(plans_of(jobs.daily_review_run))
+    scans = re.findall(r"/send_log\], PartitionFilters: \[(.*?)\]", plans)
+    # The windows, the past year and two histories; only the verticals need the whole log.
+    assert sorted(">=" in filters for filters in scans) == [False, True, True, True, True]
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.upcoming_creative_sends, jobs.upcoming_offer_sends, jobs.planned_send_last_drop]
+)
+def test_only_wanted_records_are_summed_with_one_shuffle_of_sends(plans_of, job):
+    _, below_sum = re.split(r"keys=\[dp_pub.*partial_sum", plans_of(job)[-1])
+    down_to_scan = below_sum[: below_sum.index("FileScan")]
+    assert "LeftSemi" in down_to_scan and down_to_scan.count("Exchange") == 1
+
+
+def test_the_audit_shuffles_no_message_and_fatigue_no_moments(plans_of):
+    assert not re.search(r"Exchange.*message", plans_of(jobs.send_log_audit)[-1])
+    assert not re.search(r"Exchange.*send_ts", plans_of(jobs.creative_fatigue)[-1])
