@@ -1,8 +1,9 @@
 """Report bundles: named sheets that are published together under a date.
 
-A bundle is a folder ``<prefix><yyyy-MM-dd>`` with one table per sheet and a manifest. The manifest
-is emptied before the sheets are written and filled after the last one is complete. Readers go by
-it, so they never take a half-written bundle, also on object stores that cannot rename a folder.
+A bundle's folder ``<prefix><yyyy-MM-dd>`` has room for two versions, each with one table per sheet
+and a manifest that is written last. Publishing leaves the current version alone and rewrites the
+other, and readers take the complete version with the higher number. A failed run therefore loses
+nothing, also on object stores that cannot rename a folder.
 """
 
 import json
@@ -11,7 +12,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,13 +21,15 @@ from mailyield.sources import files
 from mailyield.sources.writers import read_table, write_table
 
 MANIFEST = "_manifest.json"
+_VERSION_FOLDERS = ("a", "b")
 
 
 @dataclass(frozen=True)
 class Bundle:
-    """A completely published bundle."""
+    """A completely published version of a bundle; ``path`` holds its sheets."""
 
     path: str
+    version: int
     report_date: date
     format: str
     sheets: Mapping[str, StructType]
@@ -46,12 +48,16 @@ def publish_bundle(
     format: str = "parquet",
 ) -> Bundle:
     """Write the sheets, replacing the bundle of this prefix and date and no other."""
-    path = files.join(root, f"{prefix}{report_date}")
+    folder = files.join(root, f"{prefix}{report_date}")
+    current = open_bundle(spark, folder)
+    version = current.version + 1 if current else 0
+    path = files.join(folder, _VERSION_FOLDERS[version % len(_VERSION_FOLDERS)])
     writes = [
         partial(write_table, rows, files.join(path, name), format) for name, rows in sheets.items()
     ]
     schemas = {name: rows.schema for name, rows in sheets.items()}
     manifest = {
+        "version": version,
         "report_date": report_date.isoformat(),
         "format": format,
         "sheets": {name: schema.jsonValue() for name, schema in schemas.items()},
@@ -59,17 +65,23 @@ def publish_bundle(
     files.write_marker(spark, files.join(path, MANIFEST), "")
     run_together(spark, *writes)
     files.write_marker(spark, files.join(path, MANIFEST), json.dumps(manifest))
-    return Bundle(path, report_date, format, schemas)
+    return Bundle(path, version, report_date, format, schemas)
 
 
-def open_bundle(spark: SparkSession, path: str) -> Bundle | None:
-    """The bundle in this folder, if it is completely published."""
-    text = files.read_marker(spark, files.join(path, MANIFEST))
-    if not text:
+def open_bundle(spark: SparkSession, folder: str) -> Bundle | None:
+    """The newest completely published version of the bundle in this folder."""
+    versions = (_open_version(spark, files.join(folder, name)) for name in _VERSION_FOLDERS)
+    return max(filter(None, versions), key=lambda bundle: bundle.version, default=None)
+
+
+def _open_version(spark: SparkSession, path: str) -> Bundle | None:
+    try:
+        manifest = json.loads(files.read_marker(spark, files.join(path, MANIFEST)))
+    except json.JSONDecodeError:
         return None
-    manifest = json.loads(text)
     schemas = {name: StructType.fromJson(schema) for name, schema in manifest["sheets"].items()}
-    return Bundle(path, date.fromisoformat(manifest["report_date"]), manifest["format"], schemas)
+    report_date = date.fromisoformat(manifest["report_date"])
+    return Bundle(path, manifest["version"], report_date, manifest["format"], schemas)
 
 
 def latest_bundles(spark: SparkSession, root: str, prefix: str, count: int = 2) -> list[Bundle]:
@@ -77,12 +89,11 @@ def latest_bundles(spark: SparkSession, root: str, prefix: str, count: int = 2)
 
     The time of writing decides, not the date in the name.
     """
+
+    def recency(bundle: Bundle) -> tuple[int, str]:
+        return files.modified_at(spark, files.join(bundle.path, MANIFEST)), bundle.path
+
     dated = re.compile(re.escape(prefix) + r".*\d{4}-\d{2}-\d{2}")
-    written = {}
-    for name in filter(dated.fullmatch, files.list_names(spark, root)):
-        manifest = files.join(root, name, MANIFEST)
-        if files.exists(spark, manifest):
-            written[name] = files.modified_at(spark, manifest)
-    names = sorted(written, key=lambda name: (written[name], name), reverse=True)
+    names = filter(dated.fullmatch, files.list_names(spark, root))
     bundles = (open_bundle(spark, files.join(root, name)) for name in names)
-    return list(islice(filter(None, bundles), count))
+    return sorted(filter(None, bundles), key=recency, reverse=True)[:count]

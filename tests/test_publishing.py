@@ -60,7 +60,7 @@ def test_creative_sheets_are_rounded_printed_and_filled(spark, tables, output):
 
 def test_sheets_hold_the_rows_of_the_reports_in_order(spark, awkward, output):
     jobs.creative_review_publish(spark, awkward, output)
-    folder = f"{output}/review_creative_2023-07-31"
+    folder = open_bundle(spark, f"{output}/review_creative_2023-07-31").path
     report = jobs.creative_underperformers(spark, awkward).where("window_days = 14")
     keys = ["offer_id", "creative_type"]
     assert stored_in_order(f"{folder}/flagged_14_days", *keys) == rows(report, *keys)
@@ -97,12 +97,32 @@ def test_the_latest_reports_are_chosen_by_prefix_and_time_of_writing(spark, outp
     assert rows(read_latest_reports(spark, output, "sheet")) == [(2, date(2023, 7, 1), 0)]
 
 
-def test_a_half_rewritten_bundle_is_not_delivered(spark, output):
-    sheets = {"one": spark.range(1), "two": spark.range(2)}
-    publish_bundle(spark, output, "review_", date(2023, 7, 1), sheets)
-    with stopped_at(bundles, "write_table", call=2):
+def test_a_failed_rerun_leaves_the_previous_bundle_readable(spark, output):
+    def publish(size):
+        sheets = {"one": spark.range(size), "two": spark.range(size)}
         publish_bundle(spark, output, "review_", date(2023, 7, 1), sheets)
-    assert latest_bundles(spark, output, "review_") == []
+
+    def delivered():
+        found = latest_bundles(spark, output, "review_")
+        return [bundle.read(spark, sheet).count() for bundle in found for sheet in bundle.sheets]
+
+    for size, before in [(1, []), (2, [1, 1]), (3, [2, 2])]:
+        with stopped_at(bundles, "write_table", call=2):
+            publish(9)
+        assert delivered() == before
+        publish(size)
+    assert delivered() == [3, 3]
+
+
+@pytest.mark.parametrize("job", [jobs.creative_review_publish, jobs.daily_review_run])
+def test_published_plans_can_be_matched_by_regular_expression(spark, tables, output, job):
+    sends = [loss(creative_type="CC7+B")]
+    plans = [plan(creative_type="CC77B"), plan(creative_type="CC7+B")]
+    exports = export_lines({"send_log (1).csv": sends})
+    source = tables(sends=sends, send_exports=exports, **LOOKUPS | {"planned_sends": plans})
+    job(spark, source, output, regex=True)
+    bundle = open_bundle(spark, f"{output}/review_creative_2023-07-31")
+    assert rows(bundle.read(spark, "upcoming"), "creative_type") == [("CC77B",)]
 
 
 @pytest.fixture
@@ -129,7 +149,7 @@ def test_a_stopped_daily_run_is_completed_by_running_it_again(spark, downloaded,
     tables = ["content_catalog_clean", "delivery", "send_log", "send_log_quarantine"]
     assert folders(output) == sorted(names + tables)
     delivery = spark.read.parquet(f"{output}/delivery")
-    assert rows(delivery, "path") == [(f"{output}/{name}",) for name in names]
+    assert rows(delivery, "path") == [(open_bundle(spark, f"{output}/{n}").path,) for n in names]
     for bundle in latest_bundles(spark, output, "review_"):
         assert [bundle.read(spark, sheet).count() for sheet in bundle.sheets] == [1, 1, 2]
 
