@@ -3,20 +3,21 @@
 Each step writes a folder of its own and leaves earlier ones alone, so a step that fails halfway can
 simply be run again. Most steps store only their changed rows. Every ``SNAPSHOT_EVERY`` steps the
 whole table is stored, which bounds what a reader has to merge. Folders older than the last but one
-snapshot are never read again and may be removed.
+snapshot are never read again. A run removes those that it wrote itself, so a stream that keeps
+running holds a bounded number; what earlier runs left is for the folder's retention rule.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailyield.sources import files
-from mailyield.sources.readers import empty_table
+from mailyield.sources.literals import empty_table
 from mailyield.sources.writers import read_table
 
 SNAPSHOT_EVERY = 10
@@ -44,20 +45,27 @@ class KeyedTable:
         """Store changed and new rows. Repeating a step replaces what it wrote before."""
         rows, earlier = self._own_columns(rows), self._stored_steps(before=step)
         if 0 < len(earlier) < SNAPSHOT_EVERY:
-            self._write(rows, f"changes-{step}")
+            self._write(rows, "changes", step)
         else:
             self.replace(self._merge({**earlier, step: rows}), step)
 
     def replace(self, rows: DataFrame, step: int) -> None:
         """Store these rows as the whole table."""
-        self._write(self._own_columns(rows), f"snapshot-{step}")
+        self._write(self._own_columns(rows), "snapshot", step)
+        self._written.remove_before(min(self._live_folders(before=step), default=step))
+
+    @cached_property
+    def _written(self) -> files.OwnFolders:
+        return files.OwnFolders(self.spark)
 
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows.select(*StructType.fromDDL(self.schema).fieldNames())
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, step: int) -> None:
+        folder = files.join(self.path, f"{kind}-{step}")
+        self._written.claim(folder, step)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(files.join(self.path, folder), mode="overwrite")
+        writer.parquet(folder, mode="overwrite")
 
     def _live_folders(self, before: int | None = None) -> dict[int, str]:
         """The folders of the newest complete snapshot and the complete steps after it."""

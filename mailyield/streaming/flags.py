@@ -11,6 +11,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailyield.functions.dates import calendar_day
 from mailyield.functions.rates import ecpm
 from mailyield.operators.flags import OFFER, flagged
 from mailyield.operators.joins import union_all
@@ -22,7 +23,7 @@ from mailyield.sources.keyed import KeyedTable
 from mailyield.sources.readers import Source, load, load_stream
 from mailyield.sources.schemas import OFFERS, SENDS
 from mailyield.sources.scratch import cached, output_folder
-from mailyield.sources.writers import overwrite_partitions, read_table
+from mailyield.sources.writers import overwrite_partitions, read_table, rows_per_date
 from mailyield.streaming.runner import CATCH_UP, Pace, run_streams
 
 MOMENTS_SCHEMA = f"offer_id bigint, send_ts timestamp_ntz, {LOSS_SCHEMA}"
@@ -36,6 +37,7 @@ class _FlagKeeper:
     offers: DataFrame
     rules: LossRules
     moments_path: str
+    moment_folders: files.OwnFolders
     days: KeyedTable
     flags: KeyedTable
 
@@ -58,6 +60,8 @@ class _FlagKeeper:
         moments = totals(recent, [*OFFER, "send_ts"], LOSS_MEASURES, keep_null_keys=True)
         with cached(with_send_date(moments)) as arrived:
             stamped = arrived.hint("rebalance", "send_date").withColumn("batch", F.lit(batch_id))
+            for day in rows_per_date(arrived, "send_date"):
+                self.moment_folders.claim(self._folder_of(day), day)
             overwrite_partitions(stamped, self.moments_path, "send_date", "batch")
             days = (
                 union_all([trailing_window(earlier, anchor, longest), arrived])
@@ -65,16 +69,20 @@ class _FlagKeeper:
                 .agg(F.max("send_ts").alias("send_ts"), *sums(LOSS_MEASURES))
             )
             self.days.replace(days, batch_id)
+        self.moment_folders.remove_before((anchor - timedelta(days=longest)).date())
 
     def _current_flags(self, anchor: datetime) -> DataFrame:
         cut_days = [(anchor - timedelta(days=length)).date() for length in self.rules.windows]
-        whole_days = self.days.read().where(~F.col("send_date").isin(cut_days))
+        whole_days = self.days.read().where(~F.col("send_date").isin(*map(calendar_day, cut_days)))
         pieces = union_all([whole_days, *map(self._moments_on, cut_days)])
         return flagged(pieces, self.offers, OFFER, anchor, self.rules).withColumn("ecpm", ecpm())
 
     def _moments_on(self, day: date) -> DataFrame:
-        path = files.join(self.moments_path, f"send_date={day}")
-        return with_send_date(read_table(self.days.spark, path, MOMENTS_SCHEMA).drop("batch"))
+        stored = read_table(self.days.spark, self._folder_of(day), MOMENTS_SCHEMA)
+        return with_send_date(stored.drop("batch"))
+
+    def _folder_of(self, day: date) -> str:
+        return files.join(self.moments_path, f"send_date={day}")
 
 
 def stream_offer_flags(
@@ -97,6 +105,7 @@ def stream_offer_flags(
         offers=load(spark, source, OFFERS),
         rules=rules,
         moments_path=files.join(output, "live_offer_moments"),
+        moment_folders=files.OwnFolders(spark),
         days=KeyedTable(spark, days_path, DAYS_SCHEMA, [*OFFER, "send_date"]),
         flags=KeyedTable(spark, flags_path, FLAGS_SCHEMA, ["window_days", *OFFER]),
     )

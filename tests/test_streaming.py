@@ -9,7 +9,7 @@ import pytest
 
 from mailyield import jobs
 from mailyield.definitions import definition
-from mailyield.sources.keyed import KeyedTable
+from mailyield.sources.keyed import SNAPSHOT_EVERY, KeyedTable
 from mailyield.sources.schemas import SENDS
 from mailyield.streaming import alerts
 from mailyield.streaming.runner import Pace
@@ -130,3 +130,23 @@ def test_a_stream_with_an_interval_keeps_taking_files_until_it_is_stopped(spark,
             for stream in spark.streams.active:
                 stream.stop()
     assert rows(running.result(), "drops") == [(2,)]
+
+
+def test_a_long_run_keeps_a_bounded_number_of_steps_and_only_removes_its_own(spark, output):
+    KeyedTable(spark, output, "id long", ["id"]).upsert(spark.range(1), 0)
+    table = KeyedTable(spark, output, "id long", ["id"])
+    for step in range(1, 35):
+        table.upsert(spark.range(step, step + 1, 1, 1), step)
+        assert len(list(Path(output).iterdir())) <= 2 * SNAPSHOT_EVERY + 1
+    assert Path(output, "snapshot-0").exists() and not Path(output, "snapshot-10").exists()
+    assert (table.read().count(), table.read(before=30).count()) == (35, 30)
+
+
+def test_the_flag_stream_lets_go_of_what_has_left_the_windows(spark, tables, output):
+    source = tables(sends=[loss(send_ts=ago(100))])
+    for number, days in enumerate([60, 20, 0], start=1):
+        arrive(source, "sends", number, [loss(send_ts=ago(days))])
+    flags = jobs.stream_offer_flags(spark, source, output, pace=FILE_BY_FILE)
+    assert rows(flags, "window_days", "drops") == [(14, 1), (30, 2)]
+    for folders in ["live_offer_flags/*", "live_offer_days/*", "live_offer_moments/send_date=*"]:
+        assert len(list(Path(output).glob(folders))) == 2
