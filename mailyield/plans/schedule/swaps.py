@@ -13,7 +13,7 @@ from mailyield.operators.lookups import LIVE, join_list
 from mailyield.operators.ranking import top_per_group
 from mailyield.operators.trailing import upcoming
 from mailyield.plans.reviews.upcoming import ReviewInputs
-from mailyield.settings import CREATIVE_HISTORY_DAYS, DEFAULT_AS_OF, REVIEW_RULES, LossRules
+from mailyield.settings import CREATIVE_HISTORY_DAYS, REVIEW_RULES, LossRules
 from mailyield.sources.readers import Source
 from mailyield.sources.schemas import PLAN_IDENTITY
 from mailyield.sources.scratch import materialize
@@ -30,10 +30,17 @@ def shortlists(
     return best.groupBy("dp_pub").agg(F.sort_array(entries).alias("shortlist"))
 
 
-def assign_swaps(plans: DataFrame, lists: DataFrame) -> DataFrame:
-    """Give each plan an offer from its list's shortlist, taking them in turn from day to day."""
-    turn = F.pmod(F.unix_date(day_of("scheduled_ts")), F.array_size("shortlist"))
-    swap = F.get("shortlist", turn)
+def assign_swaps(plans: DataFrame, lists: DataFrame, choices: int) -> DataFrame:
+    """Give each plan an offer from its list's shortlist, in turn from slot to slot and day to day.
+
+    No offer is booked in two slots of a list and day; slots beyond the shortlist get none.
+    """
+    slot = ["dp_pub", "day", "drop_slot"]
+    plans = plans.withColumn("day", F.unix_date(day_of("scheduled_ts")))
+    places = top_per_group(plans.select(*slot).distinct(), slot[:2], slot[2:], choices, "place")
+    plans = join_lookup(plans, places, slot, nulls_match=True)
+    place, size = F.col("place"), F.array_size("shortlist")
+    swap = F.when(place <= size, F.get("shortlist", F.pmod(F.col("day") + place - 1, size)))
     return join_lookup(plans, lists, ["dp_pub"]).select(
         *PLAN_IDENTITY,
         *OFFER,
@@ -46,7 +53,7 @@ def upcoming_offer_swaps(
     spark: SparkSession,
     source: Source,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     rules: LossRules = REVIEW_RULES,
     history_days: int = CREATIVE_HISTORY_DAYS,
     choices: int = 3,
@@ -66,4 +73,4 @@ def upcoming_offer_swaps(
 
     plans = join_lookup(upcoming(inputs.planned_sends, as_of), losing, OFFER, "left_semi")
     lists = shortlists(history, usable, rules.ecpm_below, choices)
-    return assign_swaps(join_list(plans, inputs.accounts), lists)
+    return assign_swaps(join_list(plans, inputs.accounts), lists, choices)

@@ -10,12 +10,18 @@ WITH losing AS (${flagged_offers}), best AS (
     )
     WHERE delivered > 0 AND ecpm >= 1
     QUALIFY turn < 3
+), freed AS (
+    SELECT *, dense_rank() OVER (
+        PARTITION BY dp_pub, scheduled_ts::DATE ORDER BY drop_slot NULLS FIRST
+    ) - 1 AS place
+    FROM (${plans_with_list})
+    WHERE scheduled_ts >= TIMESTAMP '2023-08-01 09:00:00'
+        AND offer_id IN (SELECT offer_id FROM losing)
 )
 SELECT
     scheduled_ts, dataset, drop_slot, campaign_id, p.offer_id, p.dp_pub,
     b.offer_id AS swap_offer_id, ecpm AS swap_ecpm, delivered AS swap_delivered
-FROM (${plans_with_list}) p
+FROM freed p
 LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY dp_pub) AS choices FROM best) b
-    ON b.dp_pub = p.dp_pub AND turn = (scheduled_ts::DATE - DATE '1970-01-01') % choices
-WHERE scheduled_ts >= TIMESTAMP '2023-08-01 09:00:00'
-    AND p.offer_id IN (SELECT offer_id FROM losing)
+    ON b.dp_pub = p.dp_pub AND place < choices
+    AND turn = (scheduled_ts::DATE - DATE '1970-01-01' + place) % choices
