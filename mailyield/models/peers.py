@@ -1,20 +1,19 @@
 """Peer groups: lists clustered by the mix of verticals that they mail."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from mailyield.operators.joins import join_lookup
+from mailyield.operators.running import with_total_before
 from mailyield.operators.totals import totals
+from mailyield.sources.literals import literal_table
 from mailyield.sources.readers import Source, load
 from mailyield.sources.schemas import SENDS
 from mailyield.sources.scratch import materialize
 
-# The commonest verticals get a coordinate each. Any others are hashed onto further coordinates, so
-# every send counts and a vector stays short however many spellings the log holds.
-OWN_COORDINATES = 128
-SHARED_COORDINATES = 128
 SEED = 1
 
 
@@ -27,24 +26,35 @@ def vertical_shares(sends: DataFrame) -> DataFrame:
     )
 
 
-def cluster_lists(shares: DataFrame, groups: int) -> DataFrame:
-    """Each list's ``peer_group``, by k-means on its shares."""
-    commonest = totals(shares, ["vertical"], ["drops"]).orderBy(F.desc("drops"), "vertical")
-    names = [row.vertical for row in commonest.take(OWN_COORDINATES)]
-    if len(names) < 2:
-        return shares.select("dp_pub", F.lit(0).alias("peer_group"))
-
-    width = len(names) + (SHARED_COORDINATES if len(names) == OWN_COORDINATES else 0)
-    own = F.nullifzero(F.array_position(F.lit(names), F.col("vertical")))
-    shared = F.pmod(F.xxhash64("vertical"), F.lit(SHARED_COORDINATES)) + OWN_COORDINATES + 1
-    entries = ", ".join(f"sum(if(coordinate = {n + 1}, share, 0))" for n in range(width))
-    profiles = materialize(
-        shares.withColumn("coordinate", F.coalesce(own, shared))
-        .groupBy("dp_pub")
-        .agg(array_to_vector(F.expr(f"array({entries})")).alias("features"))
+def list_profiles(shares: DataFrame) -> DataFrame:
+    """Each list's shares as a sparse vector ``features``, with a coordinate for every vertical."""
+    verticals = shares.select("vertical", F.lit(1).alias("one")).distinct()
+    coordinates = with_total_before(verticals, ["vertical"], "one", "coordinate")
+    entries = F.sort_array(F.collect_list(F.struct("coordinate", "share")))
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(coordinates.count()).alias("size"),
+        entries["coordinate"].alias("indices"),
+        entries["share"].alias("values"),
     )
-    model = KMeans(k=groups, seed=SEED, maxIter=40, tol=1e-3, predictionCol="peer_group")
-    return model.fit(profiles).transform(profiles).drop("features")
+    # Spark has no function that makes a sparse vector, but it reads one from its fields in JSON.
+    layout = StructType([StructField("features", VectorUDT())])
+    vector = F.from_json(F.to_json(F.struct(sparse.alias("features"))), layout)["features"]
+    placed = join_lookup(shares, coordinates, ["vertical"])
+    return placed.groupBy("dp_pub").agg(vector.alias("features"))
+
+
+def cluster_lists(shares: DataFrame, groups: int) -> DataFrame:
+    """Each list's ``peer_group``, by k-means on its shares; no more groups than profiles differ."""
+    profiles = materialize(list_profiles(shares)).withColumn("key", F.xxhash64("features"))
+    keys = sorted(key for (key,) in profiles.select("key").distinct().take(groups + 1))
+    if len(keys) <= groups:
+        numbers = literal_table(shares.sparkSession, enumerate(keys), "peer_group int, key long")
+        grouped = profiles.join(numbers, "key")
+    else:
+        model = KMeans(k=groups, seed=SEED, maxIter=40, tol=1e-3, predictionCol="peer_group")
+        grouped = model.fit(profiles).transform(profiles)
+    return grouped.select("dp_pub", "peer_group")
 
 
 def measure_distances(shares: DataFrame, assignments: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """An early warning for offers that are about to meet the loss limits.
 
-The log is looked at from several past moments, each one review window before the next. What an
+The whole log is looked at from past moments, each one review window before the next. What an
 offer had done up to such a moment, and whether it lost money in the window after, is one example
 for a logistic regression.
 """
 
+import math
 from datetime import datetime, time, timedelta
 from itertools import chain
 
@@ -18,7 +19,6 @@ from mailyield.functions.rates import signed_log
 from mailyield.models.holdout import holdout_cut
 from mailyield.operators.flags import is_losing
 from mailyield.operators.totals import LOSS_MEASURES, sums, totals
-from mailyield.operators.trailing import trailing_window
 from mailyield.settings import REVIEW_RULES, LossRules
 from mailyield.sources.readers import Source, load
 from mailyield.sources.schemas import SENDS
@@ -29,9 +29,7 @@ LOOK_BACKS = (7, 14, 30)
 RUNNING_DAYS = max(LOOK_BACKS)
 
 
-def offer_examples(
-    sends: DataFrame, cut: datetime | None, rules: LossRules, past_windows: int
-) -> DataFrame:
+def offer_examples(sends: DataFrame, cut: datetime | None, rules: LossRules) -> DataFrame:
     """Per running offer and moment, its ``features`` then and whether it ``lost`` afterwards.
 
     ``windows_back`` is 0 for the cut itself. The outcomes of all earlier moments end by the cut.
@@ -39,14 +37,16 @@ def offer_examples(
     window_days = min(rules.windows)
     time_of_day = cut - datetime.combine(cut, time.min) if cut else timedelta()
     from_cut = F.date_diff(F.col("send_ts") - time_of_day, moment(cut))
-    relevant = trailing_window(sends, cut, past_windows * window_days + RUNNING_DAYS)
-    daily = totals(relevant.withColumn("day", from_cut), ["offer_id", "day"], LOSS_MEASURES)
+    daily = totals(sends.withColumn("day", from_cut), ["offer_id", "day"], LOSS_MEASURES)
 
+    # A day is an outcome for one moment, and part of the look-backs of the next few.
+    outcome_of = F.greatest(F.ceil(-F.col("day") / window_days), F.lit(0))
+    seen_from = F.sequence(outcome_of - math.ceil(RUNNING_DAYS / window_days), outcome_of)
     viewed = (
         daily.repartition("offer_id")
-        .withColumn("windows_back", F.explode(F.sequence(F.lit(0), F.lit(past_windows))))
+        .withColumn("windows_back", F.explode(seen_from))
         .withColumn("day", F.col("day") + F.col("windows_back") * window_days)
-        .where(f"day >= -{RUNNING_DAYS} AND (day < {window_days} OR windows_back = 0)")
+        .where(f"day >= -{RUNNING_DAYS} AND windows_back >= 0")
     )
     before = [sums(LOSS_MEASURES, f"day BETWEEN -{n} AND -1", f"{{}}_{n}") for n in LOOK_BACKS]
     prior_drops = F.col(f"drops_{RUNNING_DAYS}")
@@ -100,7 +100,6 @@ def offer_loss_early_warning(
     source: Source,
     *,
     rules: LossRules = REVIEW_RULES,
-    past_windows: int = 12,
     live: bool = False,
 ) -> DataFrame:
     """Predict which running offers will meet the 14-day loss limits two weeks on.
@@ -111,5 +110,5 @@ def offer_loss_early_warning(
     """
     sends = load(spark, source, SENDS)
     cut = holdout_cut(sends, 0 if live else min(rules.windows))
-    risks = score_risk(offer_examples(sends, cut, rules, past_windows))
+    risks = score_risk(offer_examples(sends, cut, rules))
     return risks.drop("lost") if live else risks
