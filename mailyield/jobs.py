@@ -1,5 +1,6 @@
 """Every job in one place: ``from mailyield.jobs import offer_underperformers``."""
 
+from mailyield.models.breaks import offer_ecpm_breaks
 from mailyield.models.factors import list_offer_click_factors
 from mailyield.models.lift import dkim_lift
 from mailyield.models.peers import list_peer_groups
@@ -7,6 +8,7 @@ from mailyield.models.recommendations import list_offer_recommendations
 from mailyield.models.revenue import planned_send_revenue_forecast, send_revenue_model
 from mailyield.models.trend import affiliate_revenue_forecast
 from mailyield.models.warning import offer_loss_early_warning
+from mailyield.models.weights import health_score_weights
 from mailyield.plans.affiliates.exposure import low_health_loss_exposure
 from mailyield.plans.affiliates.health import (
     affiliate_current_health,
@@ -26,6 +28,7 @@ from mailyield.plans.ingest.audit import send_log_audit
 from mailyield.plans.ingest.exports import export_validation, latest_export_load
 from mailyield.plans.ingest.history import export_history_merge
 from mailyield.plans.ingest.lookups import lookup_tables_load
+from mailyield.plans.ingest.repair import send_log_repair
 from mailyield.plans.ingest.restatements import export_restatements, export_revenue_maturity
 from mailyield.plans.performance.creatives import creative_fatigue, creative_performance
 from mailyield.plans.performance.lists import (
@@ -93,6 +96,7 @@ _ALL = (
     content_pitch_performance,
     unused_content,
     send_log_audit,
+    send_log_repair,
     latest_export_load,
     export_validation,
     export_history_merge,
@@ -148,6 +152,8 @@ _ALL = (
     planned_send_revenue_forecast,
     affiliate_revenue_forecast,
     offer_loss_early_warning,
+    offer_ecpm_breaks,
+    health_score_weights,
 )
 
 JOBS = {job.__name__: job for job in _ALL}

@@ -4,7 +4,7 @@ The send log is summed to one row per affiliate and month before anything else h
 then share a single shuffle, and span no more rows than the calendar has months.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
@@ -18,7 +18,8 @@ from mailyield.operators.lookups import affiliate_sends
 from mailyield.operators.totals import having, totals
 from mailyield.settings import TREND_RULES, TrendRules
 from mailyield.sources import files
-from mailyield.sources.readers import Source, literal_table, load, load_all
+from mailyield.sources.literals import literal_table
+from mailyield.sources.readers import Source, load, load_all
 from mailyield.sources.schemas import AFFILIATE_OVERRIDES, SENDS
 from mailyield.sources.scratch import output_folder
 from mailyield.sources.writers import write_table
@@ -52,13 +53,23 @@ def skip_first_month(trend: DataFrame) -> DataFrame:
     return numbered.where("position > 1").drop("position")
 
 
-def add_changes(trend: DataFrame) -> DataFrame:
-    """Add the ``_pct_change`` of rolling revenue, eCPM and volume from the row before.
+def add_rolling_rates(trend: DataFrame) -> DataFrame:
+    """Add the eCPM and the clicks per open of the rolling means."""
+    return trend.withColumns(
+        {
+            "rolling_ecpm": ratio("rolling_revenue", "rolling_delivered") * 1000,
+            "rolling_cto": cto("rolling_clicks", "rolling_opens"),
+        }
+    )
 
-    A month without an eCPM keeps the last known one, and so shows no change.
+
+def add_changes(trend: DataFrame, figures: Sequence[str]) -> DataFrame:
+    """Add the ``_pct_change`` of each rolling figure from the row before.
+
+    A month without a rate keeps the last known one, and so shows no change.
     """
     series, compared, changes = affiliate_months(), {}, {}
-    for name in ("revenue", "ecpm", "delivered"):
+    for name in figures:
         compared[f"{name}_now"] = forward_fill(f"rolling_{name}", series)
         compared[f"{name}_before"] = last_known(f"rolling_{name}", series)
         changes[f"{name}_pct_change"] = percent_change(f"{name}_now", f"{name}_before")
@@ -71,10 +82,6 @@ def score_health(trend: DataFrame) -> DataFrame:
     The changes are taken after the first month is left out. An affiliate's second month therefore
     has none, scores lowest and is labelled Low.
     """
-    rates = {
-        "rolling_ecpm": ratio("rolling_revenue", "rolling_delivered") * 1000,
-        "rolling_cto": cto("rolling_clicks", "rolling_opens"),
-    }
     points = {
         "revenue_score": scores.revenue_score("revenue_pct_change"),
         "ecpm_score": scores.ecpm_score("ecpm_pct_change"),
@@ -82,8 +89,8 @@ def score_health(trend: DataFrame) -> DataFrame:
     }
     return (
         skip_first_month(trend)
-        .withColumns(rates)
-        .transform(add_changes)
+        .transform(add_rolling_rates)
+        .transform(add_changes, ["revenue", "ecpm", "delivered"])
         .withColumns(points)
         .withColumn("severity_total", scores.severity_total())
         .withColumn("health_label", scores.health_label("severity_total"))

@@ -13,6 +13,7 @@ from tests.comparing import assert_matches_sql
 from tests.explaining import assert_scalable, written_frames
 
 DEFINED = [name for name in JOBS if has_definition(name)]
+NEVER_EMPTY = ["health_score_weights"]
 NEED_AN_EXPORT = ["latest_export_load", "daily_review_run"]
 
 
@@ -80,7 +81,7 @@ def test_plans_of_all_written_tables(on_sample):
         assert_scalable(frame)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_AN_EXPORT])
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {*NEED_AN_EXPORT, *NEVER_EMPTY}))
 def test_empty_tables_give_no_rows(on_empty, name):
     assert on_empty.results[name].result().collect() == []
 

@@ -3,13 +3,19 @@
 import math
 from collections import Counter
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from mailyield import jobs
-from mailyield.models import peers
+from mailyield.functions.dates import moment
+from mailyield.models.revenue import forecast_plans
+from mailyield.operators.trailing import upcoming
+from mailyield.sources.readers import load_all
+from mailyield.sources.schemas import ACCOUNTS, OFFERS, PLANNED_SENDS, SENDS
 from tests.awkward import awkward_tables
 from tests.comparing import assert_same_rows, rows
 from tests.tables import account, ago, loss, offer, plan, send
@@ -214,10 +220,21 @@ def test_peer_groups_are_tight_and_lists_lie_nearest_to_their_own(spark, source)
     assert (own**2).sum() <= 0.8 * ((shares - shares.mean()) ** 2).to_numpy().sum()
 
 
-def test_distances_stay_exact_when_rare_verticals_share_coordinates(spark, sample, monkeypatch):
-    monkeypatch.setattr(peers, "OWN_COORDINATES", 8)
-    monkeypatch.setattr(peers, "SHARED_COORDINATES", 4)
-    peer_distances(spark, sample)
+def test_rare_verticals_tell_peer_groups_apart_among_hundreds(spark, tables):
+    sends = [send(dp_pub="broad", vertical=f"common {n}") for n in range(320)] * 50
+    for n in range(200):
+        sends += [send(dp_pub=f"list {n}", vertical=f"rare {n % 5}")]
+        sends += [send(dp_pub=f"list {n}", vertical=f"common {n}")] * (n < 20)
+    own, shares, to_all = peer_distances(spark, tables(sends=sends))
+    assert (own <= to_all.min(axis=1) + 1e-9).mean() >= 0.95
+    assert (own**2).sum() <= 0.3 * ((shares - shares.mean()) ** 2).to_numpy().sum()
+
+
+@pytest.mark.parametrize("others", [0, 200])
+def test_fewer_profiles_than_groups(spark, tables, others):
+    sends = [send(), send(vertical="Solar"), *(send(dp_pub=f"list {n}") for n in range(others))]
+    own, *_ = peer_distances(spark, tables(sends=sends))
+    assert own.tolist() == [0] * (1 + others)
 
 
 def test_fewer_lists_than_groups(spark, tables):
@@ -240,3 +257,74 @@ def test_the_lift_is_not_misled_by_where_each_segment_is_mailed(spark, tables):
     (result,) = jobs.dkim_lift(spark, tables(sends=sends)).collect()
     assert (result.comparisons, result.click_lift) == (2, pytest.approx(1.2))
     assert result.click_lift_low is None
+
+
+def test_the_lifts_bounds_cover_a_known_lift_as_often_as_they_claim(spark, tables):
+    draw, sends = np.random.default_rng(0), []
+    for vertical, dp_pub in product(range(300), range(60)):
+        usual = draw.uniform(20, 200)
+        for message, lift in [("DKIM", 1.2), (None, 1.0)]:
+            clicks = int(draw.poisson(usual * lift * draw.gamma(10, 0.1)))
+            keys = {"vertical": str(vertical), "dp_pub": str(dp_pub)}
+            sends.append(send(message=message, clicks=clicks, **keys))
+    found = jobs.dkim_lift(spark, tables(sends=sends)).collect()
+    assert 0.9 < np.mean([row.click_lift_low < 1.2 < row.click_lift_high for row in found]) < 0.98
+
+
+def test_the_forecast_of_past_plans_beats_the_average_mailing(spark, sample):
+    plans, sends, offers, accounts = load_all(spark, sample, PLANNED_SENDS, SENDS, OFFERS, ACCOUNTS)
+    earlier = sends.where(F.col("send_ts") < moment(CUT))
+    forecast = forecast_plans(upcoming(plans, CUT), earlier, offers, accounts).toPandas()
+    actual = read_sends(sample).astype({"revenue": float}).dropna(subset="revenue")
+    keys = ["dp_pub", "offer_id", "day"]
+    sent = actual.assign(day=actual.send_ts.dt.date).groupby(keys).revenue.mean()
+    kept = forecast.assign(day=forecast.scheduled_ts.dt.date).join(sent, on=keys, how="inner")
+    average = actual.revenue[actual.send_ts < CUT].mean()
+    error = (kept.predicted_revenue - kept.revenue).abs().sum()
+    ratio = error / (average - kept.revenue).abs().sum()
+    assert len(kept) > 500 and ratio < 0.7, ratio
+
+
+def test_breaks_have_the_highest_score_of_all_splits(spark, source):
+    sends = read_sends(source).query("delivered > 0").astype({"revenue": float})
+    daily = sends.groupby(["offer_id", sends.send_ts.dt.date])[["revenue", "delivered"]].sum()
+    found = {row.offer_id: row for row in jobs.offer_ecpm_breaks(spark, source).collect()}
+    histories = {key: days for key, days in daily.groupby("offer_id") if len(days) >= 14}
+    assert found and found.keys() == histories.keys()
+    for offer_id, days in histories.items():
+        splits, amounts, row = {}, days.to_numpy(float), found[offer_id]
+        for place in range(7, len(days) - 6):
+            (early, before), (late, after) = amounts[:place].sum(0), amounts[place:].sum(0)
+            rates = early * 1000 / before, late * 1000 / after
+            score = (rates[0] - rates[1]) * math.sqrt(before * after / (before + after))
+            splits[days.index[place][1]] = (*rates, score)
+        assert row.send_days == len(days) and row[3:] == pytest.approx(splits[row.break_date])
+        assert row.score == pytest.approx(max(score for *_, score in splits.values()))
+
+
+def test_health_weights_zero_the_gradient_of_the_penalised_loss(spark, sample):
+    sends = read_sends(sample).astype({"revenue": float})
+    overrides = pd.read_parquet(f"{sample}/affiliate_overrides.parquet").set_index("dp_pub")
+    affiliate = sends.dp_pub.map(overrides.affiliate_id).fillna(sends.affiliate_id)
+    month = sends.send_ts.dt.year * 12 + sends.send_ts.dt.month
+    kept = sends[sends.send_ts >= "2022-01-01"].groupby([affiliate, month])
+    features, outcomes = [], []
+    for _, own in kept[["revenue", "delivered", "clicks", "opens"]].sum().groupby(level=0):
+        own = own.droplevel(0)
+        means = own.rolling(2).mean().iloc[1:]
+        means = means.assign(ecpm=means.revenue / means.delivered, cto=means.clicks / means.opens)
+        figures = means[["revenue", "ecpm", "cto", "delivered"]].ffill()
+        changes = (figures / figures.shift() - 1).clip(-1, 1).dropna()
+        for number, row in changes[changes.index <= month.max() - 2].iterrows():
+            features.append([*row, 1])
+            outcomes.append(own.revenue.get(number + 1, 0) >= own.revenue[number])
+
+    found = {row.term: row for row in jobs.health_score_weights(spark, sample).collect()}
+    weights = np.array([found[term].weight for term in [*figures.columns, "intercept"]])
+    errors = 1 / (1 + np.exp(-np.array(features) @ weights)) - np.array(outcomes)
+    assert {row.examples for row in found.values()} == {len(outcomes)}
+    assert np.abs(errors @ features + weights).max() < 1e-3
+
+
+def test_health_weights_are_zero_without_examples(spark, empty):
+    assert rows(jobs.health_score_weights(spark, empty), "weight", "examples") == [(0, 0)] * 5
