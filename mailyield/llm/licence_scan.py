@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from mailyield.llm.licence_texts import known_licences
 from mailyield.llm.tables import broadcast_if_few, identified
 from mailyield.llm.tasks import map_records, text_or_empty
-from mailyield.sources.readers import literal_table
+from mailyield.sources.literals import literal_table
 
-# Spellings that the SPDX matching guidelines treat as equal, as stems.
+# Spellings that the SPDX matching guidelines treat as equal, as stems and as phrases.
 _SPELLINGS = {
     "&": "and",
     "acknowledgement": "acknowledgment",
@@ -41,29 +41,38 @@ _SPELLINGS = {
     "utilis": "utiliz",
     "whilst": "while",
 }
-_HOLDER = re.compile(r"copyright[\W_]+owner")
+_PHRASES = {
+    "copyright owner": "copyright holder",
+    "non commercial": "noncommercial",
+    "non infringement": "noninfringement",
+    "per cent": "percent",
+    "sub license": "sublicense",
+}
 # After any comment marks: a copyright sign, or the word followed by a sign, year or placeholder.
 _COPYRIGHT_LINE = re.compile(
     r"[^\w©]*?(?:©|\(c\)\s*\d{4}|(?:copyright|copr\.)[\s:]*(?:©|\(c\)|\d{4}|[<\[{]))"
 )
-_RESERVATION = "allrightsreserved"
-_NO_WORD = re.compile(r"[\W_]+")
+_RESERVATION = "all rights reserved "
+_WORD = re.compile(r"[^\W_]+")
 _OPENING_CHARS = 8
 
 
 def canonical_lines(text: str) -> list[tuple[int, str]]:
-    """The number, from 1, and the bare letters and digits of each line that says something."""
-    folded = unicodedata.normalize("NFKC", text).casefold()
-    for variant, usual in _SPELLINGS.items():
-        folded = folded.replace(variant, usual)
-    folded = _HOLDER.sub(lambda match: match[0].replace("owner", "holder"), folded)
-    numbered = enumerate(folded.splitlines(), 1)
-    bare = ((n, _NO_WORD.sub("", line)) for n, line in numbered if not _COPYRIGHT_LINE.match(line))
-    return [(number, line) for number, line in bare if line]
+    """The number, from 1, of each line that says something, and its words, each with a space."""
+    folded = _respelled(unicodedata.normalize("NFKC", text).casefold(), _SPELLINGS)
+    lines = ("" if _COPYRIGHT_LINE.match(line) else line for line in folded.splitlines())
+    spaced = _respelled("\n".join(" ".join(_WORD.findall(line)) for line in lines), _PHRASES)
+    return [(number, f"{line} ") for number, line in enumerate(spaced.split("\n"), 1) if line]
+
+
+def _respelled(text: str, spellings: Mapping[str, str]) -> str:
+    for variant, usual in spellings.items():
+        text = text.replace(variant, usual)
+    return text
 
 
 def canonical(text: str) -> str:
-    """The form in which texts are compared. Beside other lines, "All rights reserved" is left out."""
+    """The form in which texts are compared; "All rights reserved" counts only if it is all."""
     lines = [line for _, line in canonical_lines(text)]
     return "".join([line for line in lines if line != _RESERVATION] or lines[:1])
 
