@@ -6,7 +6,7 @@ items: children inherit whole bins, and items that lose theirs are placed again
 
 from bisect import bisect_left, insort
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -67,9 +67,17 @@ class Island:
         return self.best_fit(child)
 
     def mutate(self, packing: np.ndarray) -> np.ndarray:
-        """Dissolve a few bins, the emptier the likelier, and place their items by best fit."""
-        dissolved = self._draw(self.capacity - self.fills(packing))
-        return self.best_fit(np.where(np.isin(packing, dissolved), UNPLACED, packing))
+        """Dissolve a few bins, the emptier the likelier, and try to make full ones of their items.
+
+        That is where new genes come from. Items that end up in no full bin are placed by best fit.
+        """
+        dissolved = np.isin(packing, self._draw(self.capacity - self.fills(packing)))
+        loose = replace(self, lengths=self.lengths[dissolved])
+        refilled = loose._fill_bin_by_bin()
+        is_full = loose.fills(refilled)[refilled] == self.capacity
+        child = packing.copy()
+        child[dissolved] = np.where(is_full, refilled + packing.max() + 1, UNPLACED)
+        return self.best_fit(child)
 
     def best_fit(self, partial: np.ndarray) -> np.ndarray:
         """Put each unplaced item, longest first, in the fullest bin that has room for it."""
