@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailyield.llm.containment import Containment, ContainmentIndex
-from mailyield.llm.tables import identified, with_total_before, without
+from mailyield.llm.tables import identified, without
 from mailyield.llm.tasks import Columns, map_chunks, text_or_empty
 from mailyield.operators.joins import union_all
-from mailyield.sources.readers import empty_table
+from mailyield.operators.running import with_total_before
+from mailyield.sources.literals import empty_table
 from mailyield.sources.scratch import materialize
 
 LEAKED = Containment()

@@ -200,7 +200,7 @@ def _followers(buckets: DataFrame) -> DataFrame:
 
 
 def _unsettled(followers: DataFrame, components: DataFrame) -> DataFrame:
-    """The documents that share a bucket with one they are neither connected to nor compared with."""
+    """The followers that share a bucket with a follower in another component."""
     placed = _with_component(followers, "doc_id", components, "component_id")
     is_split = F.min("component_id") < F.max("component_id")
     split = placed.groupBy("bucket").agg(is_split.alias("is_split")).where("is_split")

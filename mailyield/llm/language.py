@@ -18,7 +18,7 @@ from mailyield.llm.arrays import Ragged, multipliers
 from mailyield.llm.counting import count_by_language, language_totals
 from mailyield.llm.tasks import Columns, per_text
 from mailyield.llm.words import SPACE, Character, classes_of, code_points, shingles
-from mailyield.sources.readers import literal_table
+from mailyield.sources.literals import literal_table
 from mailyield.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -79,7 +79,7 @@ class LanguageFilters:
     false_positive_rates: np.ndarray
 
     def shares(self, texts: Sequence[str]) -> np.ndarray:
-        """For each text and language, the share of its n-grams that are typical; NaN without any."""
+        """Per text and language, the share of its n-grams that are typical; NaN without any."""
         hits, totals = np.zeros((len(texts), len(self.masks), 8)), np.zeros((len(texts), 1))
         for ngrams in self.shape.ngrams(texts):
             probed = [self.masks.take(slots, axis=1) for slots in self.shape.slots(ngrams.values)]

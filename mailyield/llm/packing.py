@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from mailyield.llm.arrays import Ragged, offsets_of, ranges
 from mailyield.llm.genetic import Island
-from mailyield.llm.tables import identified, with_total_before
+from mailyield.llm.tables import identified
 from mailyield.llm.tasks import Columns, map_chunks, ship_library, text_or_empty
 from mailyield.llm.tokenizing import END_ID, TOKEN_CHUNK_BYTES, as_binary, encoder_for
+from mailyield.operators.running import with_total_before
 from mailyield.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
@@ -118,7 +119,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _search(ranked: DataFrame, shards: int, capacity: int, evolution: Evolution) -> DataFrame:
-    """The place of every rank. Item ``i`` of a shard is the piece of rank ``i * shards + shard``."""
+    """The place of every rank. Item ``i`` of a shard has the rank ``i * shards + shard``."""
     tasks = shards * evolution.islands
     population = (
         ranked.groupBy((F.col("rank") % shards).alias("shard"))

@@ -51,7 +51,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as kind:start:end, with counts and a digest of the patterns' ones."""
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", texts)
 
     def counted(kind: str) -> Column:
         found = F.array_size(F.filter("spans", lambda span: span.kind == kind))

@@ -1,13 +1,9 @@
 """Steps on tables of documents that several operators share."""
 
-from collections.abc import Sequence
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailyield.sources import files
-from mailyield.sources.readers import literal_table
 from mailyield.sources.scratch import materialize
 
 # The most rows of a few numbers each that are sent to every executor.
@@ -51,19 +47,3 @@ def identified(docs: DataFrame) -> DataFrame:
     ranked = only(named, repeated).select(F.struct("*").alias("row"))
     chosen = ranked.withColumn("rank", F.row_number().over(by_text)).where("rank = 1")
     return without(named, repeated).union(chosen.select("row.*"))
-
-
-def with_total_before(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
-    """Add the column ``name``: the sum of ``amount`` over all earlier rows in a unique ``order``.
-
-    Each range of the order is summed by a task of its own, and only the ranges' totals are
-    gathered. The ranges are stored first, because Spark draws their bounds anew for every job.
-    """
-    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged)
-    totals = dict(sorted(ranged.groupBy("_range").agg(F.sum(amount)).collect()))
-    bases = zip(totals, accumulate(totals.values(), initial=0), strict=False)
-    bases = literal_table(rows.sparkSession, bases, "_range int, _base long")
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.col("_base") + F.sum(amount).over(so_far) - F.col(amount)
-    return ranged.join(F.broadcast(bases), "_range").select(*rows.columns, total.alias(name))

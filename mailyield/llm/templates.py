@@ -314,8 +314,9 @@ class _Parser:
                 return apply(_OPERATORS[type(sign)], a, b)
             case ast.BoolOp(sign, [first, *others]):
                 rest = apply(bool, ast.BoolOp(sign, others) if others[1:] else others[0])
-                branches = (rest, Constant(False)) if type(sign) is ast.And else (Constant(True), rest)
-                return Choice(self._convert(first), *branches)
+                if isinstance(sign, ast.And):
+                    return Choice(self._convert(first), rest, Constant(False))
+                return Choice(self._convert(first), Constant(True), rest)
             case ast.IfExp(test, then, otherwise):
                 return Choice(*map(self._convert, (test, then, otherwise)))
             case ast.Call(ast.Name(name), arguments, []) if name in self.functions:

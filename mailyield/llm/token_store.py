@@ -15,12 +15,12 @@ from operator import itemgetter
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mailyield.llm.seekable import FrameReader, FrameWriter
-from mailyield.llm.tables import identified, only, with_total_before
+from mailyield.llm.tables import identified, only
 from mailyield.llm.tasks import as_columns, map_records, map_stream, text_or_empty
-from mailyield.llm.tokenizing import END_ID, TOKEN_CHUNK_BYTES, as_binary, encoder_for
+from mailyield.llm.tokenizing import END_ID, TOKEN_CHUNK_BYTES, encoder_for
+from mailyield.operators.running import with_total_before
 from mailyield.sources import files
 from mailyield.sources.scratch import materialize
 
@@ -69,7 +69,9 @@ def write_tokens(
 
     texts = identified(docs.select("doc_id", text_or_empty()))
     in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    entries = map_stream(in_order, lambda c: as_columns(write_files(c)), _ENTRIES, TOKEN_CHUNK_BYTES)
+    entries = map_stream(
+        in_order, lambda chunks: as_columns(write_files(chunks)), _ENTRIES, TOKEN_CHUNK_BYTES
+    )
     with_total_before(materialize(entries), ["doc_id"], "n_tokens", "start").write.parquet(index)
 
 

@@ -1,4 +1,4 @@
-"""Allowing or blocking web pages: by hand-written rules first, and else by the host's reputation."""
+"""Allowing or blocking web pages: by hand-written rules, or else by the host's reputation."""
 
 from collections.abc import Collection, Sequence
 from string import ascii_lowercase, ascii_uppercase
@@ -29,7 +29,8 @@ class Rule(NamedTuple):
 def split_url(url: Column) -> dict[str, Column]:
     """The ``host``, with A to Z in lower case, and the ``path``; both empty without ``://``."""
     host, path = (
-        F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", part), F.lit("")) for part in (1, 2)
+        F.coalesce(F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group), F.lit(""))
+        for group in (1, 2)
     )
     return {"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path}
 
