@@ -8,13 +8,16 @@ from datetime import date, datetime
 from pathlib import Path
 
 from mailyield.jobs import JOBS
+from mailyield.plans.reviews.publishing import latest_reports
 from mailyield.session import build_session
-from mailyield.settings import LossRules, TrendRules
+from mailyield.settings import LossRules, TrendRules, present
 from mailyield.sources import files
 from mailyield.sources.readers import Folder
 from mailyield.sources.writers import write_table
 from mailyield.streaming.runner import Pace
 
+# The jobs read a folder of input tables; this command reads one of published reports.
+COMMANDS = {**JOBS, latest_reports.__name__: latest_reports}
 FORMATS = ("parquet", "csv", "json", "orc")
 
 
@@ -56,10 +59,10 @@ def _option_style(default: object) -> dict:
 
 
 def _settings(job: Callable) -> dict[str, object]:
-    """The job's settings with their defaults, except that the present is the wall clock's."""
+    """The job's settings with their defaults, with the present fixed for the whole run."""
     settings = dict(job.__kwdefaults__ or {})
     if "as_of" in settings:
-        settings["as_of"] = datetime.now().replace(microsecond=0)
+        settings["as_of"] = present()
     return settings
 
 
@@ -88,7 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all sub-commands."""
     parser = argparse.ArgumentParser("mailyield", description="E-mail marketing analytics.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in sorted(JOBS.items()):
+    for name, job in sorted(COMMANDS.items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         _add_options(commands.add_parser(name, help=summary, description=description), job)
@@ -98,7 +101,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. Its result goes to ``<output>/results/<job>``, and its first rows are shown."""
     given = build_parser().parse_args(arguments)
-    job = JOBS[given.job]
+    job = COMMANDS[given.job]
     source = Folder(
         given.input,
         format=given.format,

@@ -16,7 +16,6 @@ from mailyield.operators.joins import join_lookup
 from mailyield.operators.lookups import join_list
 from mailyield.operators.totals import having, with_drops
 from mailyield.operators.trailing import newest_send, upcoming
-from mailyield.settings import DEFAULT_AS_OF
 from mailyield.sources.readers import Source, load, load_all
 from mailyield.sources.schemas import ACCOUNTS, OFFERS, PLAN_IDENTITY, PLANNED_SENDS, SENDS
 from mailyield.sources.scratch import materialize
@@ -107,7 +106,7 @@ def send_revenue_model(
 
 
 def planned_send_revenue_forecast(
-    spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Predict the volume, eCPM and revenue of every upcoming mailing.
 

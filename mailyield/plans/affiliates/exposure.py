@@ -20,7 +20,7 @@ from mailyield.plans.affiliates.health import (
     score_health,
 )
 from mailyield.plans.reviews.upcoming import match_creatives
-from mailyield.settings import DEFAULT_AS_OF, REVIEW_RULES, TREND_RULES, LossRules, TrendRules
+from mailyield.settings import REVIEW_RULES, TREND_RULES, LossRules, TrendRules
 from mailyield.sources.readers import Source, load_all
 from mailyield.sources.schemas import ACCOUNTS, AFFILIATE_OVERRIDES, OFFERS, PLANNED_SENDS, SENDS
 from mailyield.sources.scratch import materialize_all
@@ -72,7 +72,7 @@ def low_health_loss_exposure(
     spark: SparkSession,
     source: Source,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     rules: LossRules = REVIEW_RULES,
     trend_rules: TrendRules = TREND_RULES,
 ) -> DataFrame:

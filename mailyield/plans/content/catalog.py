@@ -65,10 +65,12 @@ def content_catalog_clean(
 ) -> DataFrame:
     """Write the content catalogue with short ids and each piece's pitch resolved.
 
-    Overwrites ``<output>/content_catalog_clean``. Repeated rows and ids all stay.
+    Overwrites ``<output>/content_catalog_clean``. Repeated rows and ids all stay. Columns beyond
+    the declared ones are stored too, but not returned.
     """
-    content = load(spark, source, CONTENT_CATALOG)
-    return store_clean_catalog(content, output_folder(spark, output), output_format)
+    content = load(spark, source, CONTENT_CATALOG, extra_columns=True)
+    stored = store_clean_catalog(content, output_folder(spark, output), output_format)
+    return stored.select(*CONTENT_CATALOG.columns, "content_pitch")
 
 
 def offer_content_inventory(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,7 +11,6 @@ from mailyield.operators.joins import join_lookup
 from mailyield.operators.lookups import offer_standing, primary_accounts
 from mailyield.operators.totals import having
 from mailyield.operators.trailing import upcoming
-from mailyield.settings import DEFAULT_AS_OF
 from mailyield.sources.readers import Source, load_all
 from mailyield.sources.schemas import ACCOUNTS, OFFERS, PLAN_IDENTITY, PLANNED_SENDS
 
@@ -40,7 +39,7 @@ def audit_plans(plans: DataFrame, accounts: DataFrame, offers: DataFrame) -> Dat
 
 
 def schedule_audit(
-    spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, source: Source, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Check upcoming mailings for missing accounts, dead offers, wrong campaigns and clashes."""
     planned_sends, accounts, offers = load_all(spark, source, PLANNED_SENDS, ACCOUNTS, OFFERS)

@@ -3,7 +3,7 @@
 import csv
 import json
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,11 +13,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from mailyield import cli, jobs
-from mailyield.settings import TrendRules
-from mailyield.sources import exports
+from mailyield.settings import AS_OF_VARIABLE, TrendRules
 from mailyield.sources.exports import Downloads, NoExportError
 from mailyield.sources.readers import Folder, MissingColumnsError, load
-from mailyield.sources.schemas import ACCOUNTS, OFFERS, PLANNED_SENDS, SENDS
+from mailyield.sources.schemas import ACCOUNTS, CONTENT_CATALOG, OFFERS, PLANNED_SENDS, SENDS
 from mailyield.sources.scratch import materialize, shared_folder
 from mailyield.sources.writers import write_table
 from mailyield.streaming.runner import Pace
@@ -131,9 +130,8 @@ def test_a_csv_download_is_read_by_header_into_log_and_quarantine(spark, tmp_pat
 
 
 @pytest.fixture
-def in_small_blocks(configured, monkeypatch):
-    """Makes every download count as large, and cuts it into blocks shorter than some cells."""
-    monkeypatch.setattr(exports, "SINGLE_TASK_BYTES", 0)
+def in_small_blocks(configured):
+    """Cuts every download into blocks shorter than some cells."""
     with configured({"spark.sql.files.maxPartitionBytes": "500"}):
         yield
 
@@ -193,12 +191,33 @@ def test_the_command_line_runs_a_job_with_its_settings(spark, tables, output, mo
     options = ["--output", output, "--output-format", "csv", "--as-of", "2023-08-01"]
     cli.main(["offer_review_publish", source, *options, "--rules", rules])
 
-    bundle = "review_offer_2023-07-31"
+    bundle = "review_offer_2023-07-31/a"
     for table in (f"{bundle}/flagged_7_days", f"{bundle}/upcoming", "results/offer_review_publish"):
         assert spark.read.csv(f"{output}/{table}", header=True).count() == 1
 
+    cli.main(["latest_reports", output, "--sheet", "flagged_7_days", "--output", output])
+    read_back = spark.read.parquet(f"{output}/results/latest_reports")
+    assert rows(read_back, "recency", "offer_id", "revenue") == [(1, 1, "$5.00")]
 
-def test_the_command_line_takes_the_present_from_the_clock():
+
+def test_the_stored_catalogue_keeps_extra_columns(spark, tmp_path, output):
+    piece = dict.fromkeys(CONTENT_CATALOG.columns, "12345678") | {"Writer (No. 1)": "Ann"}
+    pq.write_table(pa.Table.from_pylist([piece]), tmp_path / "content_catalog.parquet")
+    returned = jobs.content_catalog_clean(spark, tmp_path, output)
+    assert returned.columns == [*CONTENT_CATALOG.columns, "content_pitch"]
+    stored = spark.read.parquet(f"{output}/content_catalog_clean")
+    assert stored.columns == [*piece, "content_pitch"]
+
+
+def test_a_job_takes_the_present_from_the_clock(spark, tables, monkeypatch):
+    monkeypatch.delenv(AS_OF_VARIABLE)
+    past, ahead = (datetime.now() + timedelta(hours=hours) for hours in (-1, 1))
+    source = tables(planned_sends=[plan(scheduled_ts=past), plan(scheduled_ts=ahead)])
+    assert rows(jobs.upcoming_creative_regex_match(spark, source), "scheduled_ts") == [(ahead,)]
+
+
+def test_the_command_line_takes_the_present_from_the_clock(monkeypatch):
+    monkeypatch.delenv(AS_OF_VARIABLE)
     given = cli.build_parser().parse_args(["schedule_audit", "folder"])
     assert abs((datetime.now() - given.as_of).total_seconds()) < 60
 
@@ -223,7 +242,7 @@ def test_the_command_line_reads_each_kind_of_setting(job, option, values, expect
     assert getattr(cli.build_parser().parse_args(arguments), option) == expected
 
 
-@pytest.mark.parametrize("job", [[], *([name] for name in jobs.JOBS)], ids=str)
+@pytest.mark.parametrize("job", [[], *([name] for name in cli.COMMANDS)], ids=str)
 def test_the_command_line_has_help(job, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([*job, "--help"])
