@@ -48,7 +48,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_class_distance: float = 0.2
+    max_class_distance: float = 0.175
     max_word_distance: float = 0.33
     guard_chars: int = 100
     guard_words: int = 40
