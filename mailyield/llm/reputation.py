@@ -2,8 +2,8 @@
 
 A host with few labelled pages says little about itself, so its rate of bad pages is shrunk towards
 its registered domain's, that one towards its suffix's, and that one towards the overall rate. Each
-level is a beta-binomial model: the parent's posterior mean is the prior mean, and the prior's
-weight comes from how much the level's members vary beyond chance.
+level is a beta-binomial model. A member's prior is its parent's posterior without the member's own
+pages, so that none counts twice, widened by how much that level's members vary beyond chance.
 """
 
 from collections.abc import Collection
@@ -19,8 +19,9 @@ LEVELS = ("suffix", "domain", "site")
 
 # Labels under which many countries register domains, as in co.uk or com.br.
 _REGISTRY_LABELS = ("ac", "co", "com", "edu", "go", "gov", "ne", "net", "or", "org")
-# The weight of a prior, in pages, is kept within these bounds; it is the third without evidence.
-_WEAKEST_PRIOR, _STRONGEST_PRIOR, _DEFAULT_PRIOR = 2.0, 200.0, 10.0
+# A beta distribution's dispersion is its variance over p(1 - p), or 1 / (1 + its weight in pages).
+# That of a level is estimated within these bounds, and is the third figure without evidence.
+_LEAST_DISPERSION, _MOST_DISPERSION, _USUAL_DISPERSION = 0.005, 0.33, 0.1
 
 
 def lineage(host: Column, suffixes: Collection[str] = ()) -> dict[str, Column]:
@@ -62,12 +63,15 @@ def host_reputation(
     )
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("pages", "bad")]
     overall = hosts.agg(*sums).first()
-    first_prior = F.lit((overall.bad + 0.5) / (overall.pages + 1))
-    level = _update(hosts.groupBy(LEVELS[0]).agg(*sums).withColumn("prior", first_prior))
+    # Jeffreys' prior, half a bad page in one, stands above the overall rate.
+    weight = overall.pages + 1.0
+    root = {"parent_rate": F.lit((overall.bad + 0.5) / weight), "parent_weight": F.lit(weight)}
+    level = _update(hosts.groupBy(LEVELS[0]).agg(*sums).withColumns(root))
     for depth in range(1, len(LEVELS)):
-        parents = level.select(*LEVELS[:depth], F.col("rate").alias("prior"))
-        members = hosts.groupBy(*LEVELS[: depth + 1]).agg(*sums)
-        level = _update(join_lookup(members, broadcast_if_few(parents), LEVELS[:depth], "inner"))
+        above = LEVELS[:depth]
+        parents = level.selectExpr(*above, "rate AS parent_rate", "weight AS parent_weight")
+        members = hosts.groupBy(*above, LEVELS[depth]).agg(*sums)
+        level = _update(join_lookup(members, broadcast_if_few(parents), above, "inner"))
 
     rate, spread = F.col("rate"), z * z / (F.col("weight") + 1)
     margin = F.sqrt(spread * rate * (1 - rate) + spread * spread / 4)
@@ -82,21 +86,28 @@ def host_reputation(
 
 def _update(members: DataFrame) -> DataFrame:
     """Add the mean ``rate`` and the ``weight`` of each member's beta posterior."""
-    members = materialize(members)
-    prior_weight = _prior_weight(members)
+    others = F.col("parent_weight") - F.col("pages")
+    prior = (F.col("parent_rate") * F.col("parent_weight") - F.col("bad")) / others
+    members = materialize(members.withColumns({"prior": prior, "doubt": 1 / (others + 1)}))
+    between = _dispersion(members)
+    prior_weight = 1 / (between + (1 - between) * F.col("doubt")) - 1
     weight = F.col("pages") + prior_weight
     rate = (F.col("bad") + prior_weight * F.col("prior")) / weight
     return members.withColumns({"rate": rate, "weight": weight})
 
 
-def _prior_weight(members: DataFrame) -> float:
-    """By the method of moments: the variance of n pages is n p q (1 + (n - 1) / (weight + 1))."""
-    pages, prior = F.col("pages"), F.col("prior")
+def _dispersion(members: DataFrame) -> float:
+    """By the method of moments: n pages have the variance n p (1 - p) (1 + (n - 1) dispersion).
+
+    The part of that which is ``doubt`` about the prior itself is taken off. A member's say levels
+    off with its size, so that one huge site does not decide.
+    """
+    pages, prior, doubt = F.col("pages"), F.col("prior"), F.col("doubt")
     by_chance = pages * prior * (1 - prior)
-    beyond_chance = F.pow(F.col("bad") - pages * prior, 2) - by_chance
-    excess, scale = members.agg(F.sum(beyond_chance), F.sum(by_chance * (pages - 1))).first()
-    if not scale:
-        return _DEFAULT_PRIOR
-    if excess <= 0:
-        return _STRONGEST_PRIOR
-    return min(max(scale / excess - 1, _WEAKEST_PRIOR), _STRONGEST_PRIOR)
+    excess = F.pow(F.col("bad") - pages * prior, 2) - by_chance * (1 + (pages - 1) * doubt)
+    scale = by_chance * (pages - 1) * (1 - doubt)
+    say = F.pow(pages + 1 / _USUAL_DISPERSION, -2)
+    (estimate,) = members.agg(F.try_divide(F.sum(say * excess), F.sum(say * scale))).first()
+    if estimate is None:
+        return _USUAL_DISPERSION
+    return min(max(estimate, _LEAST_DISPERSION), _MOST_DISPERSION)

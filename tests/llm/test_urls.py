@@ -48,6 +48,14 @@ def test_hosts_with_little_evidence_follow_their_domain(spark):
     assert [row.labelled_pages for row in found[:4]] == [30, 0, 1, 0]
 
 
+def test_a_few_pages_do_not_count_again_at_every_level(spark):
+    outcomes = [(f"http://site{d}.org/", n < d % 4) for n in range(20) for d in range(30)]
+    outcomes += [("http://few.org/", True)] * 3 + [("http://many.org/", True)] * 40
+    few, many = judged(spark, ["http://few.org/", "http://many.org/"], outcomes)
+    assert (few.verdict, many.verdict) == ("allow", "block")
+    assert few.bad_rate_high - few.bad_rate_low > 0.3
+
+
 def test_shrunk_rates_beat_raw_ones_and_their_bounds_cover(spark):
     draw = np.random.default_rng(0)
     true = draw.beta(3, 9, size=600)
