@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,12 +72,17 @@ DEFAULT_SHAPE = FilterShape()
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """The filters of all languages: ``masks[p, slot]`` has the bits of languages 8p to 8p + 7."""
+    """The filters of all languages: ``masks[p, slot]`` has the bits of languages 8p to 8p + 7.
+
+    ``coverage`` is the share of each language's own training text that its filter explains. It is
+    low for scripts with thousands of characters, in which most longer n-grams are rare.
+    """
 
     shape: FilterShape
     languages: list[str]
     masks: np.ndarray
     false_positive_rates: np.ndarray
+    coverage: np.ndarray
 
     def shares(self, texts: Sequence[str]) -> np.ndarray:
         """Per text and language, the share of its n-grams that are typical; NaN without any."""
@@ -91,13 +97,14 @@ class LanguageFilters:
         return np.clip((seen - self.false_positive_rates) / (1 - self.false_positive_rates), 0, 1)
 
     def predict(self, texts: Sequence[str]) -> Columns:
-        """The language with the largest share of each text, and that share."""
+        """The language with the largest share of each text, and that share over its coverage."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         shares = self.shares(texts)
-        best = np.where(np.isnan(shares[:, 0]), len(self.languages), shares.argmax(axis=1))
-        names = pa.array([*self.languages, UNDETERMINED])
-        return names.take(best), np.nan_to_num(shares.max(axis=1))
+        best = shares.argmax(axis=1)
+        scores = np.minimum(shares.max(axis=1) / self.coverage[best], 1)
+        names = pc.if_else(np.isnan(scores), UNDETERMINED, pa.array(self.languages).take(best))
+        return names, np.nan_to_num(scores)
 
 
 def fit_language_filters(docs: DataFrame, shape: FilterShape = DEFAULT_SHAPE) -> LanguageFilters:
@@ -119,18 +126,21 @@ def fit_language_filters(docs: DataFrame, shape: FilterShape = DEFAULT_SHAPE) ->
         bits = np.zeros(2**shape.slot_bits, bool)
         for slots in shape.slots(ngrams["feature"].to_numpy().view(np.uint64)):
             bits[slots] = True
-        return pa.table({"lang": ngrams["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
+        packed, covered = np.packbits(bits).tobytes(), pc.sum(ngrams["count"]).as_py()
+        return pa.table({"lang": ngrams["lang"][:1], "bits": [packed], "covered": [covered]})
 
-    by_language = typical.select("lang", "feature").groupBy("lang")
-    filters = dict(by_language.applyInArrow(build, "lang string, bits binary").collect())
+    by_language = typical.select("lang", "feature", "count").groupBy("lang")
+    built = by_language.applyInArrow(build, "lang string, bits binary, covered long")
+    filters = {row.lang: row for row in built.collect()}
     languages = [lang for lang in totals if lang in filters]
     masks = np.zeros((-(-len(languages) // 8), 2**shape.slot_bits), np.uint8)
     filled = np.zeros(len(languages))
     for place, lang in enumerate(languages):
-        bits = np.unpackbits(np.frombuffer(filters[lang], np.uint8))
+        bits = np.unpackbits(np.frombuffer(filters[lang].bits, np.uint8))
         masks[place // 8] |= bits << (7 - place % 8)
         filled[place] = bits.mean()
-    return LanguageFilters(shape, languages, masks, filled**shape.probes)
+    coverage = np.array([filters[lang].covered / totals[lang] for lang in languages])
+    return LanguageFilters(shape, languages, masks, filled**shape.probes, coverage)
 
 
 def language_of(spark: SparkSession, filters: LanguageFilters, text: str = "text") -> Column:

@@ -12,6 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 # Ten made-up languages, more than one byte of a mask holds; neighbours share half their letters.
 ALPHABETS = {f"l{n}": "abcdefghijklmnopqrstuvwxyz"[2 * n : 2 * n + 4] for n in range(10)}
+IDEOGRAPHS = "".join(map(chr, range(0x4E00, 0x5600)))
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,7 @@ def test_a_prediction_does_not_depend_on_neighbouring_rows(filters):
 
 def test_hits_by_accident_are_taken_off(training):
     crowded = fit_language_filters(training, FilterShape(slot_bits=10))
-    unknown = prose(3, 5000, "".join(map(chr, range(0x4E00, 0x5600))))
+    unknown = prose(3, 5000, IDEOGRAPHS)
     assert crowded.false_positive_rates.min() > 0.3
     assert crowded.shares([unknown]).max() < 0.03
 
@@ -65,6 +66,12 @@ def test_unknown_and_unwanted_languages_are_rejected(spark, filters):
     assert rows(keep_identified(docs, filters, wanted=["l9"]), "score") == [("extra",)]
 
 
+def test_a_language_whose_ngrams_are_mostly_rare_is_not_rejected(spark):
+    docs = documents(spark, [prose(seed, 400, IDEOGRAPHS[:300]) for seed in range(200)])
+    sparse = fit_language_filters(docs)
+    assert sparse.coverage[0] < 0.3 and keep_identified(docs, sparse).count() == 200
+
+
 def test_without_labels_nothing_is_learned_or_rejected(spark):
     docs = documents(spark, ["word", "1"], langs=[None, None])
     nothing = fit_language_filters(docs)
