@@ -1,4 +1,7 @@
-"""The licences that are known by default: their published texts and their usual notices."""
+"""The licences that are known by default: their published texts and their usual notices.
+
+The files in ``licences`` are what a scan looks for; they are not the terms of this library.
+"""
 
 from collections.abc import Iterator
 from importlib.resources import files
