@@ -77,7 +77,8 @@ class _Partition:
 
     def _minima(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each function and start, the minimum over one window that stops at its text's end."""
-        windows = hashes[np.minimum(starts + np.arange(self._window)[:, None], ends - 1)]
+        steps = np.arange(min(self._window, (ends - starts).max()))
+        windows = hashes[np.minimum(starts + steps[:, None], ends - 1)]
         return np.stack([(windows * function).min(axis=0) for function in self._functions])
 
     def _slots(self, minima: np.ndarray) -> np.ndarray:

@@ -120,7 +120,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def _search(ranked: DataFrame, shards: int, capacity: int, evolution: Evolution) -> DataFrame:
     """The place of every rank. Item ``i`` of a shard has the rank ``i * shards + shard``."""
-    tasks = shards * evolution.islands
+    # The rows are small and slow to work on, so adaptive execution must not merge their tasks.
+    widest = int(ranked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(shards * evolution.islands, widest)
     population = (
         ranked.groupBy((F.col("rank") % shards).alias("shard"))
         .agg(F.sort_array(F.collect_list(F.col("length").cast("int"))).alias("lengths"))

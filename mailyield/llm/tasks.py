@@ -1,9 +1,9 @@
 """Running this package's Python code inside Spark tasks, on a bounded amount of text at a time."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
 from itertools import chain
 from pathlib import Path
 
@@ -23,6 +23,7 @@ from mailyield.sources.scratch import shared_folder
 CHUNK_BYTES = 2**18
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 256
+_SHIPPING = threading.Lock()
 
 # The columns of some result rows, in the order of the result's schema.
 Columns = Sequence[Sequence]
@@ -108,16 +109,19 @@ def _chunks(batch: pa.RecordBatch, chunk_bytes: int) -> Iterator[pa.RecordBatch]
     return (batch[part] for part in slices_of_weight(weights.to_numpy(), chunk_bytes))
 
 
-@cache
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, unless it was submitted as an archive."""
     package = Path(mailyield.__file__).parent
     path = files.join(shared_folder(spark), "mailyield-tasks.zip")
-    if not package.is_dir() or files.exists(spark, path):
-        return
+    with _SHIPPING:
+        if package.is_dir() and not files.exists(spark, path):
+            files.write_bytes(spark, path, _zipped(package))
+            spark.sparkContext.addPyFile(files.qualified(spark, path))
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(files.qualified(spark, path))
+    return content.getvalue()
