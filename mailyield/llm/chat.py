@@ -135,7 +135,8 @@ def format_conversations(
     Each range of ``turns_per_part`` turn numbers is rendered on its own, so an endless conversation
     is spread over tasks; its parts in the order of ``first_turn`` are its text. A null role or text
     is empty, a null turn comes last, and rows without a conv_id are one conversation. Rows with the
-    same turn, repeated ones too, are all kept, ordered by role and text.
+    same turn, repeated ones too, are all kept, ordered by role and text. No text is shortened,
+    other columns are ignored, and an empty table has no conversations.
 
     Returns conv_id, first_turn (an index from 0), n_turns, text and loss_spans (code points).
     """

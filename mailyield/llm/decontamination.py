@@ -31,7 +31,8 @@ def benchmark_leaks(
     about ``index_bytes``, tens of thousands of items by default, and the corpus is read once for
     each block. A null text, or one without words, matches nothing. Repeated item rows count once;
     otherwise every row is an item, even if its id is null or used again. Documents without an id
-    or with the same one follow ``identified``.
+    or with the same one follow ``identified``. Texts of any length are searched whole, other
+    columns are ignored, and if either table is empty there are no leaks.
 
     Returns doc_id, item_id, item_shingles, shared_shingles and their ratio, containment.
     """

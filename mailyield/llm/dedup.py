@@ -67,7 +67,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = NEAR_COPIES)
 
     Words stand between ASCII white space, with A to Z in lower case. A text with too few words is
     one shingle; a null text or one without words has none and is linked with nothing. Rows without
-    an id or with the same one follow ``identified``.
+    an id or with the same one follow ``identified``. Texts of any length count whole, other columns
+    are ignored, and an empty table has no groups.
 
     Returns per document doc_id, n_shingles, component_id (the group's smallest id) and kept
     (whether it has that id).
@@ -112,8 +113,12 @@ class _Judge:
     texts: DataFrame
 
     def links(self, candidates: DataFrame) -> DataFrame:
-        """The near copies among pairs of ids, which may repeat."""
-        similarity, ends = self.similarity, candidates.columns
+        """The near copies among pairs of ids, which may repeat either way round.
+
+        An id that is in very many pairs belongs in the second column. Its rows then already carry
+        their first text when they are shuffled by it, so they are split by their true weight.
+        """
+        similarity = self.similarity
         lowest = hyperminhash.lowest_estimate(similarity.percent / 100, similarity.miss_rate)
 
         def estimate(pairs: pa.RecordBatch) -> Columns:
@@ -129,8 +134,9 @@ class _Judge:
             similar = similarity.is_met(common, left.sizes + right.sizes)
             return pairs.select(["a", "b"]).filter(similar).columns
 
-        pairs = candidates.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        sketched = _at_both_ends(pairs.distinct(), self.sketches, "n_shingles", "registers")
+        either_way = candidates.toDF("a", "b").groupBy(F.least("a", "b"), F.greatest("a", "b"))
+        pairs = either_way.agg(F.min("a").alias("a"), F.max("b").alias("b")).select("a", "b")
+        sketched = _at_both_ends(pairs, self.sketches, "n_shingles", "registers")
         likely = map_chunks(sketched, estimate, "a long, b long")
         return map_chunks(_at_both_ends(likely, self.texts, "text"), confirm, "a long, b long")
 

@@ -147,7 +147,8 @@ def language_of(spark: SparkSession, filters: LanguageFilters, text: str = "text
     """A struct of ``lang_pred`` and ``score`` (0 to 1), from the whole text and nothing else.
 
     A null text or one without a letter is ``und`` with score 0, as is every text if no language
-    was learned. A tie goes to the language with the most training text.
+    was learned. A tie goes to the language with the most training text. Being a column, it gives
+    each row of any table its own result, repeated or not, under a name of the caller's choice.
     """
     shared = spark.sparkContext.broadcast(filters)
     schema = "lang_pred string, score double"

@@ -82,7 +82,8 @@ def scan_licences(docs: DataFrame, known: Iterable[tuple[str, str]] | None = Non
 
     ``known`` holds pairs of an identifier and a text, by default ``known_licences``. If two of
     them have the same canonical text, the first names it. A null or empty document states none.
-    Rows without an id or with the same one follow ``identified``.
+    Rows without an id or with the same one follow ``identified``. Texts of any length are scanned
+    whole, other columns are ignored, and an empty table gives no rows.
 
     Returns doc_id, digest (of the entire canonical text), licence (the longest statement's, the
     earliest if they tie; else null), first_line (of that statement), is_entire_text, and licences

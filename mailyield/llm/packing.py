@@ -61,6 +61,7 @@ def cut_pieces(
 
     Only a document's first piece can be shorter than ``capacity``. A null or empty text is one
     piece that holds the end id. Rows without an id or with the same one follow ``identified``.
+    Other columns are ignored, and an empty table has no pieces.
 
     Returns doc_id, piece, start, length and token_ids (little-endian unsigned 32-bit integers).
     """
@@ -86,6 +87,7 @@ def pack_pieces(
 
     The search sees only doc_id, piece and length; all other columns are carried along, and earlier
     columns of the two new names are replaced. Equal lengths are ordered by doc_id and piece.
+    No pieces give no rows.
     """
     ship_library(pieces.sparkSession)
     whole_row = F.struct(*pieces.drop("sequence_id", "offset").columns).alias("row")

@@ -111,7 +111,8 @@ def quality_of(
     the characters of ``SYMBOLS``, ``n_dup_lines`` the lines with a word that equal an earlier one,
     and ``n_repeat_words`` the words in three-word windows that occur more than once. A null text
     has no words. A distance is null, and its test passed, if the text is too short for it or there
-    is no reference. Of equally near languages the first counts. Rows are judged one by one.
+    is no reference. Of equally near languages the first counts. Being a column, it gives each row
+    of any table its own result, repeated or not, under a name of the caller's choice.
     """
     return per_text(spark, lambda texts: _assess(texts, references, rules), _VERDICT, text)
 

@@ -45,7 +45,8 @@ def secret_spans(docs: DataFrame, level: float = DISMISSAL_LEVEL) -> DataFrame:
     Positions count code points from 0, and the end is exclusive. Each kind is matched on its own,
     leftmost and without overlap, so spans of different kinds may overlap; a random token that a
     pattern found as well is listed once. ``level`` is that of ``keep_random``. A null text has no
-    secrets. Rows without an id or with the same one follow ``identified``.
+    secrets, nor has an empty table. Rows without an id or with the same one follow ``identified``.
+    Texts of any length are scanned whole, and other columns are ignored.
     """
     texts = identified(docs.select("doc_id", "text"))
     matches = texts.select("doc_id", F.inline(F.concat(*map(_matches, KINDS))))

@@ -41,8 +41,10 @@ def write_tokens(
     """Tokenize every document, add the end id, and write a new store; an existing one is an error.
 
     A null or empty text is stored as the end id alone. Rows without an id or with the same one
-    follow ``identified``. A file is closed once it holds ``file_bytes``. The folder must be on a
-    file system that both Spark and PyArrow reach, such as HDFS, S3 or a shared mount.
+    follow ``identified``. Other columns are ignored, and an empty table makes an empty store.
+
+    A document of any length is one frame, and a file is closed once it holds ``file_bytes``. The
+    folder must be on a file system that both Spark and PyArrow reach, such as HDFS or S3.
     """
     spark = docs.sparkSession
     index, frames = files.join(folder, "index"), _frames_folder(spark, folder)

@@ -47,7 +47,8 @@ def judge_urls(
     The longest rule that fits decides, and of equally long ones the first. A page that no rule
     fits is blocked if even the lower bound of its host's rate of bad pages is over
     ``max_bad_rate``; that rate is learned from ``outcomes`` (url, bad). A page without a host,
-    such as one with a null url, cannot be traced to any site and is blocked.
+    such as one with a null url, cannot be traced to any site and is blocked. Urls of any length
+    count whole, other columns are ignored, and no pages give no rows.
 
     Returns page_id, host, path, rule, verdict and the columns of ``host_reputation``.
     """
