@@ -2,7 +2,8 @@
 
 Each stage takes the session, what the stage before it kept, and the folder of tables. All but the
 last return the columns that they were given, extra ones included. A row without a ``doc_id`` goes
-at the second stage, and of rows that share one a single row stays.
+at every stage but the first, and of rows that share one a single row stays. Texts of any length are
+processed whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +20,27 @@ from mailyield.sources.scratch import materialize
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that have no letter or are in none of the languages that ``lang`` names."""
+    """Drop texts that are null, have no letter, or are in none of the languages ``lang`` names."""
     return keep_identified(docs, fit_language_filters(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the smallest id of each group of near copies; a null or empty text is in no group."""
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark; a null text holds none."""
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret. No document goes, and ``n_chars`` follows a text that changed."""
+    """Mask every secret. A null text stays null, and ``n_chars`` follows a text that changed."""
     return redact_secrets(docs, length="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """Each piece with its token ids and its place in a sequence; a null text is the end id."""
     return pack_pieces(with_checksum(cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER))))
 
 
