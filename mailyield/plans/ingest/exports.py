@@ -1,5 +1,6 @@
 """Loading and validating the downloaded exports of the send log."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 from operator import or_
 
@@ -18,6 +19,7 @@ from mailyield.sources.exports import (
     good_lines,
     rejected_lines,
 )
+from mailyield.sources.literals import literal_table
 from mailyield.sources.readers import Source
 from mailyield.sources.scratch import output_folder
 from mailyield.sources.writers import write_partitioned, write_table
@@ -38,7 +40,7 @@ def store_export(lines: DataFrame, output: str) -> DataFrame:
     return send_log
 
 
-def validate_lines(lines: DataFrame) -> DataFrame:
+def validate_lines(lines: DataFrame, file_names: Sequence[str]) -> DataFrame:
     """Per file and checked column, the empty and the bad cells, and the first bad one.
 
     Only lines with a finding are taken apart into cells.
@@ -64,11 +66,13 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         )
     )
     column_name = F.explode(F.lit(list(checks))).alias("column_name")
-    grid = lines.groupBy("file_name").count().select("*", column_name)
+    names = literal_table(lines.sparkSession, zip(file_names), "file_name string")
+    sizes = names.join(lines.groupBy("file_name").count(), "file_name", "left")
+    grid = sizes.select("*", column_name)
     return grid.join(findings, ["file_name", "column_name"], "left").select(
         "file_name",
         "column_name",
-        F.col("count").alias("line_count"),
+        F.zeroifnull("count").alias("line_count"),
         F.zeroifnull("empty_cells").alias("empty_cells"),
         F.zeroifnull("bad_cells").alias("bad_cells"),
         F.col("first_bad.line_id").alias("first_bad_line"),
@@ -95,6 +99,8 @@ def export_validation(
 ) -> DataFrame:
     """Count the empty and the broken cells in each column of every downloaded file.
 
-    A line with an unclosed quote or the wrong number of cells is broken in every column.
+    A line with an unclosed quote or the wrong number of cells is broken in every column, and a
+    column that a file lacks is empty in every line.
     """
-    return validate_lines(Downloads(spark, source, prefix).all_lines())
+    downloads = Downloads(spark, source, prefix)
+    return validate_lines(downloads.all_lines(), downloads.file_names)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from mailyield.functions.cells import cell_value, is_bad, is_empty
+from mailyield.operators.joins import union_all
 from mailyield.session import run_together
 from mailyield.sources import files
 from mailyield.sources.csv_records import RECORD_NUMBER, UNPARSED, read_records
@@ -73,19 +74,21 @@ class Downloads:
         """The lines of one file; a malformed one has its text in ``UNPARSED``."""
         if self._landed is not None:
             return self._landed.where(F.col("file_name") == file_name)
-        folder = self._folder
-        records = read_records(self._spark, files.join(folder.path, file_name), folder.options)
-        place = {"line_id": F.col(RECORD_NUMBER), "file_name": F.lit(file_name)}
-        return conform(records.withColumns(place), _LINES, folder)
+        return conform(self._records(file_name), _LINES, self._folder)
 
     def all_lines(self) -> DataFrame:
-        """The lines of all files."""
+        """The lines of all files. Not all need be exports, so a missing column is an empty one."""
         if self._landed is not None:
             return self._landed
         if not self.file_names:
             raise NoExportError(f"no download in {self._folder.path}")
-        reads = (partial(self.lines, name) for name in self.file_names)
-        return reduce(DataFrame.unionByName, run_together(self._spark, *reads))
+        read = run_together(self._spark, *(partial(self._records, n) for n in self.file_names))
+        return union_all(conform(records, _LINES, self._folder, pad=True) for records in read)
+
+    def _records(self, file_name: str) -> DataFrame:
+        path = files.join(self._folder.path, file_name)
+        place = {"line_id": F.col(RECORD_NUMBER), "file_name": F.lit(file_name)}
+        return read_records(self._spark, path, self._folder.options).withColumns(place)
 
 
 def bad_cells() -> dict[str, Column]:

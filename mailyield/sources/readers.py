@@ -123,17 +123,20 @@ def load_stream(
 
 
 def conform(
-    raw: DataFrame, table: Table, folder: Folder, *, extra_columns: bool = False
+    raw: DataFrame, table: Table, folder: Folder, *, extra_columns: bool = False, pad: bool = False
 ) -> DataFrame:
-    """Rename, check, select and convert the columns of a table as it was read."""
+    """Rename, check, select and convert the columns of a table as it was read.
+
+    ``pad`` fills a missing column with null instead of failing.
+    """
     renames = folder.headers.get(table.name, {})
     if not renames and raw.schema == table.schema:
         return raw
     found = {column.name: column for column in raw.schema if column.name not in renames}
     found |= {renames[column.name]: column for column in raw.schema if column.name in renames}
-    if missing := [name for name in table.columns if name not in found]:
+    if not pad and (missing := [name for name in table.columns if name not in found]):
         raise MissingColumnsError(f"{table.name} lacks {missing}; its headers are {raw.columns}")
-    columns = [_convert(found[c.name], c.dataType, folder).alias(c.name) for c in table.schema]
+    columns = [_convert(found.get(c.name), c.dataType, folder).alias(c.name) for c in table.schema]
     dates = [name for name in table.date_partitions if (name, "date") in raw.dtypes]
     others = [name for name in found if name not in table.columns] if extra_columns else dates
     return raw.select(*columns, *(_column(found[name]).alias(name) for name in others))
@@ -143,8 +146,10 @@ def _column(found: StructField) -> Column:
     return F.col("`" + found.name.replace("`", "``") + "`")
 
 
-def _convert(found: StructField, wanted: DataType, folder: Folder) -> Column:
+def _convert(found: StructField | None, wanted: DataType, folder: Folder) -> Column:
     """The column in its declared type. NaN is a missing value; any other misfit is an error."""
+    if found is None:
+        return F.lit(None).cast(wanted)
     value = _column(found)
     if found.dataType == wanted:
         return value

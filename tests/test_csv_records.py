@@ -65,6 +65,7 @@ def test_malformed_lines_are_quarantined_and_all_downloads_validated(spark, tmp_
     damaged = [good.replace("hi", '"hi'), good.replace("10000", "10,000"), good[:30]]
     (tmp_path / "send_log (1).csv").write_text("\n".join([header, good, *damaged, good]))
     (tmp_path / "other (2).csv").write_text(f"{header}\n{good}")
+    (tmp_path / "aborted.csv").touch()
     (tmp_path / "offers.csv").write_text("offer_id\n1")
 
     assert rows(jobs.latest_export_load(spark, tmp_path, output), "line_id") == [(1,), (5,)]
@@ -72,6 +73,7 @@ def test_malformed_lines_are_quarantined_and_all_downloads_validated(spark, tmp_
     assert rows(quarantine, "line_id", UNPARSED) == list(enumerate(damaged, start=2))
     findings = jobs.export_validation(spark, tmp_path).where("column_name = 'clicks'")
     assert rows(findings, "file_name", "line_count", "bad_cells", "first_bad_value") == [
+        ("aborted.csv", 0, 0, None),
         ("other (2).csv", 1, 0, None),
         ("send_log (1).csv", 5, 3, damaged[0]),
     ]
