@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from mailyield.llm import hyperminhash
 from mailyield.llm.arrays import Ragged, find
-from mailyield.llm.tables import broadcast_if_few, identified, only, without
+from mailyield.llm.tables import (
+    broadcast_if_few,
+    broadcast_if_light,
+    identified,
+    only,
+    shuffle_tasks,
+    without,
+)
 from mailyield.llm.tasks import Columns, map_chunks, text_or_empty
 from mailyield.llm.words import shingles, spaced_words
 from mailyield.operators.components import join_components
@@ -80,7 +87,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = NEAR_COPIES)
     buckets = materialize(_shared_buckets(without(worded, copies), similarity))
 
     suspects = materialize(buckets.select("doc_id").distinct())
-    judge = _Judge(similarity, *materialize_all(only(sketches, suspects), only(texts, suspects)))
+    judge = _Judge(similarity, sketches.drop("digest"), texts).narrowed_to(suspects)
     followers = materialize(_followers(buckets))
     links = judge.links(followers.select("doc_id", "leader"))
     components = materialize(join_components(suspects, "doc_id", links, "component_id"))
@@ -112,6 +119,12 @@ class _Judge:
     sketches: DataFrame
     texts: DataFrame
 
+    def narrowed_to(self, ids: DataFrame) -> "_Judge":
+        """A judge of these documents alone, so that no other is shuffled for their comparisons."""
+        sketches, texts = materialize_all(only(self.sketches, ids), only(self.texts, ids))
+        weighed = broadcast_if_light(sketches, "registers"), broadcast_if_light(texts, "text")
+        return _Judge(self.similarity, *weighed)
+
     def links(self, candidates: DataFrame) -> DataFrame:
         """The near copies among pairs of ids, which may repeat either way round.
 
@@ -134,7 +147,10 @@ class _Judge:
             similar = similarity.is_met(common, left.sizes + right.sizes)
             return pairs.select(["a", "b"]).filter(similar).columns
 
-        either_way = candidates.toDF("a", "b").groupBy(F.least("a", "b"), F.greatest("a", "b"))
+        # Pairs are small and slow to compare, so adaptive execution must not merge their tasks.
+        ends = {"low": F.least("a", "b"), "high": F.greatest("a", "b")}
+        spread = candidates.toDF("a", "b").withColumns(ends)
+        either_way = spread.repartition(shuffle_tasks(spread), *ends).groupBy(*ends)
         pairs = either_way.agg(F.min("a").alias("a"), F.max("b").alias("b")).select("a", "b")
         sketched = _at_both_ends(pairs, self.sketches, "n_shingles", "registers")
         likely = map_chunks(sketched, estimate, "a long, b long")
@@ -244,6 +260,7 @@ def _connect_in_waves(groups: DataFrame, components: DataFrame, judge: _Judge) -
     """The components once every similar pair within a group is connected."""
     members = materialize(_split_groups(materialize(groups), components))
     blocks = members.agg(F.max("blocks")).first()[0] or 0
+    judge = judge.narrowed_to(members)
     first, end = 0, 1
     while first < blocks:
         candidates = _wave(members, components, range(first, end), judge.similarity)

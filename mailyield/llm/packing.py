@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mailyield.llm.arrays import Ragged, offsets_of, ranges
 from mailyield.llm.genetic import Island
-from mailyield.llm.tables import identified
+from mailyield.llm.tables import identified, shuffle_tasks
 from mailyield.llm.tasks import Columns, map_chunks, ship_library, text_or_empty
 from mailyield.llm.tokenizing import END_ID, TOKEN_CHUNK_BYTES, as_binary, encoder_for
 from mailyield.operators.running import with_total_before
@@ -38,7 +38,7 @@ class Evolution:
         shard_pieces: the most pieces that are packed together.
         islands: how many populations work on each shard.
         population: how many packings an island keeps.
-        epochs: rounds of breeding, with a migration after each.
+        epochs: how often the islands breed, with a migration after each time.
         children: crossovers on each island in each epoch.
         seed: fixes all random choices, so that a repeated task gives the same packing.
     """
@@ -123,8 +123,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def _search(ranked: DataFrame, shards: int, capacity: int, evolution: Evolution) -> DataFrame:
     """The place of every rank. Item ``i`` of a shard has the rank ``i * shards + shard``."""
     # The rows are small and slow to work on, so adaptive execution must not merge their tasks.
-    widest = int(ranked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(shards * evolution.islands, widest)
+    tasks = min(shards * evolution.islands, shuffle_tasks(ranked))
     population = (
         ranked.groupBy((F.col("rank") % shards).alias("shard"))
         .agg(F.sort_array(F.collect_list(F.col("length").cast("int"))).alias("lengths"))

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from mailyield.sources import files
 from mailyield.sources.scratch import materialize
 
-# The most rows of a few numbers each that are sent to every executor.
+# The most that is sent to every executor: rows of a few numbers each, or bytes of wider ones.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 2**24
+_NUMBERS_BYTES = 64
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -15,11 +17,22 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(files.join(folder, f"{table}.parquet"))
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """How many tasks the session gives a shuffle, before adaptive execution merges any."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_if_few(narrow: DataFrame) -> DataFrame:
     """Count the rows and mark them for broadcast if they are few; more are joined by a shuffle."""
     return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
 
 
+def broadcast_if_light(wide: DataFrame, payload: str) -> DataFrame:
+    """``broadcast_if_few`` for rows that also have one text or binary column, which is weighed."""
+    (weight,) = wide.agg(F.sum(F.octet_length(payload) + _NUMBERS_BYTES)).first()
+    return F.broadcast(wide) if (weight or 0) <= BROADCAST_BYTES else wide
+
+
 def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is among ``ids``."""
     wanted = broadcast_if_few(ids.select("doc_id"))

@@ -52,7 +52,7 @@ def test_groups_equal_those_of_all_pairs_at_a_fraction_of_the_comparisons(spark,
     assert sum(compared) < 20 * len(texts)
 
 
-def test_later_waves_find_the_links_that_leaders_miss(spark, monkeypatch):
+def test_later_waves_find_the_links_that_leaders_miss(spark, monkeypatch, as_if_large):
     original = prose(1, 120)
     texts = [edited(original, seed, 3) for seed in range(40)]
     calls, links = [], dedup._Judge.links

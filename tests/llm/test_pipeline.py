@@ -23,7 +23,7 @@ def folder_with(spark, path, docs) -> str:
     return str(path)
 
 
-def test_each_stage_removes_or_mends_its_own_cases(spark, tmp_path):
+def test_each_stage_removes_or_mends_its_own_cases(spark, tmp_path, as_if_large):
     clean = {0: prose(0, 200), 1: prose(1, 20_000), 2: prose(2, 3)}
     others = [
         (0, clean[0]),
