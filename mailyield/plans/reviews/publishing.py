@@ -13,17 +13,22 @@ from pyspark.sql import functions as F
 
 from mailyield.functions.dates import date_label
 from mailyield.functions.display import currency, fill_no_history, percent, round_metric
-from mailyield.operators.baselines import vertical_totals
 from mailyield.operators.flags import CREATIVE, OFFER
 from mailyield.operators.joins import union_all
 from mailyield.operators.trailing import trailing_windows
-from mailyield.plans.reviews.underperformers import creative_report, offer_report, window_results
+from mailyield.plans.reviews.underperformers import (
+    CreativeTotals,
+    creative_report,
+    offer_report,
+    window_results,
+)
 from mailyield.plans.reviews.upcoming import (
     PLAN_COLUMNS,
     ReviewInputs,
     upcoming_creative_report,
     upcoming_offer_report,
 )
+from mailyield.session import run_together
 from mailyield.settings import (
     CREATIVE_HISTORY_DAYS,
     OFFER_HISTORY_DAYS,
@@ -109,11 +114,18 @@ class Publisher:
 
     def creative_review(self, results: DataFrame, content: DataFrame, regex: bool) -> Review:
         """Publish ``review_creative_<date>`` from ``window_results``."""
-        inputs, sends = self.inputs, self.inputs.sends
-        verticals = materialize(vertical_totals(sends))
-        compared = sends, inputs.offers, content, verticals
-        flags = materialize(creative_report(results, *compared, inputs.anchor, self.rules))
-        plans = upcoming_creative_report(inputs, flags, verticals, self.as_of, regex=regex)
+        inputs, sends, offers = self.inputs, self.inputs.sends, self.inputs.offers
+        summed = CreativeTotals.of(results, sends, offers, self.rules)
+
+        def report_losses() -> DataFrame:
+            report = creative_report(summed, sends, offers, content, inputs.anchor, self.rules)
+            return materialize(report)
+
+        def report_plans() -> DataFrame:
+            losing, verticals = summed.losing, summed.verticals
+            return upcoming_creative_report(inputs, losing, verticals, self.as_of, regex=regex)
+
+        flags, plans = run_together(sends.sparkSession, report_losses, report_plans)
         printed_plans = format_upcoming(plans, CREATIVE_HISTORY_DAYS)
         printed_flags = format_creative_report(flags)
         return self._publish("creative", CREATIVE, flags, printed_flags, printed_plans)

@@ -1,5 +1,6 @@
 """The offers and creatives that lost money over the review windows."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from mailyield.operators.baselines import (
     vertical_ctr,
     vertical_totals,
 )
-from mailyield.operators.flags import CREATIVE, OFFER, describe_losses, is_losing
+from mailyield.operators.flags import CREATIVE, OFFER, describe_losses, flag_losses
 from mailyield.operators.inventory import join_inventory
 from mailyield.operators.joins import join_lookup, only_keys_of
 from mailyield.operators.lookups import OFFER_ATTRIBUTES
@@ -30,7 +31,7 @@ from mailyield.operators.trailing import newest_send, trailing_windows
 from mailyield.settings import REVIEW_RULES, LossRules
 from mailyield.sources.readers import Source, load_all
 from mailyield.sources.schemas import CONTENT_CATALOG, OFFERS, SENDS
-from mailyield.sources.scratch import materialize
+from mailyield.sources.scratch import materialize, materialize_all
 
 # The columns of the two reports, in the order in which they are printed.
 _CLOSING_COLUMNS = """
@@ -66,12 +67,28 @@ def offer_report(windowed: DataFrame, offers: DataFrame, rules: LossRules) -> Da
     )
 
 
+@dataclass(frozen=True)
+class CreativeTotals:
+    """The stored ``window_results``, those of them that are flagged, and ``vertical_totals``."""
+
+    results: DataFrame
+    losing: DataFrame
+    verticals: DataFrame
+
+    @classmethod
+    def of(
+        cls, results: DataFrame, sends: DataFrame, offers: DataFrame, rules: LossRules
+    ) -> "CreativeTotals":
+        """Work out the other two, side by side."""
+        losing = flag_losses(having(results, "creative_type"), offers, rules)
+        return cls(results, *materialize_all(losing, vertical_totals(sends)))
+
+
 def creative_report(
-    results: DataFrame,
+    summed: CreativeTotals,
     sends: DataFrame,
     offers: DataFrame,
     content: DataFrame,
-    verticals: DataFrame,
     anchor: datetime | None,
     rules: LossRules,
     *,
@@ -79,11 +96,10 @@ def creative_report(
 ) -> DataFrame:
     """The losing creatives of each ``window_days``, beside everything they are compared with.
 
-    It starts from ``window_results`` and ``vertical_totals``. Losses are picked out first, so only
-    their offers' past year is summed. An offer's own figures include sends without a creative.
+    Only the few flagged rows go through the joins, and only their offers' past year is summed. An
+    offer's own figures include its sends that name no creative.
     """
-    losing = materialize(having(results, "creative_type").where(is_losing(rules)))
-    report = describe_losses(losing, offers, rules).select(
+    report = describe_losses(summed.losing, offers, rules).select(
         "window_days",
         *CREATIVE,
         *OFFER_ATTRIBUTES,
@@ -93,8 +109,8 @@ def creative_report(
         ctr().alias("creative_ctr"),
         *segment_rates("{segment}_creative_{rate}"),
     )
-    by_offer = results.groupBy("window_days", *OFFER).agg(*sums(RATE_MEASURES), *segment_sums())
-    offer_baseline = by_offer.select(
+    by_offer = summed.results.groupBy("window_days", *OFFER)
+    offer_baseline = by_offer.agg(*sums(RATE_MEASURES), *segment_sums()).select(
         "window_days",
         *OFFER,
         F.col("revenue").alias("offer_revenue"),
@@ -103,10 +119,10 @@ def creative_report(
         *segment_rates(),
     )
 
-    past_year = offer_year_baseline(only_keys_of(sends, losing, OFFER), anchor)
+    past_year = offer_year_baseline(only_keys_of(sends, summed.losing, OFFER), anchor)
     report = join_lookup(report, past_year, OFFER)
     report = join_lookup(report, offer_baseline, ["window_days", *OFFER])
-    report = join_lookup(report, vertical_ctr(verticals), ["vertical"])
+    report = join_lookup(report, vertical_ctr(summed.verticals), ["vertical"])
     report = join_inventory(report, content, merged=merge_inventory)
     differences = {
         "ecpm_diff": difference("creative_ecpm", "offer_ecpm"),
@@ -142,7 +158,7 @@ def creative_underperformers(
     """
     sends, offers, content = load_all(spark, source, SENDS, OFFERS, CONTENT_CATALOG)
     anchor = newest_send(sends)
-    results, verticals = window_results(sends, anchor, rules), vertical_totals(sends)
+    summed = CreativeTotals.of(window_results(sends, anchor, rules), sends, offers, rules)
     return creative_report(
-        results, sends, offers, content, verticals, anchor, rules, merge_inventory=merge_inventory
+        summed, sends, offers, content, anchor, rules, merge_inventory=merge_inventory
     )
