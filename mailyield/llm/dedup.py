@@ -40,6 +40,7 @@ from mailyield.sources.scratch import materialize, materialize_all
 # each further one reaches so many times as far.
 _BLOCK_MEMBERS = 64
 _WAVE_GROWTH = 16
+_PAIRS = "a long, b long"
 
 
 @dataclass(frozen=True)
@@ -153,8 +154,9 @@ class _Judge:
         either_way = spread.repartition(shuffle_tasks(spread), *ends).groupBy(*ends)
         pairs = either_way.agg(F.min("a").alias("a"), F.max("b").alias("b")).select("a", "b")
         sketched = _at_both_ends(pairs, self.sketches, "n_shingles", "registers")
-        likely = map_chunks(sketched, estimate, "a long, b long")
-        return map_chunks(_at_both_ends(likely, self.texts, "text"), confirm, "a long, b long")
+        # Python steps that share a task each take a worker of their own, so each is stored.
+        likely = materialize(map_chunks(sketched, estimate, _PAIRS))
+        return materialize(map_chunks(_at_both_ends(likely, self.texts, "text"), confirm, _PAIRS))
 
 
 def _at_both_ends(pairs: DataFrame, docs: DataFrame, *columns: str) -> DataFrame:
@@ -264,7 +266,7 @@ def _connect_in_waves(groups: DataFrame, components: DataFrame, judge: _Judge) -
     first, end = 0, 1
     while first < blocks:
         candidates = _wave(members, components, range(first, end), judge.similarity)
-        links = materialize(judge.links(candidates))
+        links = judge.links(candidates)
         if not links.isEmpty():
             for side in "ab":
                 links = _with_component(links, side, components, f"component_{side}")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mailyield.llm.arrays import Ragged, offsets_of, ranges
 from mailyield.llm.genetic import Island
 from mailyield.llm.tables import identified, shuffle_tasks
-from mailyield.llm.tasks import Columns, map_chunks, ship_library, text_or_empty
+from mailyield.llm.tasks import Columns, map_chunks, prepare_workers, text_or_empty
 from mailyield.llm.tokenizing import END_ID, TOKEN_CHUNK_BYTES, as_binary, encoder_for
 from mailyield.operators.running import with_total_before
 from mailyield.sources.scratch import materialize
@@ -89,7 +89,7 @@ def pack_pieces(
     columns of the two new names are replaced. Equal lengths are ordered by doc_id and piece.
     No pieces give no rows.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     whole_row = F.struct(*pieces.drop("sequence_id", "offset").columns).alias("row")
     stored = materialize(pieces.select(whole_row, F.monotonically_increasing_id().alias("serial")))
     order = ["length", "doc_id", "piece"]

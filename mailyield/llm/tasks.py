@@ -23,6 +23,8 @@ from mailyield.sources.scratch import shared_folder
 CHUNK_BYTES = 2**18
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 256
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**22
 _SHIPPING = threading.Lock()
 
 # The columns of some result rows, in the order of the result's schema.
@@ -41,13 +43,15 @@ def map_stream(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Let ``work`` turn the chunks of each partition into columns of the given schema."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = (chunk for batch in batches for chunk in _chunks(batch, chunk_bytes))
         for columns in work(chunks):
             yield pa.record_batch(list(columns), schema=layout)
+        # The worker outlives the task, and Arrow would keep its freed memory from the executor.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -90,7 +94,7 @@ def per_text(
     spark: SparkSession, work: Callable[[list[str]], Columns], schema: str, column: str = "text"
 ) -> Column:
     """A struct of the given schema, which ``work`` computes from each text of a column."""
-    ship_library(spark)
+    prepare_workers(spark)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(texts: pa.Array) -> pa.Array:
@@ -109,7 +113,18 @@ def _chunks(batch: pa.RecordBatch, chunk_bytes: int) -> Iterator[pa.RecordBatch]
     return (batch[part] for part in slices_of_weight(weights.to_numpy(), chunk_bytes))
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers this library, and small batches unless the session sets their size.
+
+    A batch is held on both sides of each worker, outside the executor's heap. Spark's default
+    allows 64 MB, of which no more than a chunk is worked on at a time.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, unless it was submitted as an archive."""
     package = Path(mailyield.__file__).parent
     path = files.join(shared_folder(spark), "mailyield-tasks.zip")

@@ -18,7 +18,7 @@ from mailyield.llm.arrays import Ragged, offsets_of, slices_of_weight
 
 END_ID = 2
 # The remembered fragments are searched once per chunk, so chunks are larger here than elsewhere.
-TOKEN_CHUNK_BYTES = 2**22
+TOKEN_CHUNK_BYTES = 5 * 2**20
 _MEMORY_BYTES = 48 * 2**20
 _BYTES_PER_CALL = 2**16
 
@@ -70,6 +70,8 @@ class Encoder:
         fragments, firsts = self._cut(texts.cast(pa.large_string()))
         coded = fragments.dictionary_encode()
         ids = self._recall(coded.dictionary).take(coded.indices)
+        # Growing the memory leaves its last copy behind, too small to be used for the next.
+        pa.default_memory_pool().release_unused()
         return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[firsts])
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> Ragged:
