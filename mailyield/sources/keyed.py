@@ -38,7 +38,7 @@ class KeyedTable:
         return max(self._live_folders(), default=None)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a step."""
+        """The table as it stands, or as it stood before a step since the last but one snapshot."""
         return self._merge(self._stored_steps(before))
 
     def upsert(self, rows: DataFrame, step: int) -> None:

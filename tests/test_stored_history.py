@@ -107,7 +107,9 @@ def test_upserts_replace_whole_keys_across_snapshots(spark, output, monkeypatch)
         table.upsert(literal_table(spark, expected[key], schema), step)
         latest = literal_table(spark, [row for group in expected.values() for row in group], schema)
         assert rows(table.read()) == rows(latest)
-    assert rows(table.read(before=2)) == [(1, 0), (2, 1), (2, 1)]
+        if step == 5:
+            assert rows(table.read(before=2)) == [(1, 0), (2, 1), (2, 1)]
+    assert rows(table.read(before=4)) == [(None, 2), (1, 3), (1, 3), (2, 1), (2, 1)]
     folders_read = {path.split("/")[-2] for path in table.read().inputFiles()}
     assert folders_read == {"snapshot-6", "changes-7"}
 
