@@ -28,7 +28,7 @@ def benchmark_leaks(
     """One row for each document and benchmark item (item_id, text) that it holds.
 
     The documents are never shuffled. The items are indexed (see ``containment``) in blocks of
-    about ``index_bytes``, tens of thousands of items by default, and the corpus is read once for
+    about ``index_bytes``, some 15,000 short items by default, and the corpus is read once for
     each block. A null text, or one without words, matches nothing. Repeated item rows count once;
     otherwise every row is an item, even if its id is null or used again. Documents without an id
     or with the same one follow ``identified``. Texts of any length are searched whole, other
