@@ -19,7 +19,7 @@ from mailyield.llm.arrays import Ragged, offsets_of, slices_of_weight
 END_ID = 2
 # The remembered fragments are searched once per chunk, so chunks are larger here than elsewhere.
 TOKEN_CHUNK_BYTES = 5 * 2**20
-_MEMORY_BYTES = 48 * 2**20
+_MEMORY_BYTES = 32 * 2**20
 _BYTES_PER_CALL = 2**16
 
 # Lead bytes of UTF-8 characters that are certainly no white space.
@@ -35,7 +35,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def as_binary(ids: Ragged) -> pa.Array:
     """Each row of ids as little-endian unsigned 32-bit integers."""
-    buffers = [None, pa.py_buffer(ids.offsets * 4), pa.py_buffer(ids.values.astype("<u4"))]
+    buffers = [None, pa.py_buffer(ids.offsets * 4), pa.py_buffer(np.asarray(ids.values, "<u4"))]
     return pa.Array.from_buffers(pa.large_binary(), len(ids), buffers).cast(pa.binary())
 
 
@@ -49,8 +49,8 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.tokenizer, self._memory_bytes = tokenizer, memory_bytes
-        self._known = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
+        id_type = pa.uint16() if tokenizer.get_vocab_size() <= 2**16 else pa.uint32()
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(id_type))
 
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         signs = bytes(set(string.punctuation.encode()) - set("".join(added).encode()))
@@ -69,15 +69,16 @@ class Encoder:
         """The ids of each text; none may be null."""
         fragments, firsts = self._cut(texts.cast(pa.large_string()))
         coded = fragments.dictionary_encode()
-        ids = self._recall(coded.dictionary).take(coded.indices)
+        ids = self._recall(coded.dictionary.cast(pa.string())).take(coded.indices)
         # Growing the memory leaves its last copy behind, too small to be used for the next.
         pa.default_memory_pool().release_unused()
-        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[firsts])
+        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[firsts].astype(np.int64))
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``."""
         ids = self.encode(texts)
-        return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.sizes + 1))
+        ended = np.insert(ids.values.astype(np.uint32), ids.offsets[1:], end_id)
+        return Ragged(ended, offsets_of(ids.sizes + 1))
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The fragments of all texts, and where among them each text begins."""
@@ -114,10 +115,8 @@ class Encoder:
         places[unknown] = len(self._known) + np.arange(len(unknown))
         if len(unknown):
             new = fragments.take(unknown)
-            self._known, self._known_ids = (
-                pa.concat_arrays([self._known, new]),
-                pa.concat_arrays([self._known_ids, self._ask(new)]),
-            )
+            self._known_ids = pa.concat_arrays([self._known_ids, self._ask(new)])
+            self._known = pa.concat_arrays([self._known, new])
         return self._known_ids.take(places)
 
     def _ask(self, texts: pa.Array) -> pa.Array:
