@@ -1,11 +1,14 @@
 """NumPy building blocks: rows of unequal length in one array, and 64-bit hashing."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 
+# Wide temporary arrays are made for so many values at a time, however long a row is.
+BLOCK_VALUES = 2**19
+
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -39,6 +42,11 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
 
+def blocks(size: int) -> list[slice]:
+    """Slices of at most ``BLOCK_VALUES`` that cover so many values; one even if there are none."""
+    return [slice(*ends) for ends in pairwise([*range(0, max(size, 1), BLOCK_VALUES), size])]
+
+
 def slices_of_weight(weights: np.ndarray, limit: int) -> list[slice]:
     """Consecutive slices that each weigh less than ``limit`` without their last element."""
     starts = np.flatnonzero(np.diff(offsets_of(weights)[:-1] // limit, prepend=-1))
@@ -60,6 +68,12 @@ class Ragged:
     values: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Iterable["Ragged"]) -> "Ragged":
+        """The rows that were taken apart with ``within``, from the parts in order."""
+        values, offsets = zip(*((part.values, part.offsets) for part in parts), strict=True)
+        return cls(np.concatenate(values), sum(offsets))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -78,9 +92,16 @@ class Ragged:
         """The row of each value."""
         return np.repeat(np.arange(len(self)), self.sizes)
 
+    def within(self, block: slice) -> "Ragged":
+        """All rows, each with only those of its values that lie in the block."""
+        return Ragged(self.values[block], self.offsets.clip(block.start, block.stop) - block.start)
+
     def count(self, marked: np.ndarray) -> np.ndarray:
         """How many of each row's values are marked."""
-        return np.diff(np.searchsorted(np.flatnonzero(marked), self.offsets))
+        return sum(
+            np.diff(np.searchsorted(np.flatnonzero(marked[block]), self.within(block).offsets))
+            for block in blocks(len(marked))
+        )
 
     def drop(self, marked: np.ndarray) -> "Ragged":
         """The same rows without the marked values."""
@@ -104,5 +125,8 @@ class Ragged:
 
     def histograms(self, bins: int) -> np.ndarray:
         """For each row, how often it holds each of the values 0 to ``bins - 1``."""
-        cells = np.repeat(np.arange(len(self)) * bins, self.sizes) + self.values
-        return np.bincount(cells, minlength=len(self) * bins).reshape(len(self), bins)
+        counts = np.zeros(len(self) * bins, np.int64)
+        for part in map(self.within, blocks(len(self.values))):
+            cells = np.repeat(np.arange(len(self)) * bins, part.sizes) + part.values
+            counts += np.bincount(cells, minlength=len(counts))
+        return counts.reshape(len(self), bins)

@@ -1,7 +1,7 @@
 """Counting hashed features of texts by language, adding them up in each task before the shuffle."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,21 +17,21 @@ _COUNTS_IN_MEMORY = 2**20
 
 
 def count_by_language(
-    docs: DataFrame, features: Callable[[Sequence[str]], np.ndarray]
+    docs: DataFrame, features: Callable[[Sequence[str]], Iterable[np.ndarray]]
 ) -> DataFrame:
-    """lang, feature and count, for the 64-bit ``features`` of all texts that have a ``lang``."""
+    """lang, feature and count, over all texts that have a ``lang``.
+
+    ``features`` gives the 64-bit features of some texts, in as many arrays as it likes.
+    """
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         tally = _Tally()
-        for chunk in chunks:
-            texts = defaultdict(list)
-            for lang, text in zip(*chunk.to_pydict().values(), strict=True):
-                texts[lang].append(text)
-            for lang, some in texts.items():
-                tally.add(lang, features(some).view(np.int64))
-            if len(tally) > _COUNTS_IN_MEMORY and len(tally.merged()) > _COUNTS_IN_MEMORY // 2:
-                yield from tally.columns()
-                tally = _Tally()
+        for lang, texts in _by_language(chunks):
+            for some in features(texts):
+                tally.add(lang, some.view(np.int64))
+                if len(tally) > _COUNTS_IN_MEMORY and len(tally.merged()) > _COUNTS_IN_MEMORY // 2:
+                    yield from tally.columns()
+                    tally = _Tally()
         yield from tally.merged().columns()
 
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", text_or_empty())
@@ -48,6 +48,14 @@ def language_totals(counts: DataFrame) -> dict[str, int]:
     return dict(largest)
 
 
+def _by_language(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
+    for chunk in chunks:
+        texts = defaultdict(list)
+        for lang, text in zip(*chunk.to_pydict().values(), strict=True):
+            texts[lang].append(text)
+        yield from texts.items()
+
+
 class _Tally:
     """For each language, tables of features and their counts that are yet to be added up."""
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from mailyield.llm.arrays import Ragged, multipliers
 from mailyield.llm.counting import count_by_language, language_totals
 from mailyield.llm.tasks import Columns, per_text
-from mailyield.llm.words import SPACE, Character, classes_of, code_points, shingles
+from mailyield.llm.words import SPACE, Character, classes_of, code_points, shingles_in_parts
 from mailyield.sources.literals import literal_table
 from mailyield.sources.scratch import materialize
 
@@ -49,17 +49,11 @@ class FilterShape:
     slot_bits: int = 19
     probes: int = 2
 
-    def ngrams(self, texts: Sequence[str]) -> list[Ragged]:
-        """For each order the n-grams of the texts' lower-case words; none without a letter."""
-        codes = code_points([" " + text.lower() for text in texts])
-        classes = classes_of(codes)
-        between = classes > Character.ACCENT.value
-        letterless = codes.count(classes < Character.ACCENT.value) == 0
-        surplus = between & np.roll(between, 1)
-        surplus[codes.offsets[:-1]] = False
-        spaced = Ragged(np.where(between, np.uint64(SPACE), codes.values), codes.offsets)
-        letters = spaced.drop(surplus | np.repeat(letterless, codes.sizes))
-        return [shingles(letters, order) for order in self.orders]
+    def ngrams(self, texts: Sequence[str]) -> Iterator[Ragged]:
+        """The n-grams of the texts' lower-case words, in bounded parts; none without a letter."""
+        letters = _letters(texts)
+        for order in self.orders:
+            yield from shingles_in_parts(letters, order)
 
     def slots(self, ngrams: np.ndarray) -> Iterator[np.ndarray]:
         """For each hash function, the slot of every n-gram."""
@@ -70,6 +64,19 @@ class FilterShape:
 DEFAULT_SHAPE = FilterShape()
 
 
+def _letters(texts: Sequence[str]) -> Ragged:
+    """Each text's words in lower case, with one space before, between and after them."""
+    codes = code_points([" " + text.lower() for text in texts])
+    classes = classes_of(codes)
+    between = classes > Character.ACCENT.value
+    surplus = between & np.roll(between, 1)
+    surplus[codes.offsets[:-1]] = False
+    surplus |= np.repeat(codes.count(classes < Character.ACCENT.value) == 0, codes.sizes)
+    letters = codes.drop(surplus)
+    letters.values[between[~surplus]] = SPACE
+    return letters
+
+
 @dataclass(frozen=True)
 class LanguageFilters:
     """The filters of all languages: ``masks[p, slot]`` has the bits of languages 8p to 8p + 7.
@@ -109,9 +116,11 @@ class LanguageFilters:
 
 def fit_language_filters(docs: DataFrame, shape: FilterShape = DEFAULT_SHAPE) -> LanguageFilters:
     """Learn the filters from the text of every row that has a ``lang``; repeated rows count."""
-    counts = materialize(
-        count_by_language(docs, lambda texts: np.hstack([n.values for n in shape.ngrams(texts)]))
-    )
+
+    def features(texts: Sequence[str]) -> Iterator[np.ndarray]:
+        return (part.values for part in shape.ngrams(texts))
+
+    counts = materialize(count_by_language(docs, features))
     totals = language_totals(counts)
     sizes = literal_table(docs.sparkSession, totals.items(), "lang string, total long")
     typical = (

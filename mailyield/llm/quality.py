@@ -7,7 +7,7 @@ length, and its limit widens by the distance that sampling explains.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailyield.llm.arrays import Ragged, find, mix
+from mailyield.llm.arrays import Ragged, blocks, find, mix
 from mailyield.llm.counting import count_by_language, language_totals
 from mailyield.llm.tasks import Columns, per_text
 from mailyield.llm.words import Character, classes_of, code_points, hash_runs, is_blank, plain_words
@@ -71,12 +71,13 @@ class Reference:
 def fit_references(trusted: DataFrame, common_words: int = 24) -> list[Reference]:
     """One reference for each ``lang``, counted over all given rows that have one and have words."""
 
-    def classes(texts: Sequence[str]) -> np.ndarray:
-        return classes_of(code_points(texts)).astype(np.int64)
+    def classes(texts: Sequence[str]) -> Iterator[np.ndarray]:
+        found = classes_of(code_points(texts))
+        return (found[block].astype(np.int64) for block in blocks(len(found)))
 
     class_counts, word_counts = materialize_all(
         count_by_language(trusted, classes),
-        count_by_language(trusted, lambda texts: plain_words(texts).values),
+        count_by_language(trusted, lambda texts: [plain_words(texts).values]),
     )
     characters, words = language_totals(class_counts), language_totals(word_counts)
     class_shares = {lang: np.zeros(len(Character)) for lang in characters}

@@ -5,13 +5,13 @@ Words and shingles are represented by 64-bit hashes, and are taken to be equal i
 
 import sys
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from enum import IntEnum
 from functools import cache
 
 import numpy as np
 
-from mailyield.llm.arrays import Ragged, mix, multipliers, offsets_of, ranges
+from mailyield.llm.arrays import Ragged, blocks, mix, multipliers, offsets_of, ranges
 
 NEWLINE, SPACE = ord("\n"), ord(" ")
 
@@ -64,7 +64,8 @@ def code_points(texts: Sequence[str]) -> Ragged:
 
 def classes_of(codes: Ragged) -> np.ndarray:
     """The ``Character`` class of every code point."""
-    return _class_table().take(codes.values)
+    table = _class_table()
+    return np.concatenate([table.take(codes.values[block]) for block in blocks(len(codes.values))])
 
 
 def is_blank(codes: Ragged) -> np.ndarray:
@@ -75,10 +76,19 @@ def is_blank(codes: Ragged) -> np.ndarray:
 def hash_runs(codes: Ragged, inside: np.ndarray) -> Ragged:
     """A hash of each unbroken run of code points that are ``inside``; a line end must not be."""
     edges = np.flatnonzero(np.diff(inside, prepend=False))
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    terms = multipliers(lengths.max(initial=0)).take(ranges(np.zeros_like(starts), lengths))
-    terms *= codes.values[inside] + 1
-    sums = np.add.reduceat(terms, offsets_of(lengths)[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    sums = np.zeros(len(starts), np.uint64)
+    for block in blocks(len(inside)):
+        if not len(characters := codes.values[block][inside[block]]):
+            continue
+        runs = slice(ends.searchsorted(block.start, "right"), starts.searchsorted(block.stop))
+        begins = np.maximum(starts[runs], block.start)
+        lengths = np.minimum(ends[runs], block.stop) - begins
+        terms = multipliers(lengths.max()).take(ranges(np.zeros_like(lengths), lengths))
+        # The first run may have begun in an earlier block.
+        terms[: lengths[0]] = multipliers(lengths[0], begins[0] - starts[runs.start])
+        terms *= characters + 1
+        sums[runs] += np.add.reduceat(terms, offsets_of(lengths)[:-1])
     return Ragged(mix(sums), np.searchsorted(starts, codes.offsets))
 
 
@@ -99,12 +109,21 @@ def shingles(items: Ragged, width: int) -> Ragged:
 
     A shorter row has one shingle, made of all its items, and an empty row has none.
     """
-    weights, sizes, total = multipliers(width), items.sizes, len(items.values)
-    sums = items.values * weights[0]
-    overhanging = np.zeros(total, bool)
-    for step in range(1, min(width, total)):
-        sums[:-step] += items.values[step:] * weights[step]
+    return Ragged.joined(shingles_in_parts(items, width))
+
+
+def shingles_in_parts(items: Ragged, width: int) -> Iterator[Ragged]:
+    """The same shingles in parts of bounded size, each with some or none of every row's."""
+    weights, sizes, firsts = multipliers(width), items.sizes, items.offsets[:-1]
+    overhanging = np.zeros(len(items.values), bool)
+    for step in range(1, width):
         overhanging[items.offsets[1:][sizes > step] - step] = True
-    for row in np.flatnonzero((sizes > 0) & (sizes < width)):
-        sums[items.offsets[row]] = (items[row] * weights[: sizes[row]]).sum()
-    return Ragged(mix(sums), items.offsets).drop(overhanging)
+    is_short = (sizes > 0) & (sizes < width)
+    for block in blocks(len(items.values)):
+        sums = items.values[block] * weights[0]
+        for step in range(1, width):
+            following = items.values[block.start + step : block.stop + step]
+            sums[: len(following)] += following * weights[step]
+        for row in np.flatnonzero(is_short & (firsts >= block.start) & (firsts < block.stop)):
+            sums[firsts[row] - block.start] = (items[row] * weights[: sizes[row]]).sum()
+        yield Ragged(mix(sums), items.within(block).offsets).drop(overhanging[block])
