@@ -1,87 +1,34 @@
-"""Recognising licences by the digest of their canonical text.
+"""Recognising licences by the digest of their canonical text (see ``licence_digests``).
 
-Two statements of one licence differ in case, punctuation, line breaks, comment marks, copyright
-lines and a few spellings. With those taken out they are equal, so a hash join finds them, and a
-text whose terms were changed by even one word matches nothing.
+A hash join finds every layout of a known text, and a text whose terms were changed by even one word
+matches nothing.
 """
 
-import hashlib
-import re
-import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import accumulate
+from itertools import accumulate, starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailyield.llm.licence_texts import known_licences
+from mailyield.llm.licence_digests import (
+    OPENING_CHARS,
+    RESERVATION,
+    KnownText,
+    canonical_lines,
+    default_catalogue,
+    digest_of,
+)
 from mailyield.llm.tables import broadcast_if_few, identified
 from mailyield.llm.tasks import map_records, text_or_empty
 from mailyield.sources.literals import literal_table
 
-# Spellings that the SPDX matching guidelines treat as equal, as stems and as phrases.
-_SPELLINGS = {
-    "&": "and",
-    "acknowledgement": "acknowledgment",
-    "analyse": "analyze",
-    "authoris": "authoriz",
-    "behaviour": "behavior",
-    "cancelled": "canceled",
-    "catalogue": "catalog",
-    "centre": "center",
-    "favour": "favor",
-    "fulfilment": "fulfillment",
-    "https:": "http:",
-    "judgement": "judgment",
-    "licence": "license",
-    "offence": "offense",
-    "organis": "organiz",
-    "recognis": "recogniz",
-    "utilis": "utiliz",
-    "whilst": "while",
-}
-_PHRASES = {
-    "copyright owner": "copyright holder",
-    "non commercial": "noncommercial",
-    "non infringement": "noninfringement",
-    "per cent": "percent",
-    "sub license": "sublicense",
-}
-# After any comment marks: a copyright sign, or the word followed by a sign, year or placeholder.
-_COPYRIGHT_LINE = re.compile(
-    r"[^\w©]*?(?:©|\(c\)\s*\d{4}|(?:copyright|copr\.)[\s:]*(?:©|\(c\)|\d{4}|[<\[{]))"
-)
-_RESERVATION = "all rights reserved "
-_WORD = re.compile(r"[^\W_]+")
-_OPENING_CHARS = 8
-
-
-def canonical_lines(text: str) -> list[tuple[int, str]]:
-    """The number, from 1, of each line that says something, and its words, each with a space."""
-    folded = _respelled(unicodedata.normalize("NFKC", text).casefold(), _SPELLINGS)
-    lines = ("" if _COPYRIGHT_LINE.match(line) else line for line in folded.splitlines())
-    spaced = _respelled("\n".join(" ".join(_WORD.findall(line)) for line in lines), _PHRASES)
-    return [(number, f"{line} ") for number, line in enumerate(spaced.split("\n"), 1) if line]
-
-
-def _respelled(text: str, spellings: Mapping[str, str]) -> str:
-    for variant, usual in spellings.items():
-        text = text.replace(variant, usual)
-    return text
-
-
-def canonical(text: str) -> str:
-    """The form in which texts are compared; "All rights reserved" counts only if it is all."""
-    lines = [line for _, line in canonical_lines(text)]
-    return "".join([line for line in lines if line != _RESERVATION] or lines[:1])
-
 
 def scan_licences(docs: DataFrame, known: Iterable[tuple[str, str]] | None = None) -> DataFrame:
     """The licences that each document states, as its entire text or in whole lines of it.
 
-    ``known`` holds pairs of an identifier and a text, by default ``known_licences``. If two of
-    them have the same canonical text, the first names it. A null or empty document states none.
+    ``known`` holds pairs of an identifier and a text, to use in place of ``default_catalogue``. Of
+    two with the same canonical text, the first names it. A null or empty document states none.
     Rows without an id or with the same one follow ``identified``. Texts of any length are scanned
     whole, other columns are ignored, and an empty table gives no rows.
 
@@ -90,25 +37,23 @@ def scan_licences(docs: DataFrame, known: Iterable[tuple[str, str]] | None = Non
     (all of them, sorted and joined by commas).
     """
     names: dict[str, str] = {}
-    for licence, text in known_licences() if known is None else known:
-        names.setdefault(canonical(text), licence)
-    names.pop("", None)
     lengths = defaultdict(set)
-    for text in names:
-        lengths[text[:_OPENING_CHARS]].add(len(text))
+    for text in default_catalogue() if known is None else starmap(KnownText.of, known):
+        if text.length:
+            names.setdefault(text.digest, text.licence)
+            lengths[text.opening].add(text.length)
 
     def digest_passages(records: Iterator[dict]) -> Iterator[tuple]:
         for record in records:
             for line, is_entire, passage in _passages(record["text"], lengths):
-                yield record["doc_id"], line, is_entire, len(passage), _digest(passage)
+                yield record["doc_id"], line, is_entire, len(passage), digest_of(passage)
 
     passages = map_records(
         identified(docs.select("doc_id", text_or_empty())),
         digest_passages,
         "doc_id long, first_line int, is_entire boolean, length long, digest string",
     )
-    digests = [(_digest(text), licence) for text, licence in names.items()]
-    catalogue = literal_table(docs.sparkSession, digests, "digest string, licence string")
+    catalogue = literal_table(docs.sparkSession, names.items(), "digest string, licence string")
 
     matched = F.col("licence").isNotNull()
     prominence = F.when(matched, F.struct("length", -F.col("first_line")))
@@ -125,15 +70,11 @@ def scan_licences(docs: DataFrame, known: Iterable[tuple[str, str]] | None = Non
     )
 
 
-def _digest(canonical_text: str) -> str:
-    return hashlib.blake2b(canonical_text.encode(), digest_size=16).hexdigest()
-
-
 def _passages(text: str, lengths: Mapping[str, set[int]]) -> Iterator[tuple[int, bool, str]]:
     """The entire text, then each run of lines that opens like a known text and is as long."""
     lines = canonical_lines(text)
-    reservations = [(number, line) for number, line in lines if line == _RESERVATION][:1]
-    terms = [(number, line) for number, line in lines if line != _RESERVATION] or reservations
+    reservations = [(number, line) for number, line in lines if line == RESERVATION][:1]
+    terms = [(number, line) for number, line in lines if line != RESERVATION] or reservations
     entire = "".join(line for _, line in terms)
     yield terms[0][0] if terms else 1, True, entire
     yield from ((number, False, line) for number, line in reservations)
@@ -142,7 +83,7 @@ def _passages(text: str, lengths: Mapping[str, set[int]]) -> Iterator[tuple[int,
     ends = set(starts)
     for (number, line), start in zip(terms, starts, strict=False):
         # A known text that is shorter than an opening is looked for as a line of its own.
-        for opening in {entire[start : start + _OPENING_CHARS], line[:_OPENING_CHARS]}:
+        for opening in {entire[start : start + OPENING_CHARS], line[:OPENING_CHARS]}:
             for length in lengths.get(opening, ()):
                 if start + length in ends:
                     yield number, False, entire[start : start + length]

@@ -1,8 +1,10 @@
 """The licences that are known by default: their published texts and their usual notices.
 
-The files in ``licences`` are what a scan looks for; they are not the terms of this library.
+The files in ``licences`` are what a scan looks for; they are not the terms of this library. Long
+licences, such as the GPL, are listed there by their digests alone, in ``long_texts.csv``.
 """
 
+import re
 from collections.abc import Iterator
 from importlib.resources import files
 from itertools import product
@@ -34,11 +36,13 @@ def known_licences() -> list[tuple[str, str]]:
 
 
 def _published_texts() -> Iterator[tuple[str, str]]:
-    """The texts in the folder ``licences``, with and without a title."""
-    for path in sorted((files(__package__) / "licences").iterdir(), key=lambda each: each.name):
+    """The texts in the folder ``licences``, with and without a title and clause numbers."""
+    paths = sorted((files(__package__) / "licences").iterdir(), key=lambda each: each.name)
+    for path in (each for each in paths if each.name.endswith(".txt")):
         licence, text = path.name.removesuffix(".txt"), path.read_text(encoding="utf-8")
         titles = ["", f"{licence} License", f"The {licence} License ({licence})"]
-        yield from ((licence, f"{title}\n{text}") for title in titles)
+        bodies = dict.fromkeys([text, re.sub(r"(?m)^\d\. ", "", text)])
+        yield from ((licence, "\n".join(parts)) for parts in product(titles, bodies))
 
 
 def _notices() -> Iterator[tuple[str, str]]:

@@ -3,14 +3,18 @@
 The copyright holders and the house licences are made up.
 """
 
+import re
 import textwrap
+from importlib import metadata
 
-from mailyield.llm.licence_scan import canonical, scan_licences
+from mailyield.llm.licence_digests import KnownText, canonical, default_catalogue, usual_extents
+from mailyield.llm.licence_scan import scan_licences
 from mailyield.llm.licence_texts import known_licences
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 MIT = next(text for licence, text in known_licences() if licence == "MIT").strip()
+BSD = next(text for licence, text in known_licences() if licence == "BSD-3-Clause").strip()
 
 
 def test_layout_does_not_matter_but_wording_does(spark):
@@ -36,6 +40,19 @@ def test_layout_does_not_matter_but_wording_does(spark):
     assert [row[2:] for row in found] == list(cases.values())
 
 
+def test_bullets_and_the_holders_name_do_not_matter(spark):
+    named = BSD.replace("name of the copyright holder", "name of Example\nWidgets, Inc.")
+    texts = [re.sub(r"\d\.", "*", named), named.replace("may be used", "must be used")]
+    found = rows(scan_licences(documents(spark, texts)), "doc_id", "licence")
+    assert found == [(0, "BSD-3-Clause"), (1, None)]
+
+
+def test_an_equivalent_phrase_may_be_broken_over_lines():
+    text = "The copyright owner may sub-license it for non-commercial use at ten per cent"
+    wrapped = {canonical(textwrap.fill(text, width)) for width in range(11, len(text))}
+    assert wrapped == {canonical(text)}
+
+
 def test_own_licences_and_repeated_rows(spark):
     known = [("First", "Use it."), ("Second", "USE IT!"), ("Blank", "...")]
     docs = documents(spark, ["use it", "use it", "Use it\nas you like", "x"], ids=[1, 1, 2, None])
@@ -43,8 +60,28 @@ def test_own_licences_and_repeated_rows(spark):
     assert found == [(1, "First", True), (2, "First", False)]
 
 
+def test_a_long_licence_is_known_by_its_digest_alone(spark):
+    shipped = next(path for path in metadata.files("pyarrow") if path.name == "LICENSE.txt")
+    bundled = shipped.read_text(encoding="utf-8")
+    terms = "".join(bundled.partition("END OF TERMS AND CONDITIONS")[:2])
+    whole = "".join(bundled.partition("limitations under the License.")[:2])
+    texts = [whole, terms, textwrap.fill(terms, 200), bundled, terms.replace("perpetual", "yearly")]
+    found = rows(scan_licences(documents(spark, texts)), "doc_id", "licence", "is_entire_text")
+    expected = [("Apache-2.0", True)] * 3 + [("Apache-2.0", False), (None, False)]
+    assert [row[1:] for row in found] == expected
+
+
+def test_a_long_licence_is_also_known_without_its_title_and_appendix():
+    title, appendix = "House Licence\n1 Example Road\n", "\nHow to apply it."
+    terms, end = "Preamble\nShare it.\n", "END OF TERMS AND CONDITIONS"
+    extents = [start + terms + rest for start in (title, "") for rest in ("", end, end + appendix)]
+    expected = [KnownText.of("House", each) for each in extents]
+    assert usual_extents("House", title + terms + end + appendix) == expected
+    assert usual_extents("House", title) == [KnownText.of("House", title)]
+
+
 def test_no_known_text_names_two_licences():
-    named = {(canonical(text), licence) for licence, text in known_licences()}
+    named = {(text.digest, text.licence) for text in default_catalogue()}
     assert len(named) == len(dict(named))
 
 
