@@ -2,6 +2,7 @@
 
 import io
 import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
@@ -26,6 +27,7 @@ _ROW_BYTES = 256
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2**22
 _SHIPPING = threading.Lock()
+_SUPPLIED_APPLICATIONS: set[str] = set()
 
 # The columns of some result rows, in the order of the result's schema.
 Columns = Sequence[Sequence]
@@ -126,12 +128,14 @@ def prepare_workers(spark: SparkSession) -> None:
 
 def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, unless it was submitted as an archive."""
-    package = Path(mailyield.__file__).parent
-    path = files.join(shared_folder(spark), "mailyield-tasks.zip")
+    package, context = Path(mailyield.__file__).parent, spark.sparkContext
     with _SHIPPING:
-        if package.is_dir() and not files.exists(spark, path):
+        if package.is_dir() and context.applicationId not in _SUPPLIED_APPLICATIONS:
+            # Spark refuses a second archive under a name that it already has.
+            path = files.join(shared_folder(spark), f"mailyield-{uuid.uuid4().hex}.zip")
             files.write_bytes(spark, path, _zipped(package))
-            spark.sparkContext.addPyFile(files.qualified(spark, path))
+            context.addPyFile(files.qualified(spark, path))
+            _SUPPLIED_APPLICATIONS.add(context.applicationId)
 
 
 def _zipped(package: Path) -> bytes:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from mailyield.llm import tables
+from mailyield.llm import tables, tasks
 from mailyield.llm.tokenizing import Encoder, encoder_for, tokenizer_path
 from mailyield.llm.words import shingles, spaced_words
 from tests.comparing import rows
@@ -73,3 +73,13 @@ def test_many_ids_are_not_broadcast(spark, configured, monkeypatch):
         few, many = (tables.without(docs, docs.where(f"doc_id < {n}")) for n in (2, 3))
         assert "Broadcast" in plan_of(few) and "Broadcast" not in plan_of(many)
         assert rows(many, "text") == [("d",), ("e",)]
+
+
+def test_the_library_is_shipped_once_even_if_the_shared_folder_changes(spark, monkeypatch, tmp_path):
+    def echoed():
+        return rows(tasks.map_chunks(spark.range(2), lambda chunk: chunk.columns, "id long"))
+
+    before = echoed()
+    monkeypatch.setattr(tasks, "shared_folder", lambda _: str(tmp_path))
+    assert echoed() == before
+    assert not list(tmp_path.rglob("*.zip"))
