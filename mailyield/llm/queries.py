@@ -48,7 +48,10 @@ def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as kind:start:end, with counts and a digest of the patterns' ones."""
+    """Each document's secrets as kind:start:end, with counts and a digest of the patterns' ones.
+
+    A pattern's span is its whole match, so an assignment's runs from its keyword through its value.
+    """
 
     def listed(spans: Column) -> Column:
         texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
@@ -61,7 +64,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     ids = docs.select("doc_id").dropna().distinct()
     by_pattern = F.filter("spans", lambda span: span.kind != RANDOM.name)
-    return ids.join(spans_by_document(secret_spans(docs)), "doc_id", "left").select(
+    spans = spans_by_document(secret_spans(docs, whole_matches=True))
+    return ids.join(spans, "doc_id", "left").select(
         "doc_id",
         *(counted(kind.name) for kind in PATTERN_KINDS),
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),

@@ -39,7 +39,9 @@ DISMISSAL_LEVEL = 0.05
 MASK = "[REDACTED]"
 
 
-def secret_spans(docs: DataFrame, level: float = DISMISSAL_LEVEL) -> DataFrame:
+def secret_spans(
+    docs: DataFrame, level: float = DISMISSAL_LEVEL, *, whole_matches: bool = False
+) -> DataFrame:
     """One row per secret: doc_id, kind, start, end, and for random ones encoding and p_value.
 
     Positions count code points from 0, and the end is exclusive. Each kind is matched on its own,
@@ -47,6 +49,8 @@ def secret_spans(docs: DataFrame, level: float = DISMISSAL_LEVEL) -> DataFrame:
     pattern found as well is listed once. ``level`` is that of ``keep_random``. A null text has no
     secrets, nor has an empty table. Rows without an id or with the same one follow ``identified``.
     Texts of any length are scanned whole, and other columns are ignored.
+
+    An assignment's span is its value; with ``whole_matches`` it starts at the keyword instead.
     """
     texts = identified(docs.select("doc_id", "text"))
     matches = texts.select("doc_id", F.inline(F.concat(*map(_matches, KINDS))))
@@ -63,7 +67,7 @@ def secret_spans(docs: DataFrame, level: float = DISMISSAL_LEVEL) -> DataFrame:
         .where("length >= min_length")
         .withColumn("finds", F.count("*").over(same_span))
         .where(~is_random | (F.col("finds") == 1))
-        .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("start", F.col("end") - F.col("match_length" if whole_matches else "length"))
         .select("doc_id", "kind", "start", "end", "encoding", "p_value")
     )
     random = keep_random(located.where(is_random), F.col("end") - F.col("start"), level)
@@ -136,6 +140,7 @@ def _matches(kind: Kind) -> Column:
             F.lit(kind.min_length).alias("min_length"),
             place.alias("place"),
             (F.length(part.before) + F.length(part.match)).alias("advance"),
+            F.length(part.match).alias("match_length"),
             part.token.alias("token"),
         ),
     )

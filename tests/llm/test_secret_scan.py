@@ -34,7 +34,7 @@ WORDS = "get set user account name handler request default config table index va
 
 def brute_force(text: str) -> tuple:
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -60,6 +60,20 @@ def test_pattern_spans_equal_pythons_and_no_python_runs(spark, tmp_path):
     assert not any(re.search("Python|Arrow|Pandas", plan_of(each)) for each in [*frames, findings])
 
 
+def test_findings_list_an_assignment_from_its_keyword_on(spark, tmp_path):
+    cases = [
+        ("😀 Password = 'hunter22'", (1, 0, 0), "assign:2:22"),
+        ("token=" + "0a1b2c" * 4, (1, 0, 1), "assign:0:30,hex:6:30"),
+        ("api_key: AKIA" + "EXAMPLE0" * 2, (1, 1, 0), "assign:0:29,access:9:29"),
+        ("password=short", (0, 0, 0), ""),
+    ]
+    docs = documents(spark, [text for text, *_ in cases])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert [row[1:6] for row in rows(secret_findings(spark, str(tmp_path)))] == [
+        (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for _, counts, spans in cases
+    ]
+
+
 def test_random_keys_are_found_and_long_names_left_alone(spark):
     draw = random.Random(1)
     keys = [
