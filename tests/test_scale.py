@@ -52,6 +52,20 @@ def test_a_large_date_is_written_by_several_tasks(spark, configured, output, mon
     assert stored.count() == 100_000 and len(stored.inputFiles()) > 1
 
 
+def test_many_small_dates_do_not_add_up_to_large_tasks(spark, configured, output, monkeypatch):
+    monkeypatch.setattr(writers, "_SMALL_DATE_ROWS", 10_000)
+    days = 40 * spark.sparkContext.defaultParallelism
+    log = spark.range(0, 500 * days, 1, 8).selectExpr(
+        "md5(string(id)) AS message", f"DATE '2023-01-01' + int(nullif(id % {days}, 0)) AS day"
+    )
+    with configured(AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        dated = writers.by_date(log, "day", writers.rows_per_date(log, "day"))
+        stored = writers.write_table(dated.selectExpr("*", "spark_partition_id() AS task"), output)
+    loads = [count for _, count in stored.groupBy("task").count().collect()]
+    assert sum(loads) == 500 * days
+    assert max(loads) <= 10_000
+
+
 @pytest.mark.parametrize("name", ["creative_underperformers", "affiliate_identity_groups"])
 def test_results_are_rebuilt_after_an_executors_shuffle_output_is_lost(spark, awkward, name):
     result = jobs.JOBS[name](spark, awkward)
