Search only planned lists and offers in planned_send_last_drop

Symptom: planned_send_last_drop shuffles 3.5 times its input.
Evidence: On 0.10 GB, every list and offer ever mailed went through the search for the latest send (188 MB), planned or not, and the whole log was then shuffled again to fetch the amounts (102 MB).
Fix: Read the log once, cut it to the planned lists and offers, and use that part for both steps, passing on only the moments that were found; a long schedule is hash-joined, so no task sorts the sends of a hot key, and no broadcast is forced.
Effect: at 1 GB of input CPU 564 -> 468 s, shuffle 3.98 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.03 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 130 MB; at 6 GB of input CPU 2297 -> 1547 s, shuffle 25.58 -> 16.69 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 6.01 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 541 -> 336 MB; with hot keys, at 1 GB of input CPU 639 -> 454 s, shuffle 3.84 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.98 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 336 -> 126 MB.

@@ -20,6 +20,8 @@ from mailyield.sources.schemas import ACCOUNTS, PLAN_IDENTITY, PLANNED_SENDS, SE
 from mailyield.sources.scratch import materialize
 
 _LIST_OFFER = ["dp_pub", "offer_id"]
+# The lists and offers of this many plans, at 40 bytes each, fit Spark's usual broadcast limit.
+_SHORT_SCHEDULE_ROWS = 250_000
 
 
 def reconcile(planned_sends: DataFrame, accounts: DataFrame, sends: DataFrame) -> DataFrame:
@@ -50,13 +52,26 @@ def reconcile(planned_sends: DataFrame, accounts: DataFrame, sends: DataFrame) -
     )
 
 
+def _history_of(plans: DataFrame, sends: DataFrame) -> DataFrame:
+    """The dated sends whose list and offer are those of some stored plan."""
+    if plans.count() > _SHORT_SCHEDULE_ROWS:
+        # A task then holds its share of the distinct keys, and none of the sends that crowd on one.
+        plans = plans.hint("shuffle_hash")
+    return only_keys_of(having(sends, *_LIST_OFFER, "send_ts"), plans, _LIST_OFFER)
+
+
 def add_last_drop(planned_sends: DataFrame, accounts: DataFrame, sends: DataFrame) -> DataFrame:
-    """Every plan with its list's last earlier drop of the offer; sends at one moment are summed."""
-    plans = join_list(planned_sends.select(*PLAN_IDENTITY, *OFFER), accounts)
-    moments = materialize(latest_before(plans, sends, _LIST_OFFER, "scheduled_ts", "send_ts"))
+    """Every plan with its list's last earlier drop of the offer; sends at one moment are summed.
+
+    The log is read once and cut to the planned lists and offers. Only that part is searched.
+    """
+    drop, amounts = [*_LIST_OFFER, "send_ts"], ["revenue", "delivered"]
+    plans = materialize(join_list(planned_sends.select(*PLAN_IDENTITY, *OFFER), accounts))
+    history = materialize(_history_of(plans, sends).select(*drop, *amounts))
+    latest = latest_before(plans, history, _LIST_OFFER, "scheduled_ts", "send_ts")
+    moments = materialize(having(latest, "send_ts"))
 
-    drop = [*_LIST_OFFER, "send_ts"]
-    last_drops = totals(only_keys_of(sends, moments, drop), drop, ["revenue", "delivered"])
+    last_drops = totals(only_keys_of(history, moments, drop), drop, amounts)
     answers = join_lookup(moments, last_drops, drop)
     return join_lookup(plans, answers, [*_LIST_OFFER, "scheduled_ts"]).select(
         *plans.columns,
