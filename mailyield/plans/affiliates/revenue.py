Compare an affiliate's offers in one place in revenue_change_drivers

Symptom: revenue_change_drivers shuffles about three times its input.
Evidence: On 0.10 GB, the 40 MB of totals per offer and month were shuffled four more times: to list the months (16 MB), to join them (35 MB), to sum the doubled entries (88 MB) and to pick the extremes from rows scattered over all tasks (85 MB).
Fix: Shuffle those totals once, by affiliate, and compare and sum them there; an affiliate with over 20,000 of them is split by offer, so no group grows with the data, and no broadcast is forced.
Effect: at 1 GB of input CPU 1034 -> 412 s, shuffle 2.93 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.75 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 642 -> 403 MB; at 6 GB of input CPU 4479 -> 1470 s, shuffle 19.87 -> 5.49 GB, spill 1.74 -> 0.00 GB, read 2.06 -> 4.58 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 1116 -> 705 MB; with hot keys, at 1 GB of input CPU 960 -> 392 s, shuffle 2.72 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.72 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 675 -> 403 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailyield.functions.dates import month_of, year_month
-from mailyield.operators.joins import join_lookup
+from mailyield.operators.joins import join_lookup, union_all
 from mailyield.operators.lookups import affiliate_sends
 from mailyield.operators.totals import as_measure, having, total, totals
 from mailyield.settings import TREND_RULES
@@ -14,6 +14,9 @@ from mailyield.sources.readers import Source, load_all
 from mailyield.sources.schemas import AFFILIATE_OVERRIDES, SENDS
 from mailyield.sources.scratch import materialize
 
+# An affiliate with more rows than this, one per offer and month, is shared out over several tasks.
+_PART_ROWS = 20_000
+
 
 def monthly_revenue(sends: DataFrame, overrides: DataFrame, since: date, *by: str) -> DataFrame:
     """Revenue per affiliate, ``month_start`` and any further columns, which may be null."""
@@ -21,54 +24,84 @@ def monthly_revenue(sends: DataFrame, overrides: DataFrame, since: date, *by: st
     return totals(dated, ["affiliate_id", "month_start", *by], ["revenue"], keep_null_keys=True)
 
 
-def explain_revenue_changes(offer_revenue: DataFrame) -> DataFrame:
-    """Each month's change in revenue, and the offers that fell and rose the most.
+def _in_parts(offer_revenue: DataFrame) -> DataFrame:
+    """Add ``part``: 0 for most affiliates, while a large one's offers are dealt into many parts.
 
-    Rather than joining months to each other, every offer's revenue is entered twice: as a gain in
-    its own month and as a loss in the affiliate's next. Summing the entries gives the changes.
+    Each of those also gets an empty row for every month of its affiliate, so that it misses none.
     """
-    keys = ["affiliate_id", "month_start"]
-    series = Window.partitionBy("affiliate_id").orderBy("month_start")
-    revenue = F.col("revenue")
-    months = totals(offer_revenue, keys, ["revenue"], keep_null_keys=True).select(
-        *keys,
-        F.lead("month_start").over(series).alias("next_month"),
-        (F.lead(revenue).over(series) - revenue).alias("next_change"),
+    stored = materialize(offer_revenue)
+    sizes = totals(stored, ["affiliate_id"], ["drops"], keep_null_keys=True)
+    parts = F.ceil(F.col("drops") / _PART_ROWS).alias("parts")
+    large = materialize(sizes.select("affiliate_id", parts).where("parts > 1"))
+    rows = join_lookup(stored, large, ["affiliate_id"], nulls_match=True)
+
+    dealt = rows.withColumn("part", F.zeroifnull(F.pmod(F.hash("offer_id"), "parts")))
+    months = having(rows, "parts").select("affiliate_id", "month_start", "parts").distinct()
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    empty_rows = months.withColumns({"part": every_part, "revenue": F.lit(0)})
+    return union_all([dealt, empty_rows], pad=True).drop("parts")
+
+
+def _offer_changes(offer_revenue: DataFrame) -> DataFrame:
+    """The ``revenue`` that each offer gained in a month over the affiliate's previous one."""
+    # Both windows need the rows in the same order, so one sort serves them.
+    part = Window.partitionBy("affiliate_id", "part").orderBy("offer_id", "month_start")
+    series = Window.partitionBy("affiliate_id", "part", "offer_id").orderBy("month_start")
+    whole_part = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    month, revenue = F.col("month_start"), F.col("revenue")
+    placed = _in_parts(offer_revenue).select(
+        "*",
+        F.sort_array(F.collect_set(month).over(whole_part)).alias("months"),
+        F.lag(month).over(series).alias("last_mailed"),
+        F.lag(revenue).over(series).alias("last_revenue"),
+        F.lead(month).over(series).alias("next_mailed"),
     )
-    entries = join_lookup(offer_revenue, months, keys, nulls_match=True).selectExpr(
+
+    index = F.array_position("months", month).cast("int") - 1
+    previous_month, next_month = F.get("months", index - 1), F.get("months", index + 1)
+    before = F.when(F.col("last_mailed") == previous_month, F.col("last_revenue"))
+    entries = placed.select(
+        "*",
+        F.when(index > 0, month).alias("mailed_in"),
+        as_measure(revenue - F.zeroifnull(before), "revenue").alias("gain"),
+        F.nullif(next_month, F.col("next_mailed")).alias("missed_in"),
+    ).selectExpr(
         "affiliate_id",
         "offer_id",
-        "stack(2, month_start, revenue, NULL, next_month, -revenue, next_change)"
-        " AS (month_start, revenue, month_change)",
-    )
-    offer_changes = (
-        having(entries, "month_start")
-        .groupBy(*keys, "offer_id")
-        .agg(total("revenue").alias("change"), F.max("month_change").alias("month_change"))
+        "stack(2, mailed_in, gain, missed_in, -revenue) AS (month_start, revenue)",
     )
+    return having(entries, "month_start")
 
-    def largest(size: Column) -> Column:
-        moved = (size > 0) & F.isnotnull("offer_id")
-        return F.min(F.when(moved, F.struct(-size, "offer_id", "change")))
 
-    explained = offer_changes.groupBy(*keys).agg(
-        F.max("month_change").alias("month_change"),
-        largest(-F.col("change")).alias("falling"),
-        largest(F.col("change")).alias("rising"),
-    )
+def explain_revenue_changes(offer_revenue: DataFrame) -> DataFrame:
+    """Each month's change in revenue, and the offers that fell and rose the most.
+
+    The offers are shuffled once, by affiliate. Their changes are worked out and summed where they
+    land, so that only a row per month and part moves on.
+    """
+
+    def most_negative(amount: Column) -> Column:
+        counts = (amount < 0) & F.isnotnull("offer_id")
+        return F.min(F.when(counts, F.struct(amount.alias("amount"), "offer_id")))
+
     return (
-        having(explained, "month_change")
+        _offer_changes(offer_revenue)
+        .groupBy("affiliate_id", "month_start")
+        .agg(
+            total("revenue").alias("revenue_change"),
+            most_negative(F.col("revenue")).alias("falling"),
+            most_negative(-F.col("revenue")).alias("rising"),
+        )
         .withColumns(year_month("month_start"))
-        .select(
+        .selectExpr(
             "affiliate_id",
             "year",
             "month",
-            as_measure("month_change", "revenue").alias("revenue_change"),
-            *(
-                F.col(f"{side}.{field}").alias(f"{side}_{field}")
-                for side in ("falling", "rising")
-                for field in ("offer_id", "change")
-            ),
+            "revenue_change",
+            "falling.offer_id AS falling_offer_id",
+            "falling.amount AS falling_change",
+            "rising.offer_id AS rising_offer_id",
+            "-rising.amount AS rising_change",
         )
     )
 
